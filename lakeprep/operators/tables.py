@@ -30,13 +30,31 @@ def publish_table(df: DataFrame, name: str, path: str, partition_by: list[str] |
         if mode == "append":
             w.insertInto(name)
         else:
-            w.option("partitionOverwriteMode", "dynamic").insertInto(name, overwrite=True)
+            _insert_overwrite_dynamic(spark, w, name)
         spark.catalog.refreshTable(name)
     else:
         raise ValueError(f"unknown mode {mode!r}")
     return spark.table(name)
 
 
+def _insert_overwrite_dynamic(spark: SparkSession, writer, name: str) -> None:
+    """Overwrite only the partitions present in the written rows.
+
+    The session setting decides the overwrite mode of ``insertInto``; it is switched to
+    dynamic for this one statement and restored afterwards.
+    """
+    key = "spark.sql.sources.partitionOverwriteMode"
+    old = spark.conf.get(key, None)
+    spark.conf.set(key, "dynamic")
+    try:
+        writer.insertInto(name, overwrite=True)
+    finally:
+        if old is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, old)
+
+
 def sync_partitions(spark: SparkSession, name: str) -> DataFrame:
     """Register partition folders written straight to storage, then list partitions with row counts.
 
