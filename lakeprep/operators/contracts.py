@@ -94,10 +94,6 @@ def with_parsed(raw: DataFrame, payload_col: str = "payload") -> DataFrame:
             .withColumn(_M, F.when(F.col(_WF), J.text_map(p))))
 
 
-def _drop_parsed(df: DataFrame) -> DataFrame:
-    return df.drop(_WF, _V, _M)
-
-
 @dataclass
 class _Resolved:
     present: Column      # present under some name
@@ -108,29 +104,67 @@ class _Resolved:
     value: Column        # typed value (null when invalid or absent)
 
 
-def _resolve(field: ContractField) -> _Resolved:
+def _with_resolved(parsed: DataFrame, contract: Contract) -> DataFrame:
+    """Add hidden per-field columns (see :class:`_Resolved`) in staged projections.
+
+    Each stage computes a value once and later stages refer to it by name, so a field's
+    variant lookup and type test run once per record instead of once per use.
+    """
     m, v = F.col(_M), F.col(_V)
-    present = F.lit(False)
-    text = F.lit(None).cast("string")
-    kind = F.lit(None).cast("string")
-    found = F.lit(None).cast("string")
-    # Build the "first non-null name wins" chain from the last alias back to the own name.
-    for name in reversed(field.names):
-        k, t = J.field_value(v, m, name)
-        nonnull = t.isNotNull()
-        text = F.when(nonnull, t).otherwise(text)
-        kind = F.when(nonnull, k).otherwise(kind)
-        found = F.when(nonnull, F.lit(name)).otherwise(found)
-    for name in field.names:
-        present = present | F.coalesce(F.map_contains_key(m, F.lit(name)), F.lit(False))
-    valid, value = J.typed_value(kind, text, field.data_type)
-    return _Resolved(present, text, kind, found, valid, value)
+    lookups = []
+    for i, f in enumerate(contract.fields):
+        for j, name in enumerate(f.names):
+            lookups += [F.try_variant_get(v, J.variant_path(name), "variant").alias(f"__vv{i}_{j}"),
+                        F.try_element_at(m, F.lit(name)).alias(f"__mt{i}_{j}"),
+                        F.coalesce(F.map_contains_key(m, F.lit(name)), F.lit(False)).alias(f"__in{i}_{j}")]
+    df = parsed.select("*", *lookups)
+    df = df.select("*", *[J.value_text(F.col(f"__vv{i}_{j}"), F.col(f"__mt{i}_{j}")).alias(f"__tx{i}_{j}")
+                          for i, f in enumerate(contract.fields) for j in range(len(f.names))])
+    df = df.select("*", *[J.json_kind(F.col(f"__vv{i}_{j}"), F.col(f"__tx{i}_{j}")).alias(f"__kd{i}_{j}")
+                          for i, f in enumerate(contract.fields) for j in range(len(f.names))])
+    chosen = []
+    for i, f in enumerate(contract.fields):
+        n = len(f.names)
+        texts = [F.col(f"__tx{i}_{j}") for j in range(n)]
+        kind = F.lit(None).cast("string")
+        found = F.lit(None).cast("string")
+        # The first name (own name, then aliases in order) with a non-null value wins.
+        for j in reversed(range(n)):
+            kind = F.when(texts[j].isNotNull(), F.col(f"__kd{i}_{j}")).otherwise(kind)
+            found = F.when(texts[j].isNotNull(), F.lit(f.names[j])).otherwise(found)
+        present = F.lit(False)
+        for j in range(n):
+            present = present | F.col(f"__in{i}_{j}")
+        chosen += [F.coalesce(*texts).alias(f"__text{i}") if n > 1 else texts[0].alias(f"__text{i}"),
+                   kind.alias(f"__kind{i}"), found.alias(f"__found{i}"), present.alias(f"__present{i}")]
+    df = df.select("*", *chosen)
+    typed = []
+    for i, f in enumerate(contract.fields):
+        valid, value = J.typed_value(F.col(f"__kind{i}"), F.col(f"__text{i}"), f.data_type)
+        typed += [valid.alias(f"__valid{i}"), value.alias(f"__value{i}")]
+    return df.select("*", *typed)
+
+
+def _resolved(i: int) -> _Resolved:
+    return _Resolved(F.col(f"__present{i}"), F.col(f"__text{i}"), F.col(f"__kind{i}"),
+                     F.col(f"__found{i}"), F.col(f"__valid{i}"), F.col(f"__value{i}"))
+
+
+def _evaluate_once(df: DataFrame, keep: list[str], cols: list[Column]) -> DataFrame:
+    """Select ``keep`` plus ``cols``, computed in a generator step.
+
+    A later filter on one of ``cols`` (such as ``is_valid``) is otherwise pushed below the
+    staged projections and rewritten with every hidden column inlined, which would re-parse
+    each record once per reference. A filter cannot pass below a generator on the columns it
+    generates, so the checks run once per record and the filter applies to their result.
+    """
+    return df.select(*keep, F.inline(F.array(F.struct(*cols))))
 
 
 def _violations(contract: Contract) -> Column:
     items = []
-    for f in contract.fields:
-        r = _resolve(f)
+    for i, f in enumerate(contract.fields):
+        r = _resolved(i)
         reason = F.when(F.lit(f.required) & ~r.present, "missing") \
             .when(F.lit(f.required) & r.text.isNull(), "null") \
             .when(r.text.isNotNull() & ~r.valid, "type")
@@ -150,12 +184,10 @@ def conform(raw: DataFrame, contract: Contract, keep: list[str] | None = None,
     invalid for its type, and every field of a malformed record, is null.
     """
     keep = list(keep) if keep is not None else [c for c in raw.columns if c != payload_col]
-    parsed = with_parsed(raw, payload_col)
-    cols = [F.col(c) for c in keep]
-    for f in contract.fields:
-        r = _resolve(f)
-        cols.append(F.when(F.col(_WF), r.value).cast(contract.spark_type(f)).alias(f.name))
-    return parsed.select(*cols)
+    parsed = _with_resolved(with_parsed(raw, payload_col), contract)
+    cols = [F.when(F.col(_WF), _resolved(i).value).cast(contract.spark_type(f)).alias(f.name)
+            for i, f in enumerate(contract.fields)]
+    return _evaluate_once(parsed, keep, cols)
 
 
 def validate(raw: DataFrame, contract: Contract, payload_col: str = "payload",
@@ -165,23 +197,20 @@ def validate(raw: DataFrame, contract: Contract, payload_col: str = "payload",
     With ``with_values`` the typed contract columns are added too (prefixed ``c_``), so one pass
     yields both the quarantine and the accepted projection.
     """
-    parsed = with_parsed(raw, payload_col)
-    out = parsed.withColumn("violations", _violations(contract)) \
-        .withColumn("is_valid", F.size("violations") == 0)
-    if with_values:
-        for f in contract.fields:
-            r = _resolve(f)
-            out = out.withColumn("c_" + f.name, F.when(F.col(_WF), r.value).cast(contract.spark_type(f)))
-    return _drop_parsed(out)
+    parsed = _with_resolved(with_parsed(raw, payload_col), contract)
+    extra = [F.when(F.col(_WF), _resolved(i).value).cast(contract.spark_type(f)).alias("c_" + f.name)
+             for i, f in enumerate(contract.fields)] if with_values else []
+    checked = _evaluate_once(parsed, raw.columns, [_violations(contract).alias("violations"), *extra])
+    return checked.withColumn("is_valid", F.size("violations") == 0)
 
 
 def find_type_corruption(raw: DataFrame, contract: Contract, id_cols: list[str],
                          payload_col: str = "payload") -> DataFrame:
     """One row per present, non-null value that is invalid for its declared type."""
-    parsed = with_parsed(raw, payload_col).filter(F.col(_WF))
+    parsed = _with_resolved(with_parsed(raw, payload_col).filter(F.col(_WF)), contract)
     items = []
-    for f in contract.fields:
-        r = _resolve(f)
+    for i, f in enumerate(contract.fields):
+        r = _resolved(i)
         items.append(F.when(r.text.isNotNull() & ~r.valid, F.struct(
             F.lit(f.name).alias("field"), r.found_as.alias("found_as"),
             F.lit(f.data_type).alias("data_type"), r.text.alias("raw_value"))))

@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from lakeprep.functions.common import monday_of, norm_faculty
 from lakeprep.operators import contracts as C
-from lakeprep.sources.tables import read_table
+from lakeprep.sources.tables import read_table, spread
 from lakeprep.workspace import materialize, run_dir
 
 FEED_COLUMNS = ["drop_file", "line_no", "faculty", "source", "received_at", "payload"]
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "api_payloads").select(*FEED_COLUMNS)
+    return spread(read_table(spark, data_dir, "api_payloads").select(*FEED_COLUMNS))
 
 
 def students_contract(spark: SparkSession, data_dir: str) -> C.Contract:

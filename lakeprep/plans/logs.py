@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lakeprep.functions import logs as LG
 from lakeprep.sources.logs import read_log_entries
-from lakeprep.sources.tables import read_table
+from lakeprep.sources.tables import read_table, spread
 
 START_MODULE = "jobs.common.logger"
 RETENTION_NOW = dt.datetime(2025, 1, 31)
@@ -24,7 +24,7 @@ PARSED = ["style", "ts", "level", "module", "func", "line", "message", "detail",
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "log_files")
+    return spread(read_table(spark, data_dir, "log_files"))
 
 
 def read_log_files(spark: SparkSession, data_dir: str) -> DataFrame:

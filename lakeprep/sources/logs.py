@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeprep.functions import logs as LG
+from lakeprep.shipping import ship_by_value
 
 _TEXT_SCHEMA = "file_id bigint, text string"
 
@@ -63,3 +64,6 @@ def read_log_entries(files: DataFrame, keep: list[str] | None = None) -> DataFra
                         F.posexplode(LG.split_entries("text")).alias("__i", "text"))
     return ex.select("file_id", "path", *keep, (F.col("__i") + F.col("__o")).cast("bigint").alias("pos"),
                      F.size(F.split("text", "\n", -1)).alias("n_lines"), "text")
+
+
+ship_by_value(__name__)
