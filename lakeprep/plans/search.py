@@ -178,7 +178,7 @@ def export_search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
                        F.to_timestamp_ntz("d.published_at", F.lit(EXPORT_TIME_FORMAT)).alias("published_at"))
 
 
-# Reference SQL (DuckDB dialect, tables registered as views under their names) stating what
+# Expected-result SQL (DuckDB dialect, tables registered as views under their names) stating what
 # search_announcements returns; tests compare the Spark job with it on small tables.
 SEARCH_ANNOUNCEMENTS_SQL = r"""
 WITH docs AS (
