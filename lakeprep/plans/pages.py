@@ -175,3 +175,31 @@ def ingestion_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
                       "n_http_error", "n_no_response", "n_bytes", "n_sources")
     name = table_name("ingestion_dashboard")
     return publish_table(out, name, f"{run_dir(spark, 'ingestion_dashboard')}/{name}")
+
+
+# Expected-result SQL (DuckDB dialect, tables registered as views under their names) stating what
+# the fetch reports return; tests compare the Spark jobs with them on small tables.
+PAGE_CHANGE_HISTORY_SQL = r"""
+WITH ok AS (
+  SELECT fetch_id, source_url, fetched_at, sha256(content) AS digest, octet_length(content)::BIGINT AS size
+  FROM fetched_objects WHERE http_status = 200 AND content IS NOT NULL),
+w AS (
+  SELECT *, lag(fetch_id) OVER (PARTITION BY source_url ORDER BY fetched_at, fetch_id) AS prev_fetch_id,
+         lag(digest) OVER (PARTITION BY source_url ORDER BY fetched_at, fetch_id) AS prev_digest,
+         lag(size) OVER (PARTITION BY source_url ORDER BY fetched_at, fetch_id) AS prev_size
+  FROM ok)
+SELECT fetch_id, source_url, prev_fetch_id, (digest <> prev_digest OR size <> prev_size) AS changed,
+       size - prev_size AS size_delta
+FROM w WHERE prev_fetch_id IS NOT NULL
+"""
+
+RETRY_FAILED_FETCHES_SQL = r"""
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY source_url ORDER BY fetched_at DESC, fetch_id DESC) AS rn,
+         count(*) OVER (PARTITION BY source_url) AS attempts,
+         max(CASE WHEN http_status = 200 THEN fetched_at END) OVER (PARTITION BY source_url) AS last_success_at
+  FROM fetched_objects)
+SELECT source_url, CASE WHEN http_status IS NULL THEN 'no_response' ELSE 'server_error' END AS reason,
+       attempts::BIGINT AS attempts, fetch_id AS last_fetch_id, fetched_at AS last_fetched_at, last_success_at
+FROM r WHERE rn = 1 AND (http_status IS NULL OR http_status BETWEEN 500 AND 599)
+"""
