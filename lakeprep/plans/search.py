@@ -203,3 +203,9 @@ ranked AS (
          doc_id, score FROM scored)
 SELECT request_id, CAST(rank AS INTEGER) AS rank, doc_id, score FROM ranked WHERE rank <= 5
 """
+
+DUPLICATE_ANNOUNCEMENTS_SQL = r"""
+SELECT min(doc_id) AS keep_id, list_sort(list(doc_id)) AS doc_ids, count(*)::BIGINT AS n_copies,
+       list_sort(list(DISTINCT faculty)) AS faculties
+FROM announcements GROUP BY title, body HAVING count(*) >= 2
+"""
