@@ -25,6 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +38,19 @@ _BLOCK = 1 << 19
 _PART = 1 << 21
 
 
+def _packed(values: np.ndarray, rising: bool = False) -> bytes:
+    """Compressed numbers, those of each byte's weight side by side; where they rise, the steps between them."""
+    if rising:
+        values = np.diff(values, prepend=values.dtype.type(0))
+    return zstandard.compress(np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes(), 1)
+
+
+def _unpacked(data: bytes, kind: type, rising: bool = False) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    values = np.ascontiguousarray(planes.T).view(kind).ravel()
+    return np.cumsum(values, dtype=kind) if rising else values
+
+
 def _blocks(order: int):
     """Blocks of up to ``_BLOCK`` words. A longer text goes on in the next block, after its last words in this one."""
 
@@ -52,7 +66,7 @@ def _blocks(order: int):
             made = {"block": pa.array([task + number], pa.int64()), "rows": pa.array([rows], pa.list_(pa.int64())),
                     "keys": pa.array([keys], pa.list_(kind)), "sizes": pa.array([sizes], pa.list_(pa.int32())),
                     "context": pa.array([context], pa.list_(pa.int32())), "words": pa.array([len(words) - sum(context)], pa.int64()),
-                    "known": pa.array([known.tobytes()]), "codes": pa.array([codes.astype(np.uint32).tobytes()])}
+                    "known": pa.array([_packed(known, True)]), "codes": pa.array([_packed(codes.astype(np.uint32))])}
             parts.clear()
             words.clear()
             return pa.RecordBatch.from_pydict(made)
@@ -81,7 +95,7 @@ class _Grams:
     """The different n-grams of a block by hash, how often it has them, and which of them end at each word."""
 
     def __init__(self, row: dict, order: int) -> None:
-        words = np.frombuffer(row["known"], np.uint64)[np.frombuffer(row["codes"], np.uint32)]
+        words = _unpacked(row["known"], np.uint64, True)[_unpacked(row["codes"], np.uint32)]
         sizes = np.array(row["sizes"], np.int64)
         self.part = np.repeat(np.arange(len(sizes)), sizes)
         self.place = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
@@ -109,8 +123,8 @@ def _ask(order: int, bits: int):
                 keys = (grams.hashes << np.uint64(bits) >> np.uint64(32)).astype(np.uint32)
                 yield pa.RecordBatch.from_pydict({
                     "part": pa.array(parts.astype(np.int64)), "block": pa.array([row["block"]] * len(parts), pa.int64()),
-                    "keys": pa.array([keys[a:b].tobytes() for a, b in spans], pa.binary()),
-                    "counts": pa.array([grams.counts[a:b].astype(np.uint32).tobytes() for a, b in spans], pa.binary())})
+                    "keys": pa.array([_packed(keys[a:b], True) for a, b in spans], pa.binary()),
+                    "counts": pa.array([_packed(grams.counts[a:b].astype(np.uint32)) for a, b in spans], pa.binary())})
 
     return ask
 
@@ -119,14 +133,14 @@ def _answer(least: int):
     """The corpus's counts for those n-grams of each block that it has ``least`` times, with their places in what was asked."""
 
     def answer(asked: pa.Table) -> pa.Table:
-        keys = [np.frombuffer(x, np.uint32) for x in asked["keys"].to_pylist()]
-        counts = np.concatenate([np.frombuffer(x, np.uint32) for x in asked["counts"].to_pylist()])
+        keys = [_unpacked(x, np.uint32, True) for x in asked["keys"].to_pylist()]
+        counts = np.concatenate([_unpacked(x, np.uint32) for x in asked["counts"].to_pylist()])
         known, same = np.unique(np.concatenate(keys), return_inverse=True)
         totals = np.split(np.bincount(same, counts, len(known)).astype(np.int64)[same], np.cumsum([len(x) for x in keys])[:-1])
         places = [np.flatnonzero(own >= least) for own in totals]
         return pa.table({"block": asked["block"], "part": asked["part"],
-                         "places": pa.array([at.astype(np.uint32).tobytes() for at in places], pa.binary()),
-                         "totals": pa.array([own[at].tobytes() for own, at in zip(totals, places, strict=True)], pa.binary())})
+                         "places": pa.array([_packed(at.astype(np.uint32), True) for at in places], pa.binary()),
+                         "totals": pa.array([_packed(own[at]) for own, at in zip(totals, places, strict=True)], pa.binary())})
 
     return answer
 
@@ -138,8 +152,8 @@ def _score(order: int, bits: int, corpus: int):
         totals = np.ones(len(grams.hashes))
         enough = np.zeros(len(grams.hashes), bool)
         for part, places, found in zip(*(answers[c].to_pylist() for c in ("part", "places", "totals")), strict=True):
-            at = np.searchsorted(grams.hashes, np.uint64(part) << np.uint64(64 - bits)) + np.frombuffer(places, np.uint32)
-            totals[at], enough[at] = np.frombuffer(found, np.int64), True
+            at = np.searchsorted(grams.hashes, np.uint64(part) << np.uint64(64 - bits)) + _unpacked(places, np.uint32, True)
+            totals[at], enough[at] = _unpacked(found, np.int64), True
         value = np.log(totals[grams.ends[0]] / corpus)
         for n in range(1, order):
             context = np.roll(totals[grams.ends[n - 1]], 1)
