@@ -12,14 +12,16 @@ Repeated rows are packed each for itself.
 
 from __future__ import annotations
 
+import re
 import zlib
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,53 +30,103 @@ from lakeprep.workspace import materialize, run_dir
 
 #: Words whose ids a task remembers.
 _REMEMBERED = 500_000
+#: Characters that it tokenises together.
+_TOGETHER = 1 << 22
 
 
-def _encoder(tokenizer: str) -> Callable[[str], bytes]:
-    """Ids of a text as little-endian 32-bit numbers. White space parts words for good, so their ids are remembered."""
-    from tokenizers import Tokenizer
+#: Byte-level vocabularies write a byte as itself where it is a visible Latin-1 character, and the others as those from 256 on.
+_SEEN = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTES = {b: 256 + n for n, b in enumerate(b for b in range(256) if b not in _SEEN)}
 
-    model = Tokenizer.from_str(tokenizer)
-    known: dict[str, bytes] = {}
 
-    def encode(text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
-        try:
-            return b"".join(map(known.__getitem__, words))
-        except KeyError:
-            new = [w for w in set(words) if w not in known]
-            if len(known) + len(new) > _REMEMBERED:
-                known.clear()
-                new = list(set(words))
-            for word, found in zip(new, model.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                known[word] = np.array(found.ids, "<u4").tobytes()
-            return b"".join(map(known.__getitem__, words))
+#: A full stop or comma after something else than a letter, digit or white space.
+_RUN = re.compile(r"[^a-z0-9 \n\xdf-\xf6\xf8-\xff][.,]")
 
-    return encode
+
+def _latin(text: str) -> bool:
+    try:
+        return text.isascii() or bool(text.encode("latin-1"))
+    except UnicodeEncodeError:
+        return False
+
+
+class _Ids(dict):
+    """Ids of the stretches between white space, as little-endian 32-bit numbers.
+
+    The tokenizer lower-cases text, and parts words at white space and letters from full stops and commas.
+    Doing so beforehand, where it changes no ids, leaves far fewer different stretches to tokenise.
+    """
+
+    def __init__(self, tokenizer: str) -> None:
+        from tokenizers import Tokenizer
+
+        super().__init__()
+        self.whole = Tokenizer.from_str(tokenizer)
+        self.model = self.whole.model
+
+    def __missing__(self, word: str) -> bytes:
+        if word.isalpha() and word.islower() and max(word) < "\u0100":
+            tokens = self.model.tokenize(word if word.isascii() else word.encode().decode("latin-1").translate(_BYTES))
+            found = b"".join([t.id.to_bytes(4, "little") for t in tokens])
+        else:
+            found = np.array(self.whole.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        self[word] = found
+        return found
+
+    def of(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text; its words are numbered first, so that each is looked up once."""
+        if len(self) > _REMEMBERED:
+            self.clear()
+        words = pc.split_pattern(pa.array(map(_parted, texts), pa.large_string()), " ")
+        coded = words.values.dictionary_encode()
+        ids = list(map(self.__getitem__, coded.dictionary.to_pylist()))
+        every, codes = np.frombuffer(b"".join(ids), "<u4"), coded.indices.to_numpy()
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        own = sizes[codes]
+        ends = np.append(0, np.cumsum(own))
+        place = np.repeat((np.cumsum(sizes) - sizes)[codes] - ends[:-1], own) + np.arange(ends[-1])
+        return np.split(every[place], ends[words.offsets.to_numpy()[1:-1]])
+
+
+def _parted(text: str) -> str:
+    # Special tokens are told by their case, so a text that may name one stays as it is.
+    if "<|" not in text and _latin(text):
+        text = text.lower()
+        if not _RUN.search(text):
+            text = text.replace(".", " .").replace(",", " ,")
+    return text.replace("\n", " ")
 
 
 _PIECE = {"piece": "int", "start": "long", "length": "long", "ids_crc32": "long", "task": "int", "nth": "long"}
 
 
 def _pieces(tokenizer: str, end_id: int, capacity: int):
-    end = np.array([end_id], "<u4").tobytes()
+    end = np.array([end_id], "<u4")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, task, seen = _encoder(tokenizer), TaskContext.get().partitionId(), Counter()
-        for batch in batches:
+        ids, task, seen = _Ids(tokenizer), TaskContext.get().partitionId(), Counter()
+
+        def pieces(keys: pa.Array, texts: list[str]) -> pa.RecordBatch:
             row, found = [], []
-            for at in range(len(batch)):
-                ids = encode(batch.column(1)[at].as_py() or "") + end
-                for piece, start in enumerate(range(0, len(ids) // 4, capacity)):
-                    part = ids[4 * start : 4 * (start + capacity)]
-                    length = len(part) // 4
+            for at, own in enumerate(ids.of(texts)):
+                whole = np.append(own, end)
+                for piece, start in enumerate(range(0, len(whole), capacity)):
+                    part = whole[start : start + capacity]
                     row.append(at)
-                    found.append((piece, start, length, zlib.crc32(part), task, seen[length]))
-                    seen[length] += 1
-            columns = zip(*found, strict=True) if found else [[]] * len(_PIECE)
+                    found.append((piece, start, len(part), zlib.crc32(part), task, seen[len(part)]))
+                    seen[len(part)] += 1
             kinds = [pa.int32() if kind == "int" else pa.int64() for kind in _PIECE.values()]
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row, pa.int64())), *map(pa.array, columns, kinds)],
-                                             [batch.schema.names[0], *_PIECE])
+            return pa.RecordBatch.from_arrays([keys.take(pa.array(row, pa.int64())), *map(pa.array, zip(*found, strict=True), kinds)], names)
+
+        for batch in batches:
+            names = [batch.schema.names[0], *_PIECE]
+            first, size, texts = 0, 0, []
+            for at, text in enumerate(batch.column(1), 1):
+                texts.append(text.as_py() or "")
+                size += len(texts[-1])
+                if size >= _TOGETHER or at == len(batch):
+                    yield pieces(batch.column(0).slice(first, at - first), texts)
+                    first, size, texts = at, 0, []
 
     return cut
 
