@@ -178,10 +178,12 @@ def near_duplicate_documents(documents: DataFrame, *, key: str = "doc_id", text:
     spark = documents.sparkSession
     prints = documents.select(key, fingerprint_of(F.col(text), shingle_words).alias("fp"))
     prints = materialize(prints, run_dir(spark, "fingerprints"))
-    firsts = prints.groupBy("fp").agg(F.min(key).alias("first"))
+    firsts = materialize(prints.groupBy("fp").agg(F.min(key).alias("first")), run_dir(spark, "first_documents"))
     groups = connected_components(near_fingerprints(firsts.select("fp"), radius))
     reached = firsts.join(groups.withColumnRenamed("v", "fp"), "fp")
     least = reached.groupBy("component").agg(F.min("first").alias("least"))
     moved = reached.join(least, "component").select("fp", "least")
     named = firsts.join(moved, "fp", "left").select("fp", F.coalesce("least", "first").alias("component_id"))
+    # Written first, so that the join below can split a fingerprint with many documents.
+    named = materialize(named, run_dir(spark, "named_fingerprints"))
     return prints.join(named, "fp").select(key, "fp", "component_id")
