@@ -8,8 +8,8 @@ Two JVM-side parses are combined:
   or the JSON text of any other value (``7.0`` stays ``7.0``), which separates integers from
   other numbers and feeds the type checks.
 
-A payload is well-formed when the variant parse succeeds *and* nothing follows the first value
-(the variant reader stops after one value, so ``{"a":1} x`` needs the extra edge check).
+The variant reader stops after one value, so a text is one JSON value exactly when it can stand both
+as the only element of an array and as the value of an object's only field.
 """
 
 from __future__ import annotations
@@ -17,18 +17,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WS = r"[ \t\r\n]*"
-_JSON_NUMBER = r"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?"
-_JSON_STRING = r'"([^"\\]|\\.)*"'
-_SCALAR = rf"^{_WS}(null|true|false|{_JSON_NUMBER}|{_JSON_STRING}){_WS}$"
-_OBJECT_EDGES = rf"^{_WS}\{{[\s\S]*\}}{_WS}$"
-_ARRAY_EDGES = rf"^{_WS}\[[\s\S]*\]{_WS}$"
-
 # Value checks for contract types, applied to the value's text.
-BIGINT_TEXT = r"^[+-]?[0-9]+$"
-JSON_INTEGER_TEXT = r"^-?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+BIGINT_TEXT = r"^[+-]?[0-9]+\z"
+JSON_INTEGER_TEXT = r"^-?[0-9]+\z"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 NUMERIC_VARIANT_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
@@ -44,14 +37,13 @@ def parse_variant(payload: Column | str) -> Column:
 def is_json_value(payload: Column | str) -> Column:
     """True when the text is exactly one JSON value with no repeated key in any object."""
     p = _c(payload)
-    shape = p.rlike(_OBJECT_EDGES) | p.rlike(_ARRAY_EDGES) | p.rlike(_SCALAR)
-    return F.coalesce(F.try_parse_json(p).isNotNull() & shape, F.lit(False))
+    alone = F.try_parse_json(F.concat(F.lit("["), p, F.lit("]"))), F.try_parse_json(F.concat(F.lit('{"v":'), p, F.lit("}")))
+    return alone[0].isNotNull() & alone[1].isNotNull()
 
 
 def is_json_object(payload: Column | str) -> Column:
     """True when the text is one well-formed JSON object (no repeated key at any depth)."""
-    p = _c(payload)
-    return F.coalesce(F.try_parse_json(p).isNotNull() & p.rlike(_OBJECT_EDGES), F.lit(False))
+    return F.coalesce(is_json_value(payload) & _c(payload).rlike(r"^[ \t\r\n]*\{"), F.lit(False))
 
 
 def text_map(payload: Column | str) -> Column:

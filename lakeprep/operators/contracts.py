@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from lakeprep.functions import json as J
 
 VIOLATION_TYPE = "array<struct<field:string,reason:string>>"
-MAX_CONTRACT_FIELDS = 10_000
 
 
 @dataclass(frozen=True)
@@ -62,14 +61,11 @@ class Contract:
 def load_contract(contracts: DataFrame, name: str) -> Contract:
     """Read one contract's fields from a contract table (contract, field, position, ...).
 
-    Contracts are schema metadata of bounded size; the field count is checked before the rows
-    are brought to the driver to build expressions.
+    A contract's fields are brought to the driver, where the expressions are built.
     """
     rows_df = contracts.filter(F.col("contract") == name).select(
         "field", "position", "data_type", "required", "aliases").dropDuplicates(["field"])
-    rows = rows_df.limit(MAX_CONTRACT_FIELDS + 1).collect()
-    if len(rows) > MAX_CONTRACT_FIELDS:
-        raise ValueError(f"contract {name!r} has more than {MAX_CONTRACT_FIELDS} fields")
+    rows = rows_df.collect()
     if not rows:
         raise ValueError(f"contract {name!r} not found")
     fields = tuple(
@@ -328,7 +324,7 @@ class QualityGateError(RuntimeError):
 
 def enforce(report: DataFrame, group_cols: list[str]) -> DataFrame:
     """Fail the job when any group of a quality report did not pass; return the report."""
-    failed = report.filter(~F.col("passed")).select(*group_cols).limit(20).collect()
+    failed = report.filter(~F.col("passed")).select(*group_cols).collect()
     if failed:
         names = ", ".join(str(tuple(r)) for r in failed)
         raise QualityGateError(f"quality gate failed for: {names}")

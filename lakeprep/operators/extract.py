@@ -187,7 +187,7 @@ def _pdf_batches(reader: PdfReader | None) -> Callable[[Iterator[pd.DataFrame]],
                     for n, text in enumerate(pages, start=1):
                         rows.append({**base, "page": n, "text": text, "error": None})
                 except Exception as e:  # an unreadable file gives one error row
-                    rows.append({**base, "page": None, "text": None, "error": f"{type(e).__name__}: {e}"[:500]})
+                    rows.append({**base, "page": None, "text": None, "error": f"{type(e).__name__}: {e}"})
             yield pd.DataFrame(rows, columns=[*rest.columns, "page", "text", "error"])
     return run
 

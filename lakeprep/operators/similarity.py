@@ -10,9 +10,7 @@ dropped by an approximation, so the links are exactly those at or above the thre
 Identical token sets are collapsed to one representative before the join, so a text copied
 many times costs one vertex and a star of edges, not all pairs of its copies.
 
-Clusters are connected components, found by iterated minimum-label propagation over the edge
-table; each round is a join and a partially aggregated ``groupBy``, and its result is written
-to the checkpoint folder so the lineage stays short and survives executor loss.
+Clusters are connected components (:mod:`lakeprep.operators.components`).
 """
 
 from __future__ import annotations
@@ -23,9 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeprep.functions.text import tokens
-from lakeprep.workspace import checkpoint_root
-
-MAX_ROUNDS = 100
+from lakeprep.operators.components import connected_components
 
 
 def _ceil_frac(n: Column, t: Fraction) -> Column:
@@ -56,26 +52,6 @@ def similar_pairs(sets: DataFrame, t: Fraction) -> DataFrame:
         .filter(inter * F.lit(t.denominator) >= union * F.lit(t.numerator)).select("a", "b")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """(v, component) for every vertex of an undirected edge table (a, b); component = least id."""
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    both = edges.select(F.col("a").alias("v"), F.col("b").alias("u"))\
-        .unionByName(edges.select(F.col("b").alias("v"), F.col("a").alias("u")))
-    both = both.checkpoint()
-    labels = both.groupBy("v").agg(F.least(F.min("u"), F.col("v")).alias("c")).checkpoint()
-    for _ in range(MAX_ROUNDS):
-        proposed = both.join(labels.withColumnRenamed("v", "u").withColumnRenamed("c", "cu"), "u")\
-            .groupBy("v").agg(F.min("cu").alias("cu"))
-        new = labels.join(proposed, "v", "left")\
-            .select("v", F.least("c", F.coalesce("cu", "c")).alias("c")).checkpoint()
-        changed = new.join(labels.withColumnRenamed("c", "old"), "v").filter(F.col("c") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("c", "component")
-
-
 def near_duplicate_groups(docs: DataFrame, id_col: str, text: Column, threshold: Fraction = Fraction(9, 10)
                           ) -> DataFrame:
     """(doc_id, group_id, group_size) for documents in a near-copy cluster of two or more."""

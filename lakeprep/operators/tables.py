@@ -17,13 +17,21 @@ def publish_table(df: DataFrame, name: str, path: str, partition_by: list[str] |
                   mode: str = "create") -> DataFrame:
     """Create, append to, or replace partitions of catalog table ``name`` stored at ``path``.
 
-    ``mode``: ``create`` (fails if the table exists), ``append``, or ``replace_partitions``
+    ``mode``: ``create`` (fails if the table exists), ``refresh`` (write to ``path``, which must be
+    new, then point the name at it), ``append``, or ``replace_partitions``
     (dynamic overwrite of the partitions present in ``df``). Returns the table read by name.
     """
     spark = df.sparkSession
     partition_by = list(partition_by or [])
     if mode == "create":
         df.write.format("parquet").partitionBy(*partition_by).option("path", path).saveAsTable(name)
+    elif mode == "refresh":
+        df.write.partitionBy(*partition_by).parquet(path)
+        # The table is external: dropping it leaves the files of its last state.
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.createTable(name, path, "parquet")
+        if partition_by:
+            spark.catalog.recoverPartitions(name)
     elif mode in ("append", "replace_partitions"):
         cols = spark.table(name).columns
         w = df.select(*cols).write

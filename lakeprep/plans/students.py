@@ -7,6 +7,8 @@ session catalog. Every job takes ``(spark, data_dir)`` and returns a DataFrame.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,7 +100,7 @@ def students_per_commit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_students_table(spark: SparkSession, data_dir: str, name: str | None = None,
                            path: str | None = None) -> DataFrame:
-    """Apply the whole change feed and publish the current students table by faculty.
+    """Apply the whole change feed and publish the current students table by faculty; a rerun replaces it.
 
     Rows with a null key are written to a ``rejected`` folder beside the table. The table is
     created at a fresh path, so a rerun never overwrites files its own plan reads.
@@ -108,8 +110,7 @@ def refresh_students_table(spark: SparkSession, data_dir: str, name: str | None
     name = name or table_name("students")
     CH.rejected_changes(changes).write.mode("overwrite").parquet(f"{out}/rejected")
     state = CH.snapshot_as_of(changes).select(*STATE)
-    publish_table(state, name, path or f"{out}/table", ["faculty"], "create")
-    sync_partitions(spark, name)
+    publish_table(state, name, f"{path.rstrip('/')}/{uuid.uuid4().hex}" if path else f"{out}/table", ["faculty"], "refresh")
     return spark.table(name).select(*STATE)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeprep.functions.json import is_json_value
+from lakeprep.sinks.objects import original_key
 
 
 def read_json_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -19,8 +20,8 @@ def read_json_lines(spark: SparkSession, root: str) -> DataFrame:
     files = (spark.read.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
              .load(root).select("value", F.col("_metadata.file_path").alias("path")))
     base = root.split("://", 1)[-1].strip("/")
-    key = F.regexp_replace(F.expr(f"substr(path, instr(path, '{base}') + {len(base) + 1})"), "^/+", "")
-    lines = F.split(F.regexp_replace("value", r"\n$", ""), "\n")
+    key = original_key(F.regexp_replace(F.expr(f"substr(path, instr(path, '{base}') + {len(base) + 1})"), "^/+", ""))
+    lines = F.split(F.regexp_replace("value", r"\n\z", ""), "\n")
     ex = files.select(key.alias("object_key"), F.posexplode(lines).alias("pos", "payload"))
     return ex.select("object_key", F.split_part("object_key", F.lit("/"), F.lit(1)).alias("faculty"),
                      (F.col("pos") + 1).cast("bigint").alias("line_no"), "payload",

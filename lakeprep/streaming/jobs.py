@@ -14,13 +14,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeprep.functions.common import norm_faculty
 from lakeprep.operators import changes as CH
 from lakeprep.operators import contracts as C
 from lakeprep.plans import logs as LOGS
+from lakeprep.sinks.objects import original_key
 
 BatchFn = Callable[[DataFrame, int], None]
 
@@ -32,6 +33,12 @@ def run_available(stream: DataFrame, on_batch: BatchFn, checkpoint: str, output_
     q.awaitTermination()
 
 
+def parquet_stream(spark: SparkSession, root: str, schema: str, files_per_batch: int | None) -> DataFrame:
+    """Parquet files as they arrive below ``root``; all that wait make one batch unless ``files_per_batch`` is given."""
+    reader = spark.readStream.schema(schema)
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(root)
+
+
 def write_batch(df: DataFrame, sink: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
 
@@ -40,7 +47,9 @@ def read_sink(spark: SparkSession, sink: str, schema: str) -> DataFrame:
     """Every batch written to ``sink`` (with its ``batch_id``); empty with ``schema`` if none yet."""
     try:
         return spark.read.parquet(sink)
-    except Exception:  # no batch written yet
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return spark.createDataFrame([], schema + ", batch_id int")
 
 
@@ -48,7 +57,7 @@ def relative_path(path_col: str, root: str):
     """Path of a streamed file below ``root`` (URI scheme and root stripped)."""
     base = root.split("://", 1)[-1].strip("/")
     rel = F.expr(f"substr({path_col}, instr({path_col}, '{base}') + {len(base) + 1})")
-    return F.regexp_replace(rel, "^/+", "")
+    return original_key(F.regexp_replace(rel, "^/+", ""))
 
 
 # --------------------------------------------------------------------------- feed drops
@@ -59,7 +68,7 @@ DROP_SCHEMA = ("drop_file string, line_no bigint, payload string, "
 
 def drop_lines(files: DataFrame, root: str) -> DataFrame:
     """(drop_file, line_no, payload) of whole-text JSON Lines files (``value``, ``path``)."""
-    lines = F.split(F.regexp_replace("value", r"\n$", ""), "\n")
+    lines = F.split(F.regexp_replace("value", r"\n\z", ""), "\n")
     return files.select(relative_path("path", root).alias("drop_file"), F.posexplode(lines).alias("pos", "payload"))\
         .select("drop_file", (F.col("pos") + 1).cast("bigint").alias("line_no"), "payload")
 
@@ -91,15 +100,16 @@ def validate_new_drops(spark: SparkSession, root: str, contract: C.Contract, sin
 # --------------------------------------------------------------------------- feed quality windows
 
 def feed_quality_windows(spark: SparkSession, root: str, schema: str, contract: C.Contract, sink: str,
-                         checkpoint: str, lateness: str = "1 day", window: str = "1 hour") -> None:
+                         checkpoint: str, lateness: str = "1 day", window: str = "1 hour",
+                         files_per_batch: int | None = None) -> None:
     """Valid and invalid records per hour of receipt and source, with a watermark on receipt time.
 
-    Input: Parquet files of feed rows below ``root`` (one delivery per file, read one file per
-    micro-batch in arrival order). Rows whose hour window ends at or before the watermark of
+    Input: Parquet files of feed rows below ``root`` (one delivery per file, read in
+    arrival order). Rows whose hour window ends at or before the watermark of
     their batch are dropped as too late. Updated windows are written each batch; the latest
     version of each window is its count (see :func:`latest_windows`).
     """
-    rows = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(root)
+    rows = parquet_stream(spark, root, schema, files_per_batch)
     # Watermarks need a zoned timestamp; wall-clock times convert through the session zone and back.
     checked = C.validate(rows, contract).select(F.col("received_at").cast("timestamp").alias("received_at"),
                                                 "source", "is_valid")
@@ -107,7 +117,14 @@ def feed_quality_windows(spark: SparkSession, root: str, schema: str, contract:
               .groupBy(F.window("received_at", window).alias("w"), "source")
               .agg(F.count(F.lit(1)).alias("n_records"), F.count_if("is_valid").alias("n_valid"))
               .select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), "source", "n_records", "n_valid"))
-    run_available(counts, lambda df, i: write_batch(df, sink, i), checkpoint, output_mode="update")
+    # With several stateful operators allowed, rows are judged late by the batch before theirs.
+    several = "spark.sql.streaming.statefulOperator.allowMultiple"
+    before = spark.conf.get(several)
+    spark.conf.set(several, "false")
+    try:
+        run_available(counts, lambda df, i: write_batch(df, sink, i), checkpoint, output_mode="update")
+    finally:
+        spark.conf.set(several, before)
 
 
 def latest_windows(updates: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
@@ -118,13 +135,14 @@ def latest_windows(updates: DataFrame, keys: list[str], values: list[str]) -> Da
 
 # --------------------------------------------------------------------------- fetch outcomes
 
-def fetch_outcomes(spark: SparkSession, root: str, schema: str, sink: str, checkpoint: str) -> None:
+def fetch_outcomes(spark: SparkSession, root: str, schema: str, sink: str, checkpoint: str,
+                   files_per_batch: int | None = None) -> None:
     """Running fetch outcome counts per faculty and day over Parquet files of fetch results.
 
     A stateful streaming aggregation: counts live in the checkpoint's state store, and each
     batch writes the keys it updated.
     """
-    rows = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(root)
+    rows = parquet_stream(spark, root, schema, files_per_batch)
     ok = F.col("http_status") == 200
     fac = F.lower(F.trim("faculty"))
     counts = rows.groupBy(F.when(fac != "", fac).alias("faculty"), F.to_date("fetched_at").alias("day")).agg(
@@ -138,13 +156,14 @@ def fetch_outcomes(spark: SparkSession, root: str, schema: str, sink: str, check
 
 # --------------------------------------------------------------------------- log errors
 
-def log_error_counts(spark: SparkSession, root: str, schema: str, sink: str, checkpoint: str) -> None:
+def log_error_counts(spark: SparkSession, root: str, schema: str, sink: str, checkpoint: str,
+                     files_per_batch: int | None = None) -> None:
     """Per-batch error counts per (host, family) over Parquet files of log files as they arrive.
 
     Every log file arrives in exactly one batch, so per-batch counts of entries and of distinct
     files add up across batches (see :func:`total_log_errors`).
     """
-    files = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(root)
+    files = parquet_stream(spark, root, schema, files_per_batch)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         from lakeprep.sources.logs import read_log_entries
@@ -191,38 +210,25 @@ BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, co
 
 # --------------------------------------------------------------------------- students table
 
-def upsert_commits(spark: SparkSession, root: str, schema: str, target: str, checkpoint: str) -> None:
-    """Apply change files (one commit each, in arrival order) to a versioned students table.
+def upsert_commits(spark: SparkSession, root: str, schema: str, target: str, checkpoint: str,
+                   files_per_batch: int | None = None) -> None:
+    """Take up change files as they arrive: each batch adds its winning change per student, deletes included.
 
-    Batch ``n`` reads table version ``n - 1``, applies the batch's winning change per student
-    (a winning delete removes the student) and writes version ``n``. A replayed batch rewrites
-    the same version from the same inputs, so it changes nothing.
+    The table is the latest change of each student over all batches (:func:`latest_students`), so a
+    commit that arrives late never replaces a newer one, and a replayed batch changes nothing.
     """
-    rows = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(root)
+    rows = parquet_stream(spark, root, schema, files_per_batch)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        winners = CH.latest_per_key(CH.valid_changes(batch), [CH.KEY], CH.ORDER, ["op", *CH.VALUES])
-        if batch_id == 0:
-            base = s.createDataFrame([], table_schema())
-        else:
-            base = s.read.parquet(f"{target}/version={batch_id - 1}")
-        kept = base.join(winners.select(CH.KEY), CH.KEY, "left_anti")
-        fresh = winners.filter(F.col("op") != "delete").select(
-            CH.KEY, norm_faculty("faculty").alias("faculty"), "program", "status", "grade", "enrolled_on",
-            F.col("commit_id").alias("last_commit"), "changed_at")
-        kept.unionByName(fresh).write.mode("overwrite").parquet(f"{target}/version={batch_id}")
+        write_batch(CH.latest_per_key(CH.valid_changes(batch), [CH.KEY], CH.ORDER, ["op", *CH.VALUES]), target, batch_id)
 
     run_available(rows, on_batch, checkpoint)
 
 
-def table_schema() -> str:
-    return ("student_id bigint, faculty string, program string, status string, grade double, enrolled_on date, "
-            "last_commit bigint, changed_at timestamp_ntz")
+WINNERS_SCHEMA = ("student_id bigint, commit_id bigint, changed_at timestamp_ntz, change_id bigint, op string, "
+                  "faculty string, program string, status string, grade double, enrolled_on date")
 
 
-def latest_version(spark: SparkSession, target: str) -> DataFrame:
-    """The newest version of a versioned table written by :func:`upsert_commits`."""
-    versions = spark.read.parquet(target)
-    newest = versions.select(F.max("version")).scalar()
-    return versions.filter(F.col("version") == newest).drop("version")
+def latest_students(spark: SparkSession, target: str) -> DataFrame:
+    """The students table that :func:`upsert_commits` has built so far."""
+    return CH.snapshot_as_of(read_sink(spark, target, WINNERS_SCHEMA)).select(*CH.STATE_COLUMNS)
