@@ -130,3 +130,19 @@ def live_counts_per_commit(changes: DataFrame, max_commit: int, key: str = KEY)
     return run.filter((F.col("n_students") > 0) & (F.col("c") <= max_commit)).select(
         F.explode(F.sequence(F.col("c"), F.col("__until"))).alias("commit_id"), "faculty",
         F.col("n_students").cast("bigint").alias("n_students"), F.col("n_graded").cast("bigint").alias("n_graded"))
+
+
+def versions(changes: DataFrame, key: str = KEY) -> DataFrame:
+    """(key, version, valid_from, valid_to, values): the runs of commits over which a key kept its values.
+
+    ``valid_to`` is the first commit after the run, null while it lasts. Only a key's last change in each
+    commit is sorted, so a key with very many changes takes no more rows than there are commits.
+    """
+    rows = valid_changes(changes, key).filter(F.col("commit_id").isNotNull())
+    last = latest_per_key(rows, [key, "commit_id"], ["changed_at", "change_id"], ["op", *VALUES])
+    values = F.struct(norm_faculty("faculty").alias("faculty"), *VALUES[1:])
+    w = Window.partitionBy(key).orderBy("commit_id")
+    states = last.select(key, "commit_id", F.when(F.col("op") != "delete", values).alias("state"))
+    turns = states.withColumn("before", F.lag("state").over(w)).filter(~F.col("state").eqNullSafe(F.col("before")))
+    runs = turns.withColumn("valid_to", F.lead("commit_id").over(w)).filter("state is not null")
+    return runs.select(key, F.row_number().over(w).alias("version"), F.col("commit_id").alias("valid_from"), "valid_to", "state.*")

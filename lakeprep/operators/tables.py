@@ -29,7 +29,10 @@ def publish_table(df: DataFrame, name: str, path: str, partition_by: list[str] |
         df.write.partitionBy(*partition_by).parquet(path)
         # The table is external: dropping it leaves the files of its last state.
         spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.catalog.createTable(name, path, "parquet")
+        # Types are stated, as a partition's folder name alone would turn the text '007' into a number.
+        fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+        parts = f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
+        spark.sql(f"CREATE TABLE {name} ({fields}) USING parquet {parts} LOCATION '{path}'")
         if partition_by:
             spark.catalog.recoverPartitions(name)
     elif mode in ("append", "replace_partitions"):
@@ -75,7 +78,7 @@ def sync_partitions(spark: SparkSession, name: str) -> DataFrame:
     listed = spark.sql(f"SHOW PARTITIONS {name}").select(
         F.regexp_extract("partition", rf"^{part_col}=([^/]*)", 1).alias("__p"))
     value = F.when(F.col("__p") == _DEFAULT_PARTITION, F.lit(None)).otherwise(
-        F.expr("reflect('java.net.URLDecoder', 'decode', __p, 'UTF-8')"))
+        F.url_decode(F.replace("__p", F.lit("+"), F.lit("%2B"))))
     listed = listed.select(value.alias(part_col))
     counts = spark.table(name).groupBy(part_col).agg(F.count(F.lit(1)).alias("n_rows"))
     return listed.join(counts, listed[part_col].eqNullSafe(counts[part_col]), "left").select(

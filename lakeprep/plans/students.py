@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeprep.functions.common import norm_faculty
@@ -194,3 +194,42 @@ def build_enrolment_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     publish_table(mart, name, f"{out}/table", [], "create")
     return spark.table(name).select("faculty", "status", "month", "level", "n_students", "n_graded",
                                     "avg_grade", "n_programs")
+
+
+def build_student_versions(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
+    """The students' history as a catalog table: a row for each run of commits with the same values."""
+    name = name or table_name("student_versions")
+    return publish_table(CH.versions(_changes(spark, data_dir)), name, f"{run_dir(spark, 'build_student_versions')}/table", [], "refresh")
+
+
+def cohort_outcomes(versions: DataFrame) -> DataFrame:
+    """What became of the students of each year and first program, from their versions."""
+    student = versions.groupBy("student_id").agg(
+        F.min(F.struct("version", "enrolled_on", "program")).alias("first"),
+        F.max(F.struct("version", "status", "program", "valid_to")).alias("last"))
+    cohort = [F.year("first.enrolled_on").alias("cohort_year"), F.col("first.program").alias("first_program")]
+    counts = student.groupBy(*cohort, F.col("last.status").alias("last_status")).agg(
+        F.count(F.lit(1)).alias("n_students"),
+        F.count_if(~F.col("first.program").eqNullSafe(F.col("last.program"))).alias("n_moved"),
+        F.count_if(F.col("last.valid_to").isNotNull()).alias("n_deleted"))
+    whole = F.sum("n_students").over(Window.partitionBy("cohort_year", "first_program"))
+    return counts.withColumn("share", F.col("n_students") / whole)
+
+
+def track_cohort_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of every intake reached which status, changed their program or left."""
+    return cohort_outcomes(CH.versions(_changes(spark, data_dir)))
+
+
+def refresh_table_in_place(spark: SparkSession, data_dir: str, name: str = "students_by_program",
+                           commits: tuple[int, ...] = (60, 120, 180, 240)) -> DataFrame:
+    """Replace the table ``name`` by the students at each of ``commits`` in turn, and count what readers of the name find."""
+    out, changes = run_dir(spark, "refresh_table_in_place"), _changes(spark, data_dir)
+    parts = ["program", "status"]
+    for commit in commits:
+        state = CH.snapshot_as_of(changes, commit).select(*STATE)
+        state = state.withColumns({c: F.when(F.col(c) != "", F.col(c)) for c in parts})
+        found = publish_table(state, name, f"{out}/{commit}", parts, "refresh").groupBy(*parts).agg(
+            F.count(F.lit(1)).alias("n_students"), F.count("grade").alias("n_graded"))
+        found.select(F.lit(commit).cast("long").alias("commit_id"), *parts, "n_students", "n_graded").write.mode("append").parquet(f"{out}/found")
+    return spark.read.parquet(f"{out}/found")
