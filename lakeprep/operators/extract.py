@@ -1,16 +1,15 @@
-"""Content extraction from fetched bodies: HTML fields and PDF pages, as Arrow-batched stages.
+"""Content extraction from fetched pages, as an Arrow-batched stage.
 
 Spark has no tolerant HTML parser (``xpath`` rejects the unclosed tags real pages have), so
 pages go through the standard library's ``html.parser`` inside ``mapInPandas``. Only the columns
 the parser needs cross into Python, after the JVM has filtered the rows, and the results come
-back as ordinary columns. PDF text needs a PDF library; the reader is injectable and defaults to
-``pypdf`` when it is installed.
+back as ordinary columns.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -44,13 +43,13 @@ class _PageParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.stack: list[str] = []
-        self.open: list[tuple[str, int, list[str]]] = []   # (field, stack depth, text parts)
+        self.open: list[tuple[str, int, int, list[str]]] = []   # (field, its place in found, stack depth, text parts)
         self.found: dict[str, list[str | None]] = {f: [] for f in FIELDS}
         self.links: list[str] = []
         self.raw_depth = 0
 
     def _space(self) -> None:
-        for _, _, parts in self.open:
+        for *_, parts in self.open:
             parts.append(" ")
 
     def handle_starttag(self, tag, attrs):
@@ -67,7 +66,8 @@ class _PageParser(HTMLParser):
         if tag in RAW_TEXT_TAGS:
             self.raw_depth += 1
         if tag in FIELDS:
-            self.open.append((tag, len(self.stack), []))
+            self.open.append((tag, len(self.found[tag]), len(self.stack), []))
+            self.found[tag].append(None)
 
     def handle_startendtag(self, tag, attrs):
         tag = tag.lower()
@@ -92,13 +92,13 @@ class _PageParser(HTMLParser):
                 break
 
     def _close_to(self, depth: int) -> None:
-        while self.open and self.open[-1][1] > depth:
-            field, _, parts = self.open.pop()
-            self.found[field].append(_clean(parts))
+        while self.open and self.open[-1][2] > depth:
+            field, place, _, parts = self.open.pop()
+            self.found[field][place] = _clean(parts)
 
     def handle_data(self, data):
         if self.raw_depth == 0:
-            for _, _, parts in self.open:
+            for *_, parts in self.open:
                 parts.append(data)
 
     def finish(self) -> None:
@@ -150,55 +150,4 @@ def extract_html(pages: DataFrame, content_col: str = "content") -> DataFrame:
     return staged.mapInPandas(_page_batches, schema)
 
 
-# --------------------------------------------------------------------------- PDF
-
-PdfReader = Callable[[bytes], list[str]]
-PDF_PAGES_SCHEMA = "page int, text string, error string"
-
-
-def default_pdf_reader() -> PdfReader | None:
-    """Page texts with ``pypdf`` when it is installed, else None."""
-    try:
-        import pypdf
-    except ImportError:
-        return None
-
-    def read(data: bytes) -> list[str]:
-        import io
-        doc = pypdf.PdfReader(io.BytesIO(data))
-        return [page.extract_text() or "" for page in doc.pages]
-    return read
-
-
-def _pdf_batches(reader: PdfReader | None) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            rows = []
-            rest = pdf.drop(columns=["content"])
-            for i, content in enumerate(pdf["content"]):
-                base = rest.iloc[i].to_dict()
-                if reader is None:
-                    rows.append({**base, "page": None, "text": None, "error": "no_pdf_reader"})
-                    continue
-                try:
-                    pages = reader(content)
-                    if not pages:
-                        rows.append({**base, "page": None, "text": None, "error": "no_pages"})
-                    for n, text in enumerate(pages, start=1):
-                        rows.append({**base, "page": n, "text": text, "error": None})
-                except Exception as e:  # an unreadable file gives one error row
-                    rows.append({**base, "page": None, "text": None, "error": f"{type(e).__name__}: {e}"})
-            yield pd.DataFrame(rows, columns=[*rest.columns, "page", "text", "error"])
-    return run
-
-
-def extract_pdf_pages(objects: DataFrame, content_col: str = "content", reader: PdfReader | None = None) -> DataFrame:
-    """One row per page (page, text) and one error row per unreadable file; other columns kept."""
-    reader = reader or default_pdf_reader()
-    rest = [f for f in objects.schema.fields if f.name != content_col]
-    staged = objects.select(*[f.name for f in rest], F.col(content_col).alias("content"))
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rest) + ", " + PDF_PAGES_SCHEMA
-    return staged.mapInPandas(_pdf_batches(reader), schema)
-
-
 ship_by_value(__name__)

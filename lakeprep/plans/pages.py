@@ -11,15 +11,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeprep.functions.common import byte_length, monday_of, norm_faculty, url_host
+from lakeprep.functions.json import is_json_object
 from lakeprep.functions.text import joined_text
+from lakeprep.functions.urls import same_host_target
+from lakeprep.operators import contracts as C
 from lakeprep.operators import extract as X
 from lakeprep.operators import search as S
 from lakeprep.operators.tables import publish_table
+from lakeprep.plans.feed import students_contract
 from lakeprep.sources.tables import read_table, spread
 from lakeprep.workspace import materialize, run_dir, table_name
 
 PAGE_KIND = "web"
-PDF_KIND = "documents"
+API_KIND = "json"
 TOP_K = 10
 SIZE_QUANTILES = (0.5, 0.9, 0.99)
 SIZE_SKETCH_K = 2048
@@ -29,10 +33,14 @@ def _objects(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "fetched_objects")
 
 
+def web_pages(objects: DataFrame) -> DataFrame:
+    """Successful web fetches with a non-empty body."""
+    return objects.filter((F.col("kind") == PAGE_KIND) & (F.col("http_status") == 200) & (F.octet_length("content") > 0))
+
+
 def page_rows(objects: DataFrame) -> DataFrame:
-    """Successful web fetches with a non-empty body: fetch_id, site, fetched_at, content."""
-    ok = (F.col("kind") == PAGE_KIND) & (F.col("http_status") == 200) & (F.octet_length("content") > 0)
-    return objects.filter(ok).select("fetch_id", url_host("source_url").alias("site"), "fetched_at", "content")
+    """What the parser needs of every page: fetch_id, site, fetched_at, content."""
+    return web_pages(objects).select("fetch_id", url_host("source_url").alias("site"), "fetched_at", "content")
 
 
 def pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,12 +93,51 @@ def page_text_search(spark: SparkSession, data_dir: str) -> DataFrame:
         "request_id", "rank", F.col("doc_id").alias("fetch_id"), "score")
 
 
-def extract_pdf_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per page of every fetched PDF, and one error row per file that cannot be read."""
-    objs = _objects(spark, data_dir)
-    pdfs = objs.filter((F.col("kind") == PDF_KIND) & (F.col("http_status") == 200) & F.col("content").isNotNull())\
-        .select("fetch_id", "object_name", "content")
-    return X.extract_pdf_pages(spread(pdfs))
+def uncrawled_links(objects: DataFrame) -> DataFrame:
+    """URLs on a page's own host that pages link to and that ``objects`` has no fetch of.
+
+    A page's links are reduced to different ones before they are resolved.
+    """
+    found = X.extract_html(spread(web_pages(objects).select("source_url", "fetched_at", "content")))
+    links = found.select("source_url", "fetched_at", F.explode("links").alias("link"))\
+        .groupBy("source_url", "link").agg(F.min("fetched_at").alias("seen"))
+    own = links.select("source_url", "seen", same_host_target("source_url", "link").alias("url")).filter("url is not null")
+    known = objects.select(F.col("source_url").alias("url")).distinct()
+    return own.join(known, "url", "left_anti").groupBy("url").agg(
+        F.count_distinct("source_url").alias("n_pages"), F.min("seen").alias("first_seen"))
+
+
+def list_uncrawled_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next crawl's work list: pages that fetched pages link to and nobody has fetched."""
+    return uncrawled_links(_objects(spark, data_dir))
+
+
+def unpack_items(objects: DataFrame, contract: C.Contract) -> DataFrame:
+    """One row for each element of the ``items`` of fetched API pages, read by ``contract``.
+
+    A page that is no JSON object with an array of items gives one row with item 0 and the error
+    ``unreadable``; an element that is no object has null fields and the error ``not_an_object``.
+    """
+    ok = (F.col("kind") == API_KIND) & (F.col("http_status") == 200) & F.col("content").isNotNull()
+    text = F.col("content").cast("string")
+    pages = spread(objects.filter(ok).select("fetch_id", norm_faculty("faculty").alias("faculty"), "content"))\
+        .select("fetch_id", "faculty", F.when(F.is_valid_utf8(text), text).alias("text"))
+    listed = F.try_variant_get(F.try_parse_json("text"), "$.items", "array<variant>")
+    pages = pages.select("fetch_id", "faculty", F.when(is_json_object("text"), listed).alias("values"),
+                         F.from_json("text", "items array<string>")["items"].alias("texts"))
+    # The variant tells an object from a text that looks like one; the texts keep numbers as they are written.
+    items = F.transform("values", lambda value, i: F.struct(
+        (i + 1).alias("item_no"), F.when(F.schema_of_variant(value).startswith("OBJECT"), F.get("texts", i)).alias("payload"),
+        F.when(~F.coalesce(F.schema_of_variant(value).startswith("OBJECT"), F.lit(False)), "not_an_object").alias("error")))
+    unreadable = F.array(F.struct(F.lit(0).alias("item_no"), F.lit(None).cast("string").alias("payload"), F.lit("unreadable").alias("error")))
+    rows = pages.select("fetch_id", "faculty", F.inline(F.coalesce(items, unreadable)))
+    fields = [f.name for f in contract.fields]
+    return C.conform(rows, contract, keep=["fetch_id", "item_no", "faculty", "error"]).select("fetch_id", "item_no", "faculty", *fields, "error")
+
+
+def unpack_api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Student records inside fetched API pages as typed rows."""
+    return unpack_items(_objects(spark, data_dir), students_contract(spark, data_dir))
 
 
 def page_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
