@@ -7,7 +7,7 @@ so the registrar test account (a tenth of all records) never lands in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeprep.functions.common import monday_of, norm_faculty
@@ -65,9 +65,15 @@ def conform_student_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_student_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every feed record with its violations and validity flag; input columns unchanged."""
-    contract = students_contract(spark, data_dir)
-    return C.validate(_feed(spark, data_dir), contract)
+    """Every feed record with its violations and validity flag; input columns unchanged.
+
+    Accepted and quarantined records are written apart, as the partitions ``is_valid=true`` and
+    ``is_valid=false`` of one table, in one pass.
+    """
+    checked = C.validate(_feed(spark, data_dir), students_contract(spark, data_dir))
+    out = run_dir(spark, "validate_student_records")
+    checked.write.partitionBy("is_valid").parquet(out)
+    return spark.read.schema(checked.schema).parquet(out).select(*checked.columns)
 
 
 def feed_quality_report(spark: SparkSession, data_dir: str, max_bad_ratio: float = 0.02,
@@ -180,3 +186,25 @@ def late_payload_report(spark: SparkSession, data_dir: str) -> DataFrame:
                 F.count_if(F.col("lag_us") > F.lit(86_400_000_000)).alias("n_late"),
                 (F.max("lag_us") / F.lit(3_600_000_000.0)).alias("max_lag_hours"),
                 F.count_distinct("drop_file").alias("n_files")))
+
+
+def delivery_gaps(feed: DataFrame) -> DataFrame:
+    """Runs of days on which a source delivered nothing for a faculty, up to the last delivery of any.
+
+    Deliveries are reduced to one row per source, faculty and day before they are put in order.
+    """
+    stamp = F.regexp_extract("drop_file", DROP_TIME_PATTERN, 1)
+    days = feed.select("source", F.split_part("drop_file", F.lit("/"), F.lit(1)).alias("path_faculty"), stamp.alias("stamp"), "drop_file")\
+        .withColumn("day", F.substring("stamp", 1, 10).try_cast("date")).filter("day is not null")\
+        .groupBy("source", "path_faculty", "day").agg(F.max(F.struct("stamp", "drop_file")).alias("last"))
+    w = Window.partitionBy("source", "path_faculty").orderBy("day")
+    end = F.date_add(days.select(F.max("day")).scalar(), 1)
+    gaps = days.withColumn("next", F.lead("day").over(w)).withColumn("until", F.coalesce("next", end))
+    return gaps.filter(F.datediff("until", "day") > 1).select(
+        "source", "path_faculty", F.date_add("day", 1).alias("gap_start"), F.date_sub("until", 1).alias("gap_end"),
+        (F.datediff("until", "day") - 1).alias("n_days"), F.col("last.drop_file").alias("last_file"), F.col("next").isNull().alias("still_open"))
+
+
+def find_delivery_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days without a drop of a student feed, so that what is missing can be asked for again."""
+    return delivery_gaps(read_table(spark, data_dir, "api_payloads").select("source", "drop_file"))

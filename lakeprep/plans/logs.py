@@ -198,3 +198,31 @@ def log_volume_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_file.groupBy("host", "level", "day").agg(
         F.sum("n").cast("bigint").alias("n_entries"), F.sum("m").cast("bigint").alias("n_multiline"),
         F.count(F.lit(1)).alias("n_files"))
+
+
+INCIDENT_GAP = "30 minutes"
+
+
+def error_incidents(errors: DataFrame) -> DataFrame:
+    """Each host's errors, grouped where at most half an hour lies between one and the next.
+
+    Errors in the same half hour of the clock always belong together. They are counted by half hour
+    first, so only half hours are put in order, however many errors a host has.
+    """
+    part = F.window("ts", INCIDENT_GAP)["start"].alias("part")
+    counted = errors.filter("ts is not null").groupBy("host", part, "file_id", "error_class").agg(
+        F.count(F.lit(1)).alias("n"), F.min("ts").alias("first"), F.max("ts").alias("last"))
+    w = Window.partitionBy("host").orderBy("part")
+    parts = counted.groupBy("host", "part").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    new = F.coalesce(F.col("first") > F.lag("last").over(w) + F.expr(f"interval {INCIDENT_GAP}"), F.lit(True))
+    parts = parts.withColumn("new", new.cast("int")).select(
+        F.col("host").alias("h"), F.col("part").alias("p"), F.sum("new").over(w).alias("incident"))
+    joined = counted.join(parts, F.col("host").eqNullSafe(F.col("h")) & (F.col("part") == F.col("p")))
+    return joined.groupBy("host", "incident").agg(
+        F.min("first").alias("started_at"), F.max("last").alias("ended_at"), F.sum("n").alias("n_errors"),
+        F.count_distinct("file_id").alias("n_files"), F.array_sort(F.collect_set("error_class")).alias("error_classes")).drop("incident")
+
+
+def group_error_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents of every host: when they began and ended, and which errors they hold."""
+    return error_incidents(classify_errors(_parsed(spark, data_dir, keep=["host"])))

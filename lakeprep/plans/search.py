@@ -17,8 +17,9 @@ from lakeprep.functions.common import norm_faculty
 from lakeprep.functions.text import joined_text, tokens
 from lakeprep.operators import search as S
 from lakeprep.operators.similarity import near_duplicate_groups
+from lakeprep.operators.spelling import nearest_terms
 from lakeprep.sources.tables import read_table
-from lakeprep.workspace import run_dir
+from lakeprep.workspace import materialize, run_dir
 
 TOP_K = 10
 TOP_K_GLOBAL = 5
@@ -142,6 +143,15 @@ def approx_top_search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
         "term", F.col("n_requests").cast("double").alias("est_requests"))
 
 
+def suggest_search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every searched term that no announcement has: how often it is asked for, and the nearest term that one has."""
+    known = _announcements(spark, data_dir).select(F.explode(F.array_distinct(tokens(_doc_text()))).alias("term"))\
+        .groupBy("term").agg(F.count(F.lit(1)).alias("n_docs"))
+    known = materialize(known, run_dir(spark, "announcement_terms"))
+    unknown = _request_term_counts(spark, data_dir, []).join(known, "term", "left_anti")
+    return nearest_terms(unknown, known)
+
+
 def duplicate_announcements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of announcements with identical title and body (nulls equal)."""
     ann = _announcements(spark, data_dir)
