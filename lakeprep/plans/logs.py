@@ -178,8 +178,7 @@ def run_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = audit_runs(_parsed(spark, data_dir)).filter(F.col("run") >= 1)
     file_host = _files(spark, data_dir).select("file_id", "host")
     comps = host_components(read_table(spark, data_dir, "host_env")).select("host", "component")
-    dur = (F.unix_micros(F.col("ended_at").cast("timestamp")) -
-           F.unix_micros(F.col("started_at").cast("timestamp"))) / F.lit(1e6)
+    dur = (F.col("ended_at") - F.col("started_at")).cast("interval second").cast("decimal(20,6)").cast("double")
     r = runs.join(file_host, "file_id").join(comps, "host").withColumn("seconds", dur)
     longest = F.min(F.when(F.col("seconds").isNotNull(),
                            F.struct((-F.col("seconds")).alias("neg"), "file_id", "run")))

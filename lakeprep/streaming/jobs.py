@@ -12,10 +12,12 @@ nothing is appended twice. :func:`read_sink` reads every batch written so far.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from datetime import datetime
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException, SparkRuntimeException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeprep.operators import changes as CH
@@ -99,6 +101,20 @@ def validate_new_drops(spark: SparkSession, root: str, contract: C.Contract, sin
 
 # --------------------------------------------------------------------------- feed quality windows
 
+@contextmanager
+def session_settings(spark: SparkSession, **settings: str) -> Iterator[None]:
+    """Spark SQL settings that hold within the block; ``__`` stands for a dot in their names."""
+    named = {f"spark.sql.{k.replace('__', '.')}": v for k, v in settings.items()}
+    before = {k: spark.conf.get(k, None) for k in named}
+    try:
+        for k, v in named.items():
+            spark.conf.set(k, v)
+        yield
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
 def feed_quality_windows(spark: SparkSession, root: str, schema: str, contract: C.Contract, sink: str,
                          checkpoint: str, lateness: str = "1 day", window: str = "1 hour",
                          files_per_batch: int | None = None) -> None:
@@ -106,25 +122,45 @@ def feed_quality_windows(spark: SparkSession, root: str, schema: str, contract:
 
     Input: Parquet files of feed rows below ``root`` (one delivery per file, read in
     arrival order). Rows whose hour window ends at or before the watermark of
-    their batch are dropped as too late. Updated windows are written each batch; the latest
-    version of each window is its count (see :func:`latest_windows`).
+    their batch are dropped as too late. A window is written once, when the watermark closes it;
+    :func:`all_windows` adds those still open.
     """
     rows = parquet_stream(spark, root, schema, files_per_batch)
-    # Watermarks need a zoned timestamp; wall-clock times convert through the session zone and back.
-    checked = C.validate(rows, contract).select(F.col("received_at").cast("timestamp").alias("received_at"),
-                                                "source", "is_valid")
+    # Watermarks need an instant, so wall-clock times are read as UTC, whatever the session's time zone.
+    seconds = (F.col("received_at") - F.lit(EPOCH).cast("timestamp_ntz")).cast("interval second").cast("decimal(20,6)")
+    checked = C.validate(rows, contract).select(F.timestamp_seconds(seconds).alias("received_at"), "source", "is_valid")
     counts = (checked.withWatermark("received_at", lateness)
-              .groupBy(F.window("received_at", window).alias("w"), "source")
-              .agg(F.count(F.lit(1)).alias("n_records"), F.count_if("is_valid").alias("n_valid"))
-              .select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), "source", "n_records", "n_valid"))
-    # With several stateful operators allowed, rows are judged late by the batch before theirs.
-    several = "spark.sql.streaming.statefulOperator.allowMultiple"
-    before = spark.conf.get(several)
-    spark.conf.set(several, "false")
+              .groupBy(F.window("received_at", window).alias("window"), "source")
+              .agg(F.count(F.lit(1)).alias("n_records"), F.count_if("is_valid").alias("n_valid")))
+    # With several stateful operators allowed, rows are judged late by the batch before theirs. The store
+    # writes what a batch changed, not all its state, which many small batches would do again and again.
+    with session_settings(spark, streaming__statefulOperator__allowMultiple="false", streaming__stateStore__providerClass=ROCKSDB,
+                          streaming__stateStore__rocksdb__changelogCheckpointing__enabled="true"):
+        run_available(counts.select(*_window_columns()), lambda df, i: write_batch(df, sink, i), checkpoint)
+
+
+EPOCH = datetime(1970, 1, 1)
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+WINDOWS_SCHEMA = "window_start timestamp_ntz, source string, n_records bigint, n_valid bigint"
+
+
+def _window_columns() -> list[Column]:
+    start = F.lit(EPOCH).cast("timestamp_ntz") + F.make_dt_interval(secs=F.unix_seconds("window.start"))
+    return [start.alias("window_start"), F.col("source"), F.col("n_records"), F.col("n_valid")]
+
+
+def all_windows(spark: SparkSession, sink: str, checkpoint: str) -> DataFrame:
+    """Windows that :func:`feed_quality_windows` has closed, and those that its state still holds open."""
+    closed = read_sink(spark, sink, WINDOWS_SCHEMA).drop("batch_id")
     try:
-        run_available(counts, lambda df, i: write_batch(df, sink, i), checkpoint, output_mode="update")
-    finally:
-        spark.conf.set(several, before)
+        state = spark.read.format("statestore").load(checkpoint)
+    except SparkRuntimeException as error:
+        if error.getCondition() != "STDS_COMMITTED_BATCH_UNAVAILABLE":
+            raise
+        return closed  # nothing has arrived yet
+    held = state.select("key.*", F.col("value").cast("struct<n_records: bigint, n_valid: bigint>").alias("counts"))
+    still_open = held.toDF("window", "source", "counts").select("window", "source", "counts.*").select(*_window_columns())
+    return closed.unionByName(still_open)
 
 
 def latest_windows(updates: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
