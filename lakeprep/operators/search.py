@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeprep.functions.text import tokens
+from lakeprep.workspace import materialize, run_dir
 
 K1 = 1.2
 B = 0.75
@@ -83,23 +84,69 @@ def top_k(scored: DataFrame, group: list[str], order: list[Column], k: int, salt
         .filter(F.col(rank_col) <= k)
 
 
+#: Scores are rounded to six places, so this much below the last rank could still tie with it.
+TIE = 2e-6
+
+
+def _questions(terms: DataFrame, scope: list[str]) -> DataFrame:
+    """(request_id, question, scope, terms): requests for the same terms in the same scope are one question."""
+    asked = terms.groupBy("request_id", *scope).agg(F.array_sort(F.collect_set("term")).alias("terms"))
+    return asked.withColumn("question", F.md5(F.to_json(F.struct(*scope, "terms"))))
+
+
+def _sure_scores(parts: DataFrame, k: int, scoped: bool) -> DataFrame:
+    """(term, in_scope, sure): what the ``k`` best documents of a term score by it alone; a null scope is all documents."""
+    everywhere = parts.select("term", F.lit(None).cast("string").alias("in_scope"), "doc_id", "part")
+    if scoped:
+        everywhere = everywhere.unionByName(parts.filter("doc_scope is not null").select("term", F.col("doc_scope").alias("in_scope"), "doc_id", "part"))
+    everywhere = everywhere.groupBy("term", "in_scope", "doc_id").agg(F.sum("part").alias("part"))
+    best = top_k(everywhere, ["term", "in_scope"], [F.col("part").desc()], k, salt=F.xxhash64("doc_id"))
+    return best.filter(F.col("rank") == k).select("term", "in_scope", F.col("part").alias("sure"))
+
+
 def search(postings: DataFrame, stats: DataFrame, terms: DataFrame, k: int,
-           allowed: Column | None = None) -> DataFrame:
+           scope: str | None = None, doc_scope: str | None = None) -> DataFrame:
     """(request_id, rank, doc_id, score) for the k best documents of every request.
 
-    ``postings`` holds term, doc_id, tf, doc_len, df (plus any columns ``allowed`` needs);
-    ``terms`` holds request_id, term (plus any columns ``allowed`` needs). ``stats`` is the one
-    row of corpus statistics, read through scalar subqueries.
+    ``postings`` holds term, doc_id, tf, doc_len, df; ``terms`` holds request_id, term. Where column
+    ``scope`` of ``terms`` is not null, only documents whose ``doc_scope`` in ``postings`` equals it may
+    be returned. ``stats`` is the one row of corpus statistics, read through scalar subqueries.
+
+    Not every document with one of a request's terms is scored. The k best documents by one term alone set a
+    score that the last rank reaches at least. Common terms that together stay below it bring no documents of
+    their own; they only add to those that the other terms bring. The ranking is the same as without this.
     """
-    cand = terms.join(postings, "term")
-    if allowed is not None:
-        cand = cand.filter(allowed)
+    spark = postings.sparkSession
+    out = run_dir(spark, "search")
+    asked = materialize(_questions(terms, [scope] if scope else []), f"{out}/questions")
+    questions = asked.groupBy("question").agg(F.first("terms").alias("terms"), F.first(scope or F.lit(None).cast("string")).alias("in_scope"))
+    wanted = questions.select("question", "in_scope", F.explode("terms").alias("term"))
     n_docs = stats.select(F.col("n_docs").cast("double")).scalar()
     avg_len = stats.select(F.col("avg_len").cast("double")).scalar()
     part = bm25(F.col("tf").cast("double"), F.col("df").cast("double"), F.col("doc_len").cast("double"),
                 n_docs, avg_len)
-    scored = cand.select("request_id", "doc_id", part.alias("part")) \
-        .groupBy("request_id", "doc_id").agg(F.round(F.sum("part"), 6).alias("score"))
-    ranked = top_k(scored, ["request_id"], [F.col("score").desc(), F.col("doc_id").asc()], k,
+    parts = postings.join(wanted.select("term").distinct(), "term", "left_semi").select(
+        "term", "doc_id", F.col(doc_scope).alias("doc_scope") if doc_scope else F.lit(None).cast("string").alias("doc_scope"), part.alias("part"))
+    # A document whose id is repeated scores by all its rows.
+    parts = materialize(parts.withColumn("whole", F.sum("part").over(Window.partitionBy("term", "doc_id"))), f"{out}/parts")
+
+    most = parts.groupBy("term").agg(F.max("whole").alias("most"))
+    sure = _sure_scores(parts, k, scope is not None).withColumnsRenamed({"term": "t", "in_scope": "s"})
+    known = wanted.join(most, "term").join(sure, (F.col("term") == F.col("t")) & F.col("in_scope").eqNullSafe(F.col("s")), "left").drop("t", "s")
+    question = Window.partitionBy("question")
+    known = known.withColumn("least", F.coalesce(F.max("sure").over(question), F.lit(0.0)) - TIE) \
+        .withColumn("others", F.sum("most").over(question) - F.col("most")) \
+        .withColumn("brings", F.sum("most").over(question.orderBy("most", "term")) >= F.col("least"))
+    known = materialize(known.select("question", "in_scope", "term", "least", "others", "brings"), f"{out}/terms")
+
+    allowed = F.col("in_scope").isNull() | (F.col("in_scope") == F.col("doc_scope"))
+    brought = known.filter("brings").join(parts, "term").filter(allowed & (F.col("whole") + F.col("others") >= F.col("least"))) \
+        .groupBy("question", "doc_id").agg(F.sum("part").alias("part"))
+    brought = materialize(brought, f"{out}/brought")
+    added = brought.select("question", "doc_id").join(known.filter("not brings").select("question", "in_scope", "term"), "question") \
+        .join(parts, ["term", "doc_id"]).filter(allowed)
+    scored = brought.unionByName(added.select("question", "doc_id", "part")) \
+        .groupBy("question", "doc_id").agg(F.round(F.sum("part"), 6).alias("score"))
+    ranked = top_k(scored, ["question"], [F.col("score").desc(), F.col("doc_id").asc()], k,
                    salt=F.xxhash64("doc_id"))
-    return ranked.select("request_id", F.col("rank").cast("int"), "doc_id", "score")
+    return asked.select("request_id", "question").join(ranked, "question").select("request_id", F.col("rank").cast("int"), "doc_id", "score")

@@ -127,7 +127,7 @@ def quarantine_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per distinct feed row (all columns equal, nulls equal) with its copy count."""
-    return _feed(spark, data_dir).groupBy(*FEED_COLUMNS).agg(F.count(F.lit(1)).alias("n_copies"))
+    return read_table(spark, data_dir, "api_payloads").groupBy(*FEED_COLUMNS).agg(F.count(F.lit(1)).alias("n_copies"))
 
 
 def latest_student_record(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,7 +173,7 @@ DROP_TIME_PATTERN = r"(\d{4}-\d{2}-\d{2}T\d{2}-\d{2}-\d{2})"
 
 def late_payload_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long before their drop file feed records were received, per source and path faculty."""
-    feed = _feed(spark, data_dir)
+    feed = read_table(spark, data_dir, "api_payloads").select("drop_file", "source", "received_at")
     stamp = F.regexp_extract("drop_file", DROP_TIME_PATTERN, 1)
     drop_time = F.regexp_replace(stamp, r"^(\d{4}-\d{2}-\d{2})T(\d{2})-(\d{2})-(\d{2})$", "$1 $2:$3:$4") \
         .try_cast("timestamp_ntz")

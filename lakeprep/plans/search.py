@@ -87,14 +87,14 @@ def search_announcements(spark: SparkSession, data_dir: str) -> DataFrame:
 def scoped_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best announcements per request within the request's faculty scope."""
     postings, stats = _index(spark, data_dir)
-    return S.search(postings, stats, _scoped_terms(spark, data_dir), TOP_K, allowed=_allowed())
+    return S.search(postings, stats, _scoped_terms(spark, data_dir), TOP_K, scope="scope", doc_scope="scope_faculty")
 
 
 def search_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the index as stored tables, then answer every request (ten best, scope applied)."""
     postings, stats = _index(spark, data_dir)
     postings, stats = write_index(postings, stats, run_dir(spark, "search_refresh"))
-    return S.search(postings, stats, _scoped_terms(spark, data_dir), TOP_K, allowed=_allowed())
+    return S.search(postings, stats, _scoped_terms(spark, data_dir), TOP_K, scope="scope", doc_scope="scope_faculty")
 
 
 def zero_hit_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 import glob
 import os
+import random
 
 import duckdb
 import pandas as pd
@@ -37,6 +38,27 @@ def test_bm25_ranks_ties_by_id_and_ignores_repeated_terms(spark):
     assert st.n_docs == 4 and abs(st.avg_len - 5 / 4) < 1e-12
 
 
+def test_search_equals_scoring_every_document(spark):
+    rng = random.Random(4)
+    words = [f"w{i}" for i in range(30)]
+    text = lambda n: " ".join(rng.choices(words, [1 / (i + 1) for i in range(30)], k=n))
+    # Some ids are repeated, in the same faculty or another.
+    docs = spark.createDataFrame([(rng.randrange(280), rng.choice(["x", "y", None]), text(rng.randrange(1, 30))) for _ in range(300)], "id long, f string, t string")
+    asked = spark.createDataFrame([(i % 90, rng.choice(["x", None, "none"]) if i < 90 else None, text(rng.randrange(1, 5))) for i in range(90)], "r long, scope string, q string")
+    postings, stats = S.build_index(docs, "id", F.col("t"), extra=["f"])
+    terms = S.request_terms(asked, "r", "q", extra=["scope"])
+    n, mean = stats.first()
+    part = S.bm25(F.col("tf"), F.col("df"), F.col("doc_len"), F.lit(float(n)), F.lit(mean))
+    plain = terms.join(postings, "term").filter("scope is null or scope = f").groupBy("request_id", "doc_id").agg(F.round(F.sum(part), 6).alias("score"))
+    best: dict = {}
+    for r in sorted(plain.collect(), key=lambda r: (r["request_id"], -r["score"], r["doc_id"])):
+        best.setdefault(r["request_id"], []).append((r["doc_id"], r["score"]))
+    found: dict = {}
+    for r in S.search(postings, stats, terms, 3, scope="scope", doc_scope="f").orderBy("request_id", "rank").collect():
+        found.setdefault(r["request_id"], []).append((r["doc_id"], r["score"]))
+    assert found == {r: b[:3] for r, b in best.items()}
+
+
 def test_top_k_salted_equals_single_ranking(spark):
     rows = [(g, i, float((i * 7919) % 13)) for g in (1, 2) for i in range(300)]
     df = spark.createDataFrame(rows, "g long, id long, s double")
