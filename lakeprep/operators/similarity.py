@@ -3,8 +3,9 @@
 Pairs are found with prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006; Xiao et al.,
 "PPJoin", WWW 2008): order every token set by global token frequency, rarest first; two sets
 with Jaccard similarity at least ``t`` must share a token among the first
-``|x| - ceil(t * |x|) + 1`` tokens of each. Only sets sharing such a prefix token are compared,
-a length filter prunes them further, and each surviving pair is verified exactly. No pair is
+``|x| - ceil(t * |x|) + 1`` tokens of each. Only sets of like size sharing such a prefix token are
+compared, which also splits a frequent token's sets over several tasks. Filters on length and on the
+token's position prune them further, and each surviving pair is verified exactly. No pair is
 dropped by an approximation, so the links are exactly those at or above the threshold.
 
 Identical token sets are collapsed to one representative before the join, so a text copied
@@ -16,6 +17,7 @@ Clusters are connected components (:mod:`lakeprep.operators.components`).
 from __future__ import annotations
 
 from fractions import Fraction
+from math import log
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,13 +38,18 @@ def similar_pairs(sets: DataFrame, t: Fraction) -> DataFrame:
         F.array_sort(F.collect_list(F.struct("f", "tok"))).alias("ordered"))
     n = F.size("ordered")
     prefix_len = n - _ceil_frac(n.cast("bigint"), t) + F.lit(1)
-    prefixes = ranked.select("id", n.cast("bigint").alias("n"),
-                             F.explode(F.slice("ordered", 1, prefix_len.cast("int"))).alias("p"))\
-        .select("id", "n", F.col("p.tok").alias("tok"))
-    a, b = prefixes.alias("a"), prefixes.alias("b")
-    # Length filter: |small| >= t * |large| is necessary for Jaccard >= t.
-    cand = a.join(b, (F.col("a.tok") == F.col("b.tok")) & (F.col("a.id") < F.col("b.id"))
-                  & (F.least("a.n", "b.n") * F.lit(t.denominator) >= F.greatest("a.n", "b.n") * F.lit(t.numerator)))\
+    # Sets of a pair differ in size by a factor of at most 1/t, so their bands are the same or next to each other.
+    band = F.floor(F.ln(n) / F.lit(1.001 * log(t.denominator / t.numerator) or 1.0))
+    prefixes = ranked.select("id", n.cast("bigint").alias("n"), band.alias("band"),
+                             F.posexplode(F.slice("ordered", 1, prefix_len.cast("int"))).alias("place", "p"))\
+        .select("id", "n", "band", (F.col("n") - F.col("place")).alias("left"), F.col("p.tok").alias("tok"))
+    near_bands = F.explode(F.sequence(F.col("band") - 1, F.col("band") + 1)).alias("band")
+    a, b = prefixes.select("id", "n", "left", "tok", near_bands).alias("a"), prefixes.alias("b")
+    # Length filter: |small| >= t * |large| is necessary for Jaccard >= t. Position filter: from the first token
+    # that both have, what is left of either must hold the overlap that t asks for.
+    cand = a.join(b, (F.col("a.tok") == F.col("b.tok")) & (F.col("a.band") == F.col("b.band")) & (F.col("a.id") < F.col("b.id"))
+                  & (F.least("a.n", "b.n") * F.lit(t.denominator) >= F.greatest("a.n", "b.n") * F.lit(t.numerator))
+                  & (F.least("a.left", "b.left") * F.lit(t.numerator + t.denominator) >= (F.col("a.n") + F.col("b.n")) * F.lit(t.numerator)))\
         .select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
     sa = sets.select(F.col("id").alias("a"), F.col("toks").alias("ta"))
     sb = sets.select(F.col("id").alias("b"), F.col("toks").alias("tb"))

@@ -1,13 +1,14 @@
 import glob
 import os
 import random
+from fractions import Fraction
 
 import duckdb
 import pandas as pd
 from pyspark.sql import functions as F
 
 from lakeprep.operators import search as S
-from lakeprep.operators.similarity import near_duplicate_groups
+from lakeprep.operators.similarity import near_duplicate_groups, similar_pairs
 from lakeprep.plans import search
 
 
@@ -117,3 +118,12 @@ def test_export_round_trip(spark, small):
     src = spark.read.parquet(f"{small}/announcements.parquet").select(
         F.col("doc_id").cast("string").alias("id"), "faculty", "lang", "url", "title", "body", "published_at")
     assert back.exceptAll(src).count() == 0 and src.exceptAll(back).count() == 0
+
+
+def test_similar_pairs_equal_comparing_each_with_each(spark):
+    rng = random.Random(6)
+    sets = [set(rng.sample(range(14), rng.randrange(1, 13))) for _ in range(150)]
+    rows = spark.createDataFrame([(i, [f"t{x}" for x in sorted(s)]) for i, s in enumerate(sets)], "id long, toks array<string>")
+    for t in (Fraction(9, 10), Fraction(4, 5), Fraction(1, 2)):
+        expected = {(i, j) for j, b in enumerate(sets) for i, a in enumerate(sets[:j]) if Fraction(len(a & b), len(a | b)) >= t}
+        assert {tuple(r) for r in similar_pairs(rows, t).collect()} == expected
