@@ -41,11 +41,15 @@ _DATE = re.compile(r"(?:19|20)\d\d(?:[-/._]?[01]?\d[-/._]?[0-3]?\d)?|[0-3]?\d[-/
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
+_VALUE = r"""[^\s"'`()<>,;]{8,}"""
+# What follows a name is only looked at, so a name within it is found as well. Its first reading begins right behind the
+# name; the second passes over the rest of a longer identifier, up to a separator.
 _CONTEXT = re.compile(
-    r"""(?:pass(?:word|wd|phrase|code)|pwd|secret|token|credentials?|api[ _-]?key|access[ _-]?key|bearer)["'`]?"""
-    r"""(?:\s{1,4}(?:is|was|are|to|for|of))?\s{0,4}(?:[:=]|->)?\s{0,4}["'`(]?([^\s"'`()<>,;]{8,})|://[^\s/:@]+:([^\s/@]{8,})@""", re.I | re.A)
+    r"""(?:pass(?:word|wd|phrase|code)|pwd|secret|token|credentials?|api[ _-]?key|access[ _-]?key|bearer)"""
+    rf"""(?=(?:["'`]?(?:\s{{1,4}}(?:is|was|are|to|for|of))?\s{{0,4}}(?:[:=]|->)?\s{{0,4}}["'`(]?({_VALUE}))?)"""
+    rf"""(?=(?:(?:\w|-(?!>))++["'`]?\s{{0,4}}(?:[:=]|->)\s{{0,4}}["'`(]?({_VALUE}))?)|://[^\s/:@]+:([^\s/@]{{8,}})@""", re.I | re.A)
 _NAMES = (b"passw", b"secret", b"token", b"apikey", b"api_key", b"api-key", b"api key", b"passphrase", b"passcode", b"pwd",
-          b"credential", b"access key", b"access-key", b"access_key", b"bearer", b"://")
+          b"credential", b"accesskey", b"access key", b"access-key", b"access_key", b"bearer", b"://")
 _DIGITS = bytes(120 if b in b"0123456789abcdef" else 32 for b in range(256))
 
 
@@ -103,10 +107,15 @@ def _spans(text: bytes) -> list[tuple[int, int, int]]:
     spans += [(m.start(), 2, m.end()) for m in _HEX.finditer(line)] if digits else []
     if named:
         taken = sorted((a, b) for a, _, b in spans)
+        # Of readings that end alike the first decides: a name's parts don't make a placeholder a secret.
+        judged: set[int] = set()
         for m in _CONTEXT.finditer(line):
-            start, end = m.span(1 if m[1] else 2)
-            if not any(a < end and start < b for a, b in taken) and guess_bits(line[start:end]) > GUESS_BITS:
-                spans.append((start, 3, end))
+            for start, end in (m.span(group) for group in (2, 1, 3) if m[group]):
+                if end not in judged and not any(a < end and start < b for a, b in taken):
+                    judged.add(end)
+                    if guess_bits(line[start:end]) > GUESS_BITS:
+                        spans.append((start, 3, end))
+                        taken.append((start, end))
     return sorted(spans)
 
 
