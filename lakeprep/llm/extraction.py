@@ -4,7 +4,9 @@ Each paragraph earns points for its length and commas, less the share of it that
 them to the elements around it, fewer to the farther ones. The element with the most points holds the
 article; elements beside it that have a good part of its points belong to it. Parts that are never the
 article are left out wherever they stand: navigation, page headers and footers, asides, forms, scripts,
-and whatever its class, id or role names an advert, notice, menu, share bar or reader comments.
+and whatever its class, id or role names an advert, notice, menu, share bar or reader comments. A class or id
+counts as such a name only as a whole (``site-footer``, but not ``has-sidebar``), and never where the element
+holds the page's largest article or most of its text; reader comments may be longer than what they are about.
 
 Character references are decoded, and white space within a block becomes one space. Blocks follow in
 page order, one to a line. A page that is null, empty or has no text of its own gives an empty text.
@@ -27,10 +29,16 @@ _LEFT_OUT = frozenset("aside audio button canvas datalist dialog footer form ifr
                       "svg template textarea title video".split())
 _KEPT = frozenset("html body main article".split())
 _ROLES = frozenset("navigation banner contentinfo complementary search dialog alert form menu menubar".split())
-_NAMES = re.compile(
-    r"(?<![a-z])(?:ads?|adverts?|advertisements?|advertising|sponsored|sponsor|promo|promoted|banner|sidebar|comments?|disqus|replies|"
+_COMMENTS = r"comments?|disqus|replies"
+_PARTS = (
+    rf"ads?|adverts?|advertisements?|advertising|sponsored|sponsor|promo|promoted|banner|sidebar|{_COMMENTS}|"
     r"cookies?|consent|notices?|alert|popup|modal|overlay|menu|nav|navbar|navigation|breadcrumbs?|pagination|pager|footer|masthead|"
-    r"share|sharing|social|related|recommended|newsletter|subscribe|signup|login|widget|toolbar|skip)(?![a-z])")
+    r"share|sharing|social|related|recommended|newsletter|subscribe|signup|login|widget|toolbar|skip")
+#: Words that say where or in what shape a part stands, not what it is.
+_PLAIN = (r"site|page|main|top|bottom|left|right|header|primary|secondary|global|list|item|items|box|block|bar|area|section|container|wrapper|"
+          r"wrap|inner|outer|content|body|links?|buttons?|icons?|slot|unit|form|posts|articles|stories|media|text|to|[\dx]+")
+_NAMES = re.compile(rf"(?<!\S)(?:(?:{_PLAIN})[-_]+)*(?:{_PARTS})\d*(?:[-_]+(?:{_PARTS}|{_PLAIN}))*(?!\S)")
+_READERS = re.compile(rf"(?<![a-z])(?:{_COMMENTS})(?![a-z])")
 _CAMEL = re.compile(r"(?<=[a-z])(?=[A-Z])")
 #: Elements that end when another like them begins, and the elements that hold them.
 _ITEMS = {"li": ("ul", "ol"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",), "td": ("tr", "table"), "th": ("tr", "table")}
@@ -46,15 +54,53 @@ class _Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.left_out = ["html"], [0], [False]
         self.open = [0]
-        self.blocks: list[tuple[int, str, float]] = []
-        self._text: list[str] = []
-        self._linked = 0
+        #: Elements that their names would leave out, and whether those names are of reader comments.
+        self.named: dict[int, bool] = {}
+        self._blocks: list[tuple[int, list[tuple[int, str, bool]]]] = []
+        self._text: list[tuple[int, str, bool]] = []
 
     def _end_block(self) -> None:
-        if line := " ".join("".join(self._text).split()):
-            holder = next(n for n in reversed(self.open) if self.tags[n] not in _INLINE)
-            self.blocks.append((holder, line, min(1.0, self._linked / len(line))))
-        self._text, self._linked = [], 0
+        if self._text:
+            self._blocks.append((next(n for n in reversed(self.open) if self.tags[n] not in _INLINE), self._text))
+            self._text = []
+
+    def blocks(self, left_out: list[bool]) -> list[tuple[int, str, float]]:
+        """(element, text, share of links) of each block, without what stands in elements that are ``left_out``."""
+        found = []
+        for holder, pieces in self._blocks:
+            own = [(data, linked) for n, data, linked in pieces if not left_out[n]]
+            if line := " ".join("".join(data for data, _ in own).split()):
+                found.append((holder, line, min(1.0, sum(len(data) for data, linked in own if linked) / len(line))))
+        return found
+
+    def within(self, worth: list[float]) -> list[float]:
+        """For each element the sum of ``worth`` over itself and all it holds."""
+        total = list(worth)
+        for n in range(len(total) - 1, 0, -1):
+            total[self.parents[n]] += total[n]
+        return total
+
+    def article_blocks(self) -> list[tuple[int, str, float]]:
+        """The blocks without those in elements left out by name."""
+        blocks = self.blocks(self.left_out)
+        if not self.named:
+            return blocks
+        worth = [0.0] * len(self.tags)
+        for holder, line, links in blocks:
+            worth[holder] += _worth(line, links)
+        total = self.within(worth)
+        holding = {0}
+        for tag in ("article", "main"):
+            if largest := max((n for n, own in enumerate(self.tags) if own == tag and total[n]), key=total.__getitem__, default=0):
+                while largest:
+                    holding.add(largest)
+                    largest = self.parents[largest]
+                break
+        left_out = list(self.left_out)
+        for n in range(1, len(left_out)):
+            most = total[n] >= total[0] if self.named.get(n) else total[n] > total[0] / 2
+            left_out[n] = left_out[n] or left_out[self.parents[n]] or n in self.named and n not in holding and not most
+        return self.blocks(left_out)
 
     def _opened(self, tag: str, within: tuple[str, ...] = ()) -> int:
         """Where the innermost open ``tag`` stands, looking no farther than the elements ``within``; else 0."""
@@ -71,9 +117,8 @@ class _Page(HTMLParser):
             return False
         if tag in _LEFT_OUT or tag == "header" and not self._opened("article"):
             return True
-        names = _CAMEL.sub("-", f"{attrs.get('class') or ''} {attrs.get('id') or ''}").lower()
         hidden = "hidden" in attrs or attrs.get("aria-hidden") == "true" or "display:none" in (attrs.get("style") or "").replace(" ", "")
-        return hidden or attrs.get("role") in _ROLES or bool(_NAMES.search(names))
+        return hidden or attrs.get("role") in _ROLES
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in _INLINE:
@@ -82,13 +127,18 @@ class _Page(HTMLParser):
                 if within and (index := self._opened(same, within)):
                     del self.open[index:]
         elif tag == "br":
-            self._text.append(" ")
+            self._text.append((self.open[-1], " ", False))
         if tag not in _VOID:
             parent = self.open[-1]
             self.open.append(len(self.tags))
             self.tags.append(tag)
             self.parents.append(parent)
             self.left_out.append(self.left_out[parent] or bool(attrs or tag not in _INLINE) and self._never_article(tag, dict(attrs)))
+            if attrs and tag not in _KEPT and not self.left_out[-1]:
+                own = dict(attrs)
+                names = _CAMEL.sub("-", f"{own.get('class') or ''} {own.get('id') or ''}").lower()
+                if found := _NAMES.search(names):
+                    self.named[self.open[-1]] = bool(_READERS.search(found[0]))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in _INLINE:
@@ -98,9 +148,11 @@ class _Page(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not self.left_out[self.open[-1]]:
-            self._text.append(data)
-            if self._opened("a", ("p", "div", "li", "article", "body")):
-                self._linked += len(data)
+            self._text.append((self.open[-1], data, self._opened("a", ("p", "div", "li", "article", "body")) > 0))
+
+
+def _worth(line: str, links: float) -> float:
+    return (1 + line.count(",") + min(len(line) / 100, 3)) * (1 - links)
 
 
 def main_text(html: str) -> str:
@@ -109,9 +161,10 @@ def main_text(html: str) -> str:
     page.feed(html)
     page.close()
     page._end_block()
+    blocks = page.article_blocks()
     points = [0.0] * len(page.tags)
-    for holder, line, links in page.blocks:
-        worth = (1 + line.count(",") + min(len(line) / 100, 3)) * (1 - links)
+    for holder, line, links in blocks:
+        worth = _worth(line, links)
         node = page.parents[holder] if page.tags[holder] == "p" else holder
         for share in _PASSED:
             points[node] += share * worth
@@ -126,7 +179,7 @@ def main_text(html: str) -> str:
     kept = [n == best or bool(best) and page.parents[n] == page.parents[best] and points[n] >= _BESIDE * points[best] > 0 for n in range(len(points))]
     for n in range(1, len(kept)):
         kept[n] = kept[n] or kept[page.parents[n]]
-    return "\n".join(line for holder, line, _ in page.blocks if kept[holder])
+    return "\n".join(line for holder, line, _ in blocks if kept[holder])
 
 
 def article_of(html: Column) -> Column:
