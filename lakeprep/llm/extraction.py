@@ -2,7 +2,8 @@
 
 Each paragraph earns points for its length and commas, less the share of it that is links, and passes
 them to the elements around it, fewer to the farther ones. The element with the most points holds the
-article; elements beside it that have a good part of its points belong to it. Parts that are never the
+article. What stands beside it belongs to it where most of its text is not links, however short it is; beside an
+``article`` or ``main`` element, only what has a good part of its points does. Parts that are never the
 article are left out wherever they stand: navigation, page headers and footers, asides, forms, scripts,
 and whatever its class, id or role names an advert, notice, menu, share bar or reader comments. A class or id
 counts as such a name only as a whole (``site-footer``, but not ``has-sidebar``), and never where the element
@@ -177,9 +178,21 @@ def main_text(html: str) -> str:
         around = page.parents[around]
     best = around or best
     kept = [n == best or bool(best) and page.parents[n] == page.parents[best] and points[n] >= _BESIDE * points[best] > 0 for n in range(len(points))]
+    loose = -1
+    if best and not around:
+        size, linked = [0.0] * len(points), [0.0] * len(points)
+        for holder, line, links in blocks:
+            size[holder] += len(line)
+            linked[holder] += links * len(line)
+        size, linked = page.within(size), page.within(linked)
+        # An element that is alone in another stands for it.
+        while best and size[page.parents[best]] == size[best]:
+            best = page.parents[best]
+        loose = page.parents[best] if best else -1
+        kept = [n == best or n > 0 and page.parents[n] == loose and linked[n] < size[n] / 2 for n in range(len(points))]
     for n in range(1, len(kept)):
         kept[n] = kept[n] or kept[page.parents[n]]
-    return "\n".join(line for holder, line, _ in blocks if kept[holder])
+    return "\n".join(line for holder, line, links in blocks if kept[holder] or holder == loose and links < 0.5)
 
 
 def article_of(html: Column) -> Column:
