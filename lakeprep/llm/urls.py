@@ -1,9 +1,9 @@
 """Allowing and blocking pages by their URL.
 
 Rules for hosts and paths come first, the longest that fits. All other URLs are judged by what is known of URLs like
-them. Each host has a tree of path segments. A segment that varies (numbers, long hexadecimal names, or
-many different values below one parent) becomes a wildcard, and so do branches whose share of bad URLs does
-not differ from their siblings' by more than chance would have it. Each leaf is a template; one whose share
+them. Each host has a tree of path segments. Numbers and long hexadecimal names become a wildcard, and so do
+branches whose share of bad URLs does not differ from their siblings' by more than chance would have it among
+so many; however many there are, one that differs keeps its name. Each leaf is a template; one whose share
 of bad URLs, drawn towards that of its host and of all URLs, reaches a limit is rejected with all it covers.
 
 Everything is done with DataFrame functions. URLs are counted by host and path before the tree is built,
@@ -21,8 +21,6 @@ from lakeprep.workspace import materialize, run_dir
 
 #: Levels of the tree. What is deeper counts as one last segment.
 LEVELS = 5
-#: Different values below one parent from which on a segment varies.
-VARIETY = 20
 #: Standard errors that keep a branch apart from its siblings.
 APART = 3.0
 #: URLs that the wider share of bad ones counts for.
@@ -82,10 +80,13 @@ def path_templates(counted: DataFrame) -> DataFrame:
                     .agg(F.sum("urls").alias("urls"), F.sum("bad").alias("bad")))
         parents = branches.groupBy("host", "template").agg(F.count(F.lit(1)).alias("values"), F.sum("urls").alias("all_urls"), F.sum("bad").alias("all_bad"))
         share = (F.col("all_bad") + 0.5) / (F.col("all_urls") + 1)
-        error = F.sqrt(share * (1 - share) / F.col("urls"))
-        alike = F.abs(F.col("bad") / F.col("urls") - share) <= APART * error
+        # Chance gives a branch its number of bad URLs with a probability of at most exp(-surprise), be they few or many.
+        good = F.col("urls") - F.col("bad")
+        surprise = (F.when(F.col("bad") > 0, F.col("bad") * F.log(F.col("bad") / (F.col("urls") * share))).otherwise(0.0)
+                    + F.when(good > 0, good * F.log(good / (F.col("urls") * (1 - share)))).otherwise(0.0))
+        alike = surprise <= APART**2 / 2 + F.log("values")
         merged = branches.join(parents, ["host", "template"]).select(
-            "host", "template", "segment", F.when((F.col("values") > VARIETY) | (F.col("values") > 1) & alike, F.lit("*")).otherwise(F.col("segment")).alias("step"))
+            "host", "template", "segment", F.when((F.col("values") > 1) & alike, F.lit("*")).otherwise(F.col("segment")).alias("step"))
         tree = (tree.withColumn("segment", segment).join(merged, ["host", "template", "segment"], "left")
                 .withColumn("template", F.when(F.col("step").isNull(), F.col("template")).otherwise(F.concat("template", F.array("step"))))
                 .drop("segment", "step"))
