@@ -23,18 +23,52 @@ from pyspark.sql import functions as F
 
 from lakeprep.llm.arrays import each_utf8
 
-#: Short notices in common use, by SPDX identifier.
+_BSD = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"
+_BSD_2 = f"""{_BSD}: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the
+following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the
+following disclaimer in the documentation and/or other materials provided with the distribution."""
+_BSD_NAMES = """nor the names of its contributors may be used to endorse or promote products derived from this software
+without specific prior written permission."""
+_BSD_END = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO
+EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS
+INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR
+OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+_FSF = "as published by the Free Software Foundation, either version"
+
+#: Notices in common use, by SPDX identifier: names, titles, telling clauses, and whole texts where they are short.
 NOTICES = {
     "MIT": ["Released under the MIT License", "Licensed under the MIT License",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"],
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0",
+                   "Apache License Version 2.0, January 2004",
                    "you may not use this file except in compliance with the License. You may obtain a copy of the License at"],
-    "GPL-3.0": ["licensed under the GNU General Public License, version 3",
+    "GPL-3.0": ["GNU General Public License Version 3, 29 June 2007", "licensed under the GNU General Public License, version 3",
                 "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License"],
-    "GPL-2.0": ["licensed under the GNU General Public License, version 2",
+    "GPL-2.0": ["GNU General Public License Version 2, June 1991", "licensed under the GNU General Public License, version 2",
                 "under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License"],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
-    "BSD-3-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"],
+    "BSD-3-Clause": [f"{_BSD_2} 3. Neither the name of the copyright holder {_BSD_NAMES} {_BSD_END}", _BSD_NAMES,
+                     "Licensed under the BSD 3-Clause License", "Released under the BSD 3-Clause License"],
+    "BSD-2-Clause": [f"{_BSD_2} {_BSD_END}", "Licensed under the BSD 2-Clause License", "Released under the BSD 2-Clause License"],
+    # By itself this sentence does not tell which of the two it is.
+    "BSD-2-Clause OR BSD-3-Clause": [_BSD],
+    "LGPL-3.0": ["licensed under the GNU Lesser General Public License, version 3", "GNU Lesser General Public License Version 3, 29 June 2007",
+                 f"under the terms of the GNU Lesser General Public License {_FSF} 3 of the License"],
+    "LGPL-2.1": ["licensed under the GNU Lesser General Public License, version 2.1", "GNU Lesser General Public License Version 2.1, February 1999",
+                 f"under the terms of the GNU Lesser General Public License {_FSF} 2.1 of the License"],
+    "AGPL-3.0": ["licensed under the GNU Affero General Public License, version 3", "GNU Affero General Public License Version 3, 19 November 2007",
+                 f"under the terms of the GNU Affero General Public License {_FSF} 3 of the License"],
+    "Unlicense": ["This is free and unencumbered software released into the public domain",
+                  "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary",
+                  "Released under the Unlicense license"],
+    "CC0-1.0": ["Creative Commons CC0 1.0 Universal", "Licensed under CC0 1.0", "has waived all copyright and related or neighboring rights to this work"],
+    "EPL-2.0": ["made available under the terms of the Eclipse Public License 2.0", "made available under the terms of the Eclipse Public License v. 2.0",
+                "Eclipse Public License - v 2.0", "licensed under the Eclipse Public License 2.0"],
+    "EPL-1.0": ["made available under the terms of the Eclipse Public License v1.0", "Eclipse Public License - v 1.0"],
+    "Zlib": ["This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages arising from the use of this software"],
+    "BSL-1.0": ["Distributed under the Boost Software License, Version 1.0", "Boost Software License - Version 1.0 - August 17th, 2003"],
     "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"],
     "CC-BY-4.0": ["Licensed under CC BY 4.0", "licensed under a Creative Commons Attribution 4.0 International License"],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"],
@@ -144,8 +178,8 @@ class _Finder:
                     else:
                         spans[t, i].append([a, b, share])
         places = [(share, len(self.sets[i]), t, int(a), int(b), i) for (t, i), own in spans.items() for a, b, share in own]
-        for share, _, t, a, b, i in sorted(places, key=lambda x: (-x[0], -x[1], x[2:])):
-            # Notices that differ in a version or a clause are found together; the closest has the place.
+        for share, _, t, a, b, i in sorted(places, key=lambda x: (-round(x[0] * x[1]), -x[0], x[2:])):
+            # Notices that differ in a version or a clause are found together; the one with most of the text has the place.
             if all(b <= first or end <= a for _, first, end, _ in found[t]):
                 found[t].append((self.names[i], a, b, share))
         return found
