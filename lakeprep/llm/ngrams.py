@@ -10,8 +10,8 @@ joins it back to the blocks that asked, which then sum their words' scores by do
 n-gram takes an entry for each block that has it, not for each occurrence, and the counts of the
 corpus are never in one place.
 
-An n-gram's hash has 32 bits besides those that name its partition of about two million n-grams: at
-every size of the corpus, about one lookup in 2,000 meets another n-gram's count.
+An n-gram's hash has 48 bits besides those that name its partition of about two million n-grams: at
+every size of the corpus, about one lookup in 100 million meets another n-gram's count.
 
 Words are what ASCII white space separates, with A-Z lower-cased. Documents that are null or have no
 words score zero over zero words. Repeated rows count, and are scored, each for itself.
@@ -120,7 +120,7 @@ def _ask(order: int, bits: int):
                 parts, starts = np.unique(grams.hashes >> np.uint64(64 - bits), return_index=True)
                 edges = [*starts.tolist(), len(grams.hashes)]
                 spans = list(itertools.pairwise(edges))
-                keys = (grams.hashes << np.uint64(bits) >> np.uint64(32)).astype(np.uint32)
+                keys = grams.hashes << np.uint64(bits) >> np.uint64(16)
                 yield pa.RecordBatch.from_pydict({
                     "part": pa.array(parts.astype(np.int64)), "block": pa.array([row["block"]] * len(parts), pa.int64()),
                     "keys": pa.array([_packed(keys[a:b], True) for a, b in spans], pa.binary()),
@@ -133,7 +133,7 @@ def _answer(least: int):
     """The corpus's counts for those n-grams of each block that it has ``least`` times, with their places in what was asked."""
 
     def answer(asked: pa.Table) -> pa.Table:
-        keys = [_unpacked(x, np.uint32, True) for x in asked["keys"].to_pylist()]
+        keys = [_unpacked(x, np.uint64, True) for x in asked["keys"].to_pylist()]
         counts = np.concatenate([_unpacked(x, np.uint32) for x in asked["counts"].to_pylist()])
         known, same = np.unique(np.concatenate(keys), return_inverse=True)
         totals = np.split(np.bincount(same, counts, len(known)).astype(np.int64)[same], np.cumsum([len(x) for x in keys])[:-1])
