@@ -7,7 +7,10 @@ again from the original vectors in double precision and go into each query's hea
 are merged by rank. No neighbour is lost: the bound holds for every pair.
 
 Vectors that are null, of no length, of another length than most, or that hold a null or a value that is not finite take no
-part. Ties go to the smaller id. A query is never its own neighbour; other rows with its vector may be.
+part. Ties go to the smaller id. Rows with a query's id are never its neighbours; other rows with its vector may be.
+
+A query whose row is repeated is searched for once. An id with several vectors has ranks from 1 for each of them.
+Candidates whose rows are repeated take a rank for each row.
 """
 
 from __future__ import annotations
@@ -59,9 +62,10 @@ def nearest_in_cell(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray,
             part = slice(first, first + 512)
             about = _products(small_q[part], small) * scale_q[part, None] * scale
             slack = (length_q[part, None] * lost + lost_q[part, None] * kept) * (1 + 1e-9) + 1e-12
-            if len(names) > k + 1:
-                # One more than k, as the query itself may be among them.
-                sure = np.partition(about - slack, -(k + 1), axis=1)[:, -(k + 1)]
+            if len(names) > k:
+                floor = about - slack
+                floor[query_ids[part, None] == names] = -np.inf
+                sure = np.partition(floor, -k, axis=1)[:, -k]
                 least[part] = np.maximum(least[part], sure)
             query, row = np.nonzero(about + slack >= least[part, None])
             ends = np.searchsorted(query, np.arange(len(about) + 1))
@@ -77,13 +81,14 @@ def nearest_in_cell(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray,
 
 def _cell(k: int):
     def search(queries: pa.Table, rows: pa.Table) -> pa.Table:
-        found: list[tuple[int, int, float]] = []
+        found: list[tuple[int, int, int, float]] = []
         if len(queries) and len(rows):
             names = queries["id"].to_numpy()
             best = nearest_in_cell(names, _matrix(queries["vector"], len(queries)), rows["id"].to_numpy(), _matrix(rows["vector"], len(rows)), k)
-            found = [(name, -row, score) for name, own in zip(names.tolist(), best, strict=True) for score, row in own]
-        columns = zip(*found, strict=True) if found else ([], [], [])
-        return pa.table({n: pa.array(c, t) for n, c, t in zip(("query_id", "vec_id", "score"), columns, (pa.int64(), pa.int64(), pa.float64()), strict=True)})
+            found = [(name, form, -row, score) for name, form, own in zip(names.tolist(), queries["form"].to_pylist(), best, strict=True) for score, row in own]
+        columns = zip(*found, strict=True) if found else ([], [], [], [])
+        kinds = {"query_id": pa.int64(), "form": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}
+        return pa.table({n: pa.array(c, t) for (n, t), c in zip(kinds.items(), columns, strict=True)})
 
     return search
 
@@ -106,9 +111,10 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, *, key
     down = max(1, -(-most["queries"] // _QUERIES))
     across = max(-(-most["rows"] // _CANDIDATES), -(-2 * spark.sparkContext.defaultParallelism // down))
     spot = F.xxhash64("id", "vector")
-    queries = usable.filter("asks").select("id", "vector", F.pmod(spot, F.lit(down)).alias("y"), F.explode(F.sequence(F.lit(0), F.lit(across - 1))).alias("x"))
+    asked = usable.filter("asks").select("id", "vector").distinct()
+    queries = asked.select("id", "vector", F.xxhash64("vector").alias("form"), F.pmod(spot, F.lit(down)).alias("y"), F.explode(F.sequence(F.lit(0), F.lit(across - 1))).alias("x"))
     rows = usable.select("id", "vector", F.explode(F.sequence(F.lit(0), F.lit(down - 1))).alias("y"), F.pmod(F.shiftright(spot, 20), F.lit(across)).alias("x"))
-    cells = [side.select((F.col("y") * across + F.col("x")).alias("cell"), "id", "vector").groupBy("cell") for side in (queries, rows)]
-    found = cells[0].cogroup(cells[1]).applyInArrow(_cell(k), "query_id long, vec_id long, score double")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    cells = [side.withColumn("cell", F.col("y") * across + F.col("x")).drop("x", "y").groupBy("cell") for side in (queries, rows)]
+    found = cells[0].cogroup(cells[1]).applyInArrow(_cell(k), "query_id long, form long, vec_id long, score double")
+    order = Window.partitionBy("query_id", "form").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
