@@ -8,7 +8,8 @@ kernel is an inner product of presence vectors, landmarks and regression coeffic
 weight per n-gram slot and language, and a batch of texts is scored by one matrix product.
 
 Defined results: a text that is null or has no letter is ``und`` with score 0, as is every text
-when nothing was learned. Letter case is ignored. Texts are used whole, whatever their length.
+when nothing was learned. Letter case is ignored. Texts are used whole, whatever their length, with a
+space on either side, so that a single letter has n-grams too.
 """
 
 from __future__ import annotations
@@ -46,7 +47,7 @@ def _presence(texts: pa.Array) -> Iterator[np.ndarray]:
         rows = min(_BATCH, len(texts) - first)
         block[:rows] = 0
         for i in range(rows):
-            _mark(block[i], data[ends[first + i] : ends[first + i + 1]])
+            _mark(block[i], np.pad(data[ends[first + i] : ends[first + i + 1]], 1, constant_values=32))
         yield block[:rows]
 
 
