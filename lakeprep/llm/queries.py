@@ -14,6 +14,7 @@ from lakeprep.llm.licenses import licenses_in
 from lakeprep.llm.neighbours import nearest_neighbours
 from lakeprep.llm.ngrams import score_documents
 from lakeprep.llm.packing import pack_documents
+from lakeprep.llm.prefixes import conversation_trie, digest_of_lists
 from lakeprep.llm.secrets import secrets_in
 from lakeprep.llm.simhash import near_duplicate_documents
 from lakeprep.llm.urls import judge_urls
@@ -99,3 +100,15 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well a trigram model of all documents predicts each one: summed logarithms and their mean per word."""
     scored = score_documents(read_table(spark, data_dir, "documents"), order=3)
     return scored.withColumn("mean_log_score", F.try_divide("log_score", "n_words"))
+
+
+def shared_openings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Each opening that ``conversations`` have, how many share it, and the words that caching it saves.
+
+    ``ends_sha256`` is a digest of the list of conversations that end there, for comparing runs.
+    """
+    nodes, ends = conversation_trie(turns, also=conversations)
+    kept = ["conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved_words").alias("saved_tokens")]
+    ending = nodes.filter("ending is not null").join(digest_of_lists(ends, "ending", "conv_id"), "ending")
+    passing = nodes.filter("ending is null").withColumn("sha256", F.sha2(F.lit(""), 256))
+    return ending.unionByName(passing).select(*kept, F.col("sha256").alias("ends_sha256"))
