@@ -14,6 +14,7 @@ from lakeprep.llm.licenses import licenses_in
 from lakeprep.llm.neighbours import nearest_neighbours
 from lakeprep.llm.ngrams import score_documents
 from lakeprep.llm.packing import pack_documents
+from lakeprep.llm.pieces import decoded, encoded, little_endian
 from lakeprep.llm.prefixes import conversation_trie, digest_of_lists
 from lakeprep.llm.secrets import secrets_in
 from lakeprep.llm.simhash import near_duplicate_documents
@@ -112,3 +113,15 @@ def shared_openings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
     ending = nodes.filter("ending is not null").join(digest_of_lists(ends, "ending", "conv_id"), "ending")
     passing = nodes.filter("ending is null").withColumn("sha256", F.sha2(F.lit(""), 256))
     return ending.unionByName(passing).select(*kept, F.col("sha256").alias("ends_sha256"))
+
+
+def document_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document as SentencePiece ids and back: digests of both, and how many bytes of it the pieces reach.
+
+    ``tokenizer_dir`` defaults to TOKENIZER_DIR.
+    """
+    model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    found = read_table(spark, data_dir, "documents").select("doc_id", encoded(F.col("text"), model).alias("found"))
+    ids = F.col("found.ids")
+    return found.select("doc_id", F.size(ids).cast("long").alias("n_tokens"), F.sha2(little_endian(ids), 256).alias("ids_sha256"),
+                        F.sha2(decoded(ids, model), 256).alias("decoded_sha256"), F.element_at("found.ends", -1).cast("long").alias("n_bytes"))
