@@ -19,7 +19,9 @@ from lakeprep.llm.prefixes import conversation_trie, digest_of_lists
 from lakeprep.llm.secrets import secrets_in
 from lakeprep.llm.simhash import near_duplicate_documents
 from lakeprep.llm.urls import judge_urls
+from lakeprep.llm.whitening import fit_whitening, identity_error, usable, whitened
 from lakeprep.sources.tables import read_table
+from lakeprep.workspace import materialize, run_dir
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,3 +127,31 @@ def document_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
     ids = F.col("found.ids")
     return found.select("doc_id", F.size(ids).cast("long").alias("n_tokens"), F.sha2(little_endian(ids), 256).alias("ids_sha256"),
                         F.sha2(decoded(ids, model), 256).alias("decoded_sha256"), F.element_at("found.ends", -1).cast("long").alias("n_bytes"))
+
+
+#: Entries are whitened in whole steps of 1/64, moved up so that they are positive. Larger entries have no exact number of steps.
+_STEPS, _ORIGIN, _LARGEST = 64, 1_000_000, 2.0**46
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's place along the 16 main components of all different embeddings, and its distance from their mean.
+
+    ``deviation`` is the squared distance times the squared number ``n`` of different embeddings, a whole number that is equal
+    in every run; null where it is too large for one. Embeddings with entries over 2^46 are left out, like those that are not finite.
+    """
+    vector = F.col("embedding").cast("array<double>")
+    rows = read_table(spark, data_dir, "embeddings").select("vec_id", vector.alias("v")).filter(usable(F.col("v")))
+    steps = rows.filter(F.forall("v", lambda c: F.abs(c) < _LARGEST)).select("vec_id", F.transform("v", lambda c: F.floor(c * _STEPS) + _ORIGIN).alias("x"))
+    different = materialize(steps.select("x").distinct(), run_dir(spark, "different_embeddings"))
+    model = fit_whitening(different, "x", components=16)
+    if model is None:
+        none = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+        return spark.createDataFrame([], none)
+    dims = len(model.origin)
+    sums = different.filter(F.size("x") == dims).select(F.posexplode("x")).groupBy("pos").agg(F.sum("col").alias("total")).orderBy("pos").collect()
+    away = F.zip_with("x", F.lit([r["total"] for r in sums]).cast("array<long>"), lambda x, total: model.number * x - total)
+    deviation = F.aggregate(away, F.lit(0).cast("long"), lambda sum_, x: F.try_add(sum_, F.try_multiply(x, x)))
+    placed = steps.filter(F.size("x") == dims).select("vec_id", deviation.alias("deviation"), F.posexplode(whitened(F.col("x"), model)).alias("at", "whitened"))
+    explained = F.lit((model.variances / model.total_variance).tolist()).cast("array<double>")
+    return placed.select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.number).cast("long").alias("n"), "deviation", "whitened",
+                         explained[F.col("at")].alias("explained"), F.lit(identity_error(different, model, "x")).alias("identity_error"))
