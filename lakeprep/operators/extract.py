@@ -9,13 +9,14 @@ back as ordinary columns.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
-from html.parser import HTMLParser
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeprep.functions.markup import PageReader
 from lakeprep.shipping import ship_by_value
 
 FIELDS = ("title", "h1", "article")
@@ -33,24 +34,27 @@ def _clean(parts: list[str]) -> str | None:
     return text or None
 
 
-class _PageParser(HTMLParser):
-    """Collects the text of every title, h1 and article element and every a@href.
+class _PageParser(PageReader):
+    """Collects the text of the first title, h1 and article element, whether others have any, and every a@href.
 
     Open elements are kept on a stack; an end tag closes everything opened after its matching
     start tag, so an unclosed element ends where its parent (or the page) ends.
     """
 
     def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
+        super().__init__()
         self.stack: list[str] = []
-        self.open: list[tuple[str, int, int, list[str]]] = []   # (field, its place in found, stack depth, text parts)
+        self.standing: Counter[str] = Counter()   # how often each tag is on the stack
+        self.open: list[tuple[str, int, int, int]] = []   # (field, its place in found, stack depth, first part)
+        self.parts: list[str] = []   # text since the outermost open field began
+        self.written = -1   # the last part that is more than spaces
         self.found: dict[str, list[str | None]] = {f: [] for f in FIELDS}
         self.links: list[str] = []
         self.raw_depth = 0
 
     def _space(self) -> None:
-        for *_, parts in self.open:
-            parts.append(" ")
+        if self.open:
+            self.parts.append(" ")
 
     def handle_starttag(self, tag, attrs):
         tag = tag.lower()
@@ -63,10 +67,11 @@ class _PageParser(HTMLParser):
         if tag in VOID_TAGS:
             return
         self.stack.append(tag)
+        self.standing[tag] += 1
         if tag in RAW_TEXT_TAGS:
             self.raw_depth += 1
         if tag in FIELDS:
-            self.open.append((tag, len(self.found[tag]), len(self.stack), []))
+            self.open.append((tag, len(self.found[tag]), len(self.stack), len(self.parts)))
             self.found[tag].append(None)
 
     def handle_startendtag(self, tag, attrs):
@@ -81,10 +86,11 @@ class _PageParser(HTMLParser):
     def handle_endtag(self, tag):
         tag = tag.lower()
         self._space()
-        if tag not in self.stack:
+        if not self.standing[tag]:
             return
         while self.stack:
             top = self.stack.pop()
+            self.standing[top] -= 1
             if top in RAW_TEXT_TAGS:
                 self.raw_depth -= 1
             self._close_to(len(self.stack))
@@ -93,13 +99,18 @@ class _PageParser(HTMLParser):
 
     def _close_to(self, depth: int) -> None:
         while self.open and self.open[-1][2] > depth:
-            field, place, _, parts = self.open.pop()
-            self.found[field][place] = _clean(parts)
+            field, place, _, first = self.open.pop()
+            if self.written >= first:
+                # Of the later elements of a kind it only matters that they have text.
+                self.found[field][place] = _clean(self.parts[first:]) if place == 0 else ""
+            if not self.open:
+                self.parts, self.written = [], -1
 
     def handle_data(self, data):
-        if self.raw_depth == 0:
-            for *_, parts in self.open:
-                parts.append(data)
+        if self.raw_depth == 0 and self.open:
+            if _SPACES.sub("", data):
+                self.written = len(self.parts)
+            self.parts.append(data)
 
     def finish(self) -> None:
         self.close()
