@@ -17,12 +17,13 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from html.parser import HTMLParser
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lakeprep.functions.markup import PageReader
+
 _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp "
                     "small span strike strong sub sup time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -45,16 +46,18 @@ _CAMEL = re.compile(r"(?<=[a-z])(?=[A-Z])")
 _ITEMS = {"li": ("ul", "ol"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",), "td": ("tr", "table"), "th": ("tr", "table")}
 #: What a paragraph's parent, its parent and so on get of its points.
 _PASSED = (1.0, 0.5, 0.25, 0.125)
-_BESIDE = 0.2
 
 
-class _Page(HTMLParser):
+class _Page(PageReader):
     """Reads a page into elements and the blocks of text that directly stand in them."""
 
     def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
+        super().__init__()
         self.tags, self.parents, self.left_out = ["html"], [0], [False]
         self.open = [0]
+        #: Where in ``open`` each tag stands, and for each element the nearest around it that is not part of a line.
+        self.places: dict[str, list[int]] = {}
+        self.holders = [0]
         #: Elements that their names would leave out, and whether those names are of reader comments.
         self.named: dict[int, bool] = {}
         self._blocks: list[tuple[int, list[tuple[int, str, bool]]]] = []
@@ -62,7 +65,7 @@ class _Page(HTMLParser):
 
     def _end_block(self) -> None:
         if self._text:
-            self._blocks.append((next(n for n in reversed(self.open) if self.tags[n] not in _INLINE), self._text))
+            self._blocks.append((self.holders[self.open[-1]], self._text))
             self._text = []
 
     def blocks(self, left_out: list[bool]) -> list[tuple[int, str, float]]:
@@ -104,14 +107,15 @@ class _Page(HTMLParser):
         return self.blocks(left_out)
 
     def _opened(self, tag: str, within: tuple[str, ...] = ()) -> int:
-        """Where the innermost open ``tag`` stands, looking no farther than the elements ``within``; else 0."""
-        for index in range(len(self.open) - 1, 0, -1):
-            own = self.tags[self.open[index]]
-            if own == tag:
-                return index
-            if own in within:
-                break
-        return 0
+        """Where the innermost open ``tag`` stands, if no element of ``within`` is open inside it; else 0."""
+        place = (self.places.get(tag) or [0])[-1]
+        return place if all((self.places.get(other) or [0])[-1] <= place for other in within) else 0
+
+    def _close(self, index: int) -> None:
+        """End the open elements from ``index`` on."""
+        for n in self.open[index:]:
+            self.places[self.tags[n]].pop()
+        del self.open[index:]
 
     def _never_article(self, tag: str, attrs: dict[str, str | None]) -> bool:
         if tag in _KEPT:
@@ -126,11 +130,13 @@ class _Page(HTMLParser):
             self._end_block()
             for same, within in (("p", ("table", "object")), (tag, _ITEMS.get(tag))):
                 if within and (index := self._opened(same, within)):
-                    del self.open[index:]
+                    self._close(index)
         elif tag == "br":
             self._text.append((self.open[-1], " ", False))
         if tag not in _VOID:
             parent = self.open[-1]
+            self.places.setdefault(tag, []).append(len(self.open))
+            self.holders.append(self.holders[parent] if tag in _INLINE else len(self.tags))
             self.open.append(len(self.tags))
             self.tags.append(tag)
             self.parents.append(parent)
@@ -145,7 +151,7 @@ class _Page(HTMLParser):
         if tag not in _INLINE:
             self._end_block()
         if index := self._opened(tag):
-            del self.open[index:]
+            self._close(index)
 
     def handle_data(self, data: str) -> None:
         if not self.left_out[self.open[-1]]:
@@ -177,22 +183,19 @@ def main_text(html: str) -> str:
     while around and page.tags[around] not in ("article", "main"):
         around = page.parents[around]
     best = around or best
-    kept = [n == best or bool(best) and page.parents[n] == page.parents[best] and points[n] >= _BESIDE * points[best] > 0 for n in range(len(points))]
-    loose = -1
-    if best and not around:
-        size, linked = [0.0] * len(points), [0.0] * len(points)
-        for holder, line, links in blocks:
-            size[holder] += len(line)
-            linked[holder] += links * len(line)
-        size, linked = page.within(size), page.within(linked)
-        # An element that is alone in another stands for it.
-        while best and size[page.parents[best]] == size[best]:
-            best = page.parents[best]
-        loose = page.parents[best] if best else -1
-        kept = [n == best or n > 0 and page.parents[n] == loose and linked[n] < size[n] / 2 for n in range(len(points))]
+    size, linked = [0.0] * len(points), [0.0] * len(points)
+    for holder, line, links in blocks:
+        size[holder] += len(line)
+        linked[holder] += links * len(line)
+    size, linked = page.within(size), page.within(linked)
+    # An element that is alone in another stands for it.
+    while best and size[page.parents[best]] == size[best]:
+        best = page.parents[best]
+    beside = page.parents[best] if best else -1
+    kept = [n == best or n > 0 and page.parents[n] == beside and linked[n] < size[n] / 2 for n in range(len(points))]
     for n in range(1, len(kept)):
         kept[n] = kept[n] or kept[page.parents[n]]
-    return "\n".join(line for holder, line, links in blocks if kept[holder] or holder == loose and links < 0.5)
+    return "\n".join(line for holder, line, links in blocks if kept[holder] or holder == beside and links < 0.5)
 
 
 def article_of(html: Column) -> Column:
