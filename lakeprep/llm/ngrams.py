@@ -31,11 +31,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeprep.llm.arrays import each_utf8
-from lakeprep.workspace import materialize, run_dir
 
 BACKOFF = 0.4
 _BLOCK = 1 << 19
 _PART = 1 << 21
+_WORD = r"[^\x20\x09-\x0D]+"
 
 
 def _packed(values: np.ndarray, rising: bool = False) -> bytes:
@@ -65,7 +65,7 @@ def _blocks(order: int):
             rows, keys, sizes, context = (list(x) for x in zip(*parts, strict=True))
             made = {"block": pa.array([task + number], pa.int64()), "rows": pa.array([rows], pa.list_(pa.int64())),
                     "keys": pa.array([keys], pa.list_(kind)), "sizes": pa.array([sizes], pa.list_(pa.int32())),
-                    "context": pa.array([context], pa.list_(pa.int32())), "words": pa.array([len(words) - sum(context)], pa.int64()),
+                    "context": pa.array([context], pa.list_(pa.int32())),
                     "known": pa.array([_packed(known, True)]), "codes": pa.array([_packed(codes.astype(np.uint32))])}
             parts.clear()
             words.clear()
@@ -170,13 +170,13 @@ def _score(order: int, bits: int, corpus: int):
 
 def score_documents(documents: DataFrame, *, key: str = "doc_id", text: str = "text", order: int = 3, least: int = 2) -> DataFrame:
     """(``key``, n_words, log_score) for every row: the natural logarithms of all its words' scores, summed."""
-    spark = documents.sparkSession
     kind = documents.schema[key].dataType.simpleString()
-    cut = documents.select(key, text).mapInArrow(
-        _blocks(order), f"block long, rows array<long>, keys array<{kind}>, sizes array<int>, context array<int>, words long, known binary, codes binary")
-    blocks = materialize(cut, run_dir(spark, "word_blocks"))
-    corpus = max(blocks.agg(F.sum("words")).first()[0] or 0, 1)
+    corpus = max(documents.agg(F.sum(F.regexp_count(text, F.lit(_WORD)))).first()[0] or 0, 1)
     bits = max(1, (order * corpus // _PART).bit_length())
+    cut = documents.select(key, text).mapInArrow(
+        _blocks(order), f"block long, rows array<long>, keys array<{kind}>, sizes array<int>, context array<int>, known binary, codes binary")
+    # Dealt out once, for asking as well as for scoring.
+    blocks = cut.repartition("block")
     asked = blocks.mapInArrow(_ask(order, bits), "part long, block long, keys binary, counts binary")
     answers = asked.groupBy("part").applyInArrow(_answer(least), "block long, part long, places binary, totals binary")
     scored = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
