@@ -5,9 +5,6 @@ whose longest match at a place is replaced. Every byte of normalised text keeps
 it came from, so each piece can be traced to the bytes of the original text, whatever was replaced,
 dropped or added before it.
 
-No piece of an ordinary model reaches from the end of a word over a space, so the words of normalised text, each
-with the spaces before it, are encoded one by one and remembered. Models with such pieces encode the whole text at once.
-
 Positions count bytes of UTF-8, ends exclusive. The marks of beginning and end stand for no bytes. A null text is empty.
 """
 
@@ -26,9 +23,8 @@ from pyspark.sql import functions as F
 from lakeprep.llm.arrays import each_utf8
 
 SPACE = "▁".encode()
-#: How many words a task remembers the pieces of, and how long they may be.
-_REMEMBERED, _LONGEST = 500_000, 64
-_UNIT = re.compile("▁*[^▁]+|▁+")
+#: How many texts are encoded before their pieces are handed on.
+_ROWS = 256
 
 
 def fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -89,11 +85,10 @@ class Normaliser:
     def __init__(self, model: bytes) -> None:
         rules: dict[int, int | bytes] = {}
         self.whole: list[bytes] = []
-        self.words_apart, self.space_after = True, False
+        self.space_after = False
         for number, value in fields(model):
             if number == 1:
                 piece = dict(fields(value))
-                self.words_apart &= SPACE not in piece[1].lstrip(SPACE) if piece.get(3, 1) in (1, 4) else True
                 if piece.get(3, 1) == 4:
                     self.whole.append(piece[1])
             elif number == 2:
@@ -104,7 +99,6 @@ class Normaliser:
         self.add_space, self.trim, self.mark_spaces = (bool(rules.get(n, 1)) for n in (3, 4, 5))
         # Symbols that a user defined are never changed.
         self.kept = re.compile(b"|".join(map(re.escape, sorted(self.whole, key=len, reverse=True)))) if self.whole else None
-        self.words_apart &= self.mark_spaces and not self.whole and not self.space_after and self.add_space
         self.plain = not self.map.units and not self.trim and not self.whole
 
     def _replaced(self, text: bytes) -> Iterator[tuple[int, int, bytes]]:
@@ -177,35 +171,24 @@ class Encoder:
         self.marks = self.bare.bos_id(), self.bare.eos_id()
         ids = range(self.bare.vocab_size())
         self.sizes = np.array([1 if self.bare.is_byte(i) else len(self.bare.id_to_piece(i).encode()) for i in ids], np.int32)
-        self.known: dict[str, tuple[bytes, bytes]] = {}
 
-    def _pieces(self, text: str) -> tuple[bytes, bytes]:
-        """Ids and lengths in bytes of the pieces of normalised text, as 32-bit numbers."""
+    def _pieces(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and lengths in bytes of the pieces of normalised text."""
         ids = np.array(self.bare.encode(text), np.int32)
-        sizes = self.sizes[ids]
         if self.bare.unk_id() in ids:
-            sizes = np.array([len(p.surface.encode()) for p in self.bare.encode(text, out_type="immutable_proto").pieces], np.int32)
-        return ids.tobytes(), sizes.tobytes()
+            return ids, np.array([len(p.surface.encode()) for p in self.bare.encode(text, out_type="immutable_proto").pieces], np.int32)
+        return ids, self.sizes[ids]
 
     def __call__(self, text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids, starts and ends of the text's pieces, with the marks of beginning and end."""
         plain, starts, ends = self.normalise(text)
-        known, found = self.known, []
-        if len(known) > _REMEMBERED:
-            known.clear()
-        line = plain.decode()
-        for unit in _UNIT.findall(line) if self.normalise.words_apart else [line] if line else []:
-            pieces = known.get(unit)
-            if pieces is None:
-                pieces = self._pieces(unit)
-                if len(unit) <= _LONGEST:
-                    known[unit] = pieces
-            found.append(pieces)
-        ids, sizes = (np.frombuffer(b"".join([p[part] for p in found]), np.int32) for part in (0, 1))
+        ids, sizes = self._pieces(plain.decode())
         until = np.cumsum(sizes, dtype=np.int64)
         begin, end = self.marks
-        return (np.concatenate([[begin], ids, [end]]).astype(np.int32), np.concatenate([[0], starts[until - sizes], [len(text)]]).astype(np.int32),
-                np.concatenate([[0], ends[until - 1], [len(text)]]).astype(np.int32))
+        found = np.empty((3, len(ids) + 2), np.int32)
+        found[:, 0], found[:, -1] = (begin, 0, 0), (end, len(text), len(text))
+        found[:, 1:-1] = ids, starts[until - sizes], ends[until - 1]
+        return tuple(found)
 
 
 def _each(lists: pa.Array) -> Iterator[np.ndarray | None]:
@@ -215,22 +198,30 @@ def _each(lists: pa.Array) -> Iterator[np.ndarray | None]:
         yield values[start:end] if given else None
 
 
-def encoded(text: Column, model_file: str) -> Column:
-    """Struct of three arrays, with an element for each piece: ``ids``, and ``starts`` and ``ends`` in the text's bytes.
+_PARTS = {"ids": "array<int>", "starts": "array<int>", "ends": "array<int>", "packed": "binary", "decoded": "string"}
+
+
+def encoded(text: Column, model_file: str, parts: tuple[str, ...] = ("ids", "starts", "ends")) -> Column:
+    """Struct of the named parts. ``ids``, ``starts`` and ``ends`` have an element for each piece, with its place in the text's bytes;
+    ``packed`` are the ids in the form that files of training data have, and ``decoded`` is the text that they stand for.
 
     ``model_file`` is read where this is called and sent to the tasks.
     """
     model = Path(model_file).read_bytes()
 
-    @F.arrow_udf("struct<ids: array<int>, starts: array<int>, ends: array<int>>")
+    @F.arrow_udf(f"struct<{', '.join(f'{part}: {_PARTS[part]}' for part in parts)}>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(model)
-        for texts in batches:
+        from sentencepiece import SentencePieceProcessor
+
+        encoder, decoder = Encoder(model), SentencePieceProcessor(model_proto=model)
+        for texts in (batch.slice(start, _ROWS) for batch in batches for start in range(0, len(batch), _ROWS)):
             found = [encoder(text) for text in each_utf8(texts)]
-            offsets = pa.array(np.cumsum([0, *(len(own[0]) for own in found)]), pa.int32())
-            columns = [pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(part) if part else [], pa.int32())) for part in
-                       (zip(*found, strict=True) if found else ([], [], []))]
-            yield pa.StructArray.from_arrays(columns, ["ids", "starts", "ends"])
+            offsets = pa.array(np.cumsum([0, *(len(ids) for ids, *_ in found)]), pa.int32())
+            made = {"packed": lambda: pa.array([ids.astype("<u4").tobytes() for ids, *_ in found], pa.binary()),
+                    "decoded": lambda: pa.array([decoder.decode(ids.tolist()) for ids, *_ in found], pa.string())}
+            lists = dict(zip(("ids", "starts", "ends"), zip(*found, strict=True), strict=True))
+            yield pa.StructArray.from_arrays([pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(lists[part]), pa.int32())) if part in lists
+                                              else made[part]() for part in parts], list(parts))
 
     return encode(text)
 
@@ -248,14 +239,3 @@ def decoded(ids: Column, model_file: str) -> Column:
             yield pa.array([None if own is None else processor.decode(own.tolist()) for own in _each(lists)], pa.string())
 
     return decode(ids)
-
-
-def little_endian(ids: Column) -> Column:
-    """An array of ids as the bytes of little-endian 32-bit numbers, as files of training data hold them."""
-
-    @F.arrow_udf("binary")
-    def pack(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            yield pa.array([None if own is None else own.astype("<u4").tobytes() for own in _each(lists)], pa.binary())
-
-    return pack(ids)

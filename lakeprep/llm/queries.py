@@ -14,7 +14,7 @@ from lakeprep.llm.licenses import licenses_in
 from lakeprep.llm.neighbours import nearest_neighbours
 from lakeprep.llm.ngrams import score_documents
 from lakeprep.llm.packing import pack_documents
-from lakeprep.llm.pieces import decoded, encoded, little_endian
+from lakeprep.llm.pieces import encoded
 from lakeprep.llm.prefixes import conversation_trie, digest_of_lists
 from lakeprep.llm.secrets import secrets_in
 from lakeprep.llm.simhash import near_duplicate_documents
@@ -123,10 +123,10 @@ def document_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
     ``tokenizer_dir`` defaults to TOKENIZER_DIR.
     """
     model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    found = read_table(spark, data_dir, "documents").select("doc_id", encoded(F.col("text"), model).alias("found"))
-    ids = F.col("found.ids")
-    return found.select("doc_id", F.size(ids).cast("long").alias("n_tokens"), F.sha2(little_endian(ids), 256).alias("ids_sha256"),
-                        F.sha2(decoded(ids, model), 256).alias("decoded_sha256"), F.element_at("found.ends", -1).cast("long").alias("n_bytes"))
+    parts = encoded(F.col("text"), model, parts=("packed", "decoded", "ends"))
+    found = read_table(spark, data_dir, "documents").select("doc_id", parts.alias("found"))
+    return found.select("doc_id", F.size("found.ends").cast("long").alias("n_tokens"), F.sha2("found.packed", 256).alias("ids_sha256"),
+                        F.sha2("found.decoded", 256).alias("decoded_sha256"), F.element_at("found.ends", -1).cast("long").alias("n_bytes"))
 
 
 #: Entries are whitened in whole steps of 1/64, moved up so that they are positive. Larger entries have no exact number of steps.

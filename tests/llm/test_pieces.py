@@ -8,7 +8,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from lakeprep.llm.pieces import Encoder, Normaliser, decoded, encoded, little_endian
+from lakeprep.llm.pieces import Encoder, Normaliser, decoded, encoded
 
 MODEL = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
 needs_tokenizer = pytest.mark.skipif(not os.path.isfile(MODEL), reason="needs the tokenizers in TOKENIZER_DIR")
@@ -62,11 +62,11 @@ def test_text_is_normalised_through_the_compiled_map(rule, trim, add):
 def test_encoding_whole_columns(spark):
     library = sentencepiece.SentencePieceProcessor(model_file=MODEL)
     rows = [(i, t, "x") for i, t in enumerate([None, "", "one  two", "one  two", "word " * 50_000, "z" * 100_000])]
-    found = spark.createDataFrame(rows, "doc_id long, text string, ids string").select("text", encoded(F.col("text"), MODEL).alias("e"))
-    found = found.select("text", "e.*").select("*", decoded(F.col("ids"), MODEL).alias("back"), little_endian(F.col("ids")).alias("packed")).collect()
+    found = spark.createDataFrame(rows, "doc_id long, text string, ids string").select("text", encoded(F.col("text"), MODEL, parts=("ids", "ends", "packed", "decoded")).alias("e"))
+    found = found.select("text", "e.*").select("*", decoded(F.col("ids"), MODEL).alias("back")).collect()
     assert len(found) == len(rows)
     for r in found:
         ids = library.encode(r["text"] or "", add_bos=True, add_eos=True)
         assert (r["ids"], r["back"], r["ends"][-1]) == (ids, library.decode(ids), len(r["text"] or ""))
-        assert np.frombuffer(r["packed"], "<u4").tolist() == ids
+        assert np.frombuffer(r["packed"], "<u4").tolist() == ids and r["decoded"] == r["back"]
     assert spark.createDataFrame([], "text string").select(encoded(F.col("text"), MODEL)).count() == 0
