@@ -106,27 +106,53 @@ def fit_language_model(labelled: DataFrame, *, key: str = "doc_id", text: str =
     return LanguageModel(languages, (landmarks.T @ (project @ coefficients)).astype(np.float32))
 
 
-def language_of(text: Column, model: LanguageModel) -> Column:
-    """Struct ``language string, score double``: the best language of each text and its regression value, within 0 and 1."""
+def language_of(text: Column, model: LanguageModel, with_size: bool = False) -> Column:
+    """Struct ``language string, score double``: the best language of each text and its regression value, within 0 and 1.
+
+    ``with_size`` adds ``size int``, the number of slots that the text's different n-grams take.
+    """
     languages = pa.array([*model.languages, "und"], pa.string())
     weights = np.hstack([model.weights, np.ones((SLOTS, 1), np.float32)])
 
-    @F.arrow_udf("struct<language: string, score: double>")
+    @F.arrow_udf("struct<language: string, score: double, size: int>")
     def classify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            best, score = [np.empty(0, np.int64)], [np.empty(0)]
+            best, score, size = [np.empty(0, np.int64)], [np.empty(0)], [np.empty(0)]
             for block in _presence(texts):
                 sums = block @ weights
                 values = sums[:, :-1] / np.sqrt(np.maximum(sums[:, -1:], 1))
                 top = values.argmax(axis=1)
+                size.append(sums[:, -1])
                 best.append(np.where(sums[:, -1] > 0, top, len(languages) - 1))
                 score.append(np.where(sums[:, -1] > 0, values[np.arange(len(top)), top], 0.0).clip(0, 1))
             yield pa.StructArray.from_arrays(
-                [languages.take(pa.array(np.concatenate(best))), pa.array(np.concatenate(score).astype(np.float64))],
-                ["language", "score"])
+                [languages.take(pa.array(np.concatenate(best))), pa.array(np.concatenate(score).astype(np.float64)),
+                 pa.array(np.concatenate(size).astype(np.int32))], ["language", "score", "size"])
 
-    nothing = F.struct(F.lit("und").alias("language"), F.lit(0.0).alias("score"))
-    if not model.languages:
-        return nothing
+    nothing = F.struct(F.lit("und").alias("language"), F.lit(0.0).alias("score"), F.lit(0).alias("size"))
     lettered = F.when(text.rlike(r"\p{L}"), F.lower(text))
-    return F.when(lettered.isNull(), nothing).otherwise(classify(lettered))
+    found = F.when(lettered.isNull(), nothing).otherwise(classify(lettered)) if model.languages else nothing
+    return found if with_size else found.dropFields("size")
+
+
+def odd_scores(found: DataFrame, *, text: str = "text", language: str = "language", deviations: float = 4.0, below: float = 0.15, most: float = 0.02) -> Column:
+    """Whether a text scores far lower than others with as many different n-grams, as text broken up by symbols does.
+
+    ``found`` has texts and what ``language_of`` tells of them, sizes included. For each doubling of the size there is a limit: as many
+    standard deviations below the median, both measured so that outliers do not move them. It is at least the share ``below`` under the
+    median, as many near copies can make the deviation tiny, and no more than the share ``most`` of the texts lies below it.
+    Equal texts count once. Sizes that fewer than 100 different texts have get no limit.
+    """
+    size, score = F.floor(F.log2(F.col(language)["size"] + F.lit(1.0))).cast("int"), F.col(language)["score"]
+    different = found.filter(F.col(text).isNotNull()).select(size.alias("size"), F.xxhash64(text).alias("text"), score.alias("score")).distinct()
+    middle = different.groupBy("size").agg(F.count(F.lit(1)).alias("number"), F.percentile_approx("score", [0.5, most], 10_000).alias("at"))
+    middle = {r["size"]: r["at"] for r in middle.filter("number >= 100").collect()}
+    if not middle:
+        return F.lit(False)
+    medians = F.create_map(*[F.lit(x) for own, (median, _) in middle.items() for x in (own, median)])
+    away = F.abs(F.col("score") - F.element_at(medians, F.col("size")))
+    spread = different.filter(F.col("size").isin(list(middle))).groupBy("size").agg(F.percentile_approx(away, 0.5, 10_000).alias("away")).collect()
+    # For a normal distribution, the standard deviation is 1.4826 times the median distance from the median.
+    limits = {r["size"]: min(median - deviations * 1.4826 * r["away"], median * (1 - below), lowest) for r in spread for median, lowest in [middle[r["size"]]]}
+    limit = F.element_at(F.create_map(*[F.lit(x) for pair in limits.items() for x in pair]), size)
+    return F.coalesce(score < limit, F.lit(False))
