@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeprep.llm.decontamination import benchmark_scanner
-from lakeprep.llm.language import fit_language_model, language_of
+from lakeprep.llm.language import fit_language_model, language_of, odd_scores
 from lakeprep.llm.packing import pack_documents
 from lakeprep.llm.secrets import redacted
 from lakeprep.llm.simhash import near_duplicate_documents
@@ -22,9 +22,16 @@ from lakeprep.workspace import materialize, run_dir
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language that the labelled ones teach; texts that are null or without letters go."""
+    """Documents that read like a language which the labelled ones teach.
+
+    Texts that are null or without letters go, and so do those that score far lower than others of their size, like text
+    broken up by symbols. Of each size, at most two in a hundred different texts can go for their score.
+    """
     model = fit_language_model(docs)
-    return docs.filter(language_of(F.col("text"), model)["language"] != "und")
+    found = docs.withColumn("language of the text", language_of(F.col("text"), model, with_size=True))
+    found = materialize(found, run_dir(spark, "document_languages"))
+    odd = odd_scores(found, language="language of the text")
+    return found.filter((F.col("language of the text")["language"] != "und") & ~odd).select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
