@@ -18,6 +18,11 @@ def url_host(col: Column | str) -> Column:
     return F.lower(F.try_parse_url(c, F.lit("HOST")))
 
 
+def epoch_seconds(time: Column) -> Column:
+    """Seconds of a time without zone since 1970, exact to the microsecond."""
+    return (time - F.lit("1970-01-01").cast("timestamp_ntz")).cast("interval second").cast("decimal(20,6)")
+
+
 def monday_of(ts: Column | str) -> Column:
     """Monday 00:00 of the week holding ``ts`` (timestamp without zone)."""
     c = F.col(ts) if isinstance(ts, str) else ts

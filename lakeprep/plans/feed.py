@@ -26,6 +26,11 @@ def students_contract(spark: SparkSession, data_dir: str) -> C.Contract:
     return C.load_contract(read_table(spark, data_dir, "schema_contracts"), "students")
 
 
+def valid_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed records that meet the students contract, with its fields' values in columns named ``c_`` and the field."""
+    return C.validate(_feed(spark, data_dir), students_contract(spark, data_dir), with_values=True).filter("is_valid")
+
+
 def split_accepted_quarantined(validated: DataFrame, contract: C.Contract, out_dir: str,
                                keep: list[str]) -> tuple[DataFrame, DataFrame]:
     """Write accepted records as a typed table and quarantined ones with payload and violations.

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeprep.functions import logs as LG
+from lakeprep.functions.common import epoch_seconds
+from lakeprep.operators.temporal import near_in_time
 from lakeprep.sources.logs import read_log_entries
 from lakeprep.sources.tables import read_table, spread
 
@@ -225,3 +227,17 @@ def error_incidents(errors: DataFrame) -> DataFrame:
 def group_error_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents of every host: when they began and ended, and which errors they hold."""
     return error_incidents(classify_errors(_parsed(spark, data_dir, keep=["host"])))
+
+
+def errors_near_failures(fetches: DataFrame, errors: DataFrame, seconds: int = 600) -> DataFrame:
+    """Each failed fetch beside the classified errors that were logged within ``seconds`` of it; one row of nulls where there are none."""
+    failed = fetches.filter(~F.col("http_status").eqNullSafe(F.lit(200))).select("fetch_id", "fetched_at", F.col("error_class").alias("fetch_error"))
+    near = near_in_time(failed, errors.select("file_id", "pos", "host", "error_class", "ts"), time="fetched_at", happened="ts", seconds=seconds)
+    after = (epoch_seconds(F.col("ts")) - epoch_seconds(F.col("fetched_at"))).cast("double")
+    same = F.when(F.col("file_id").isNotNull(), F.coalesce(F.col("error_class") == F.col("fetch_error"), F.lit(False)))
+    return near.select("fetch_id", "file_id", "pos", "host", "error_class", after.alias("seconds_after"), same.alias("same_class"))
+
+
+def explain_failed_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every failed fetch with the errors that any host logged within ten minutes of it, to trace it to its cause."""
+    return errors_near_failures(read_table(spark, data_dir, "fetched_objects"), classify_errors(_parsed(spark, data_dir, ["host"])))

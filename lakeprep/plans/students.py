@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from lakeprep.functions.common import norm_faculty
 from lakeprep.operators import changes as CH
 from lakeprep.operators.tables import publish_table, sync_partitions
+from lakeprep.operators.temporal import latest_before
 from lakeprep.plans import feed as FEED
 from lakeprep.sources.tables import read_table
-from lakeprep.workspace import run_dir, table_name
+from lakeprep.workspace import materialize, run_dir, table_name
 
 STATE = ["student_id", "faculty", "program", "status", "grade", "enrolled_on", "last_commit", "changed_at"]
 MIDPOINT_COMMIT = 120
@@ -233,3 +234,19 @@ def refresh_table_in_place(spark: SparkSession, data_dir: str, name: str = "stud
             F.count(F.lit(1)).alias("n_students"), F.count("grade").alias("n_graded"))
         found.select(F.lit(commit).cast("long").alias("commit_id"), *parts, "n_students", "n_graded").write.mode("append").parquet(f"{out}/found")
     return spark.read.parquet(f"{out}/found")
+
+
+def attach_student_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid feed record with the student's enrolment at the time it was received.
+
+    A change counts from its own time, however late it was committed, so later changes never alter what a record shows.
+    """
+    records = FEED.valid_records(spark, data_dir).select("drop_file", "line_no", "received_at", F.col("c_id_etudiant").alias("student_id"))
+    records = materialize(records, run_dir(spark, "valid_records"))
+    changes = _changes(spark, data_dir).withColumn("faculty", norm_faculty("faculty"))
+    found = latest_before(records, changes, key="student_id", time="received_at", changed="changed_at", order=["commit_id", "change_id"],
+                          values=["op", "faculty", "program", "status"])
+    state = F.when(F.col("latest").isNull(), "unknown").when(F.col("latest.op") == "delete", "deleted").otherwise("present")
+    present = [F.when(state == "present", F.col(f"latest.{c}")).alias(c) for c in ("faculty", "program", "status")]
+    return found.select("drop_file", "line_no", "received_at", F.col("student_id").alias("id_etudiant"), state.alias("state"),
+                        F.col("latest.changed_at").alias("changed_at"), *present)
