@@ -13,10 +13,11 @@ def _hours(time: Column) -> Column:
 
 
 def latest_before(rows: DataFrame, changes: DataFrame, *, key: str, time: str, changed: str, order: list[str], values: list[str],
-                  name: str = "latest", most_rows: int = 4_000_000) -> DataFrame:
+                  name: str = "latest", own_order: list[str] | None = None, most_rows: int = 4_000_000) -> DataFrame:
     """``rows`` with a struct ``name``: the key's latest change at or before each row's time, or null.
 
-    ``changes`` has the same ``key``; of several at one time the greatest by ``order`` counts. ``name`` holds ``changed`` and ``values``.
+    ``changes`` has the same ``key``; of several at one time the greatest by ``order`` counts. With ``own_order``, columns of ``rows`` that
+    compare with ``order``, a change at a row's very time counts only if it comes before the row in that order. ``name`` holds ``changed`` and ``values``.
     Rows without a key or a time have no change. Both tables are read twice, so they should be written results.
 
     Rows and changes are merged in order of time, key by key, with one sort. A key with over ``most_rows`` of them is cut into
@@ -25,7 +26,8 @@ def latest_before(rows: DataFrame, changes: DataFrame, *, key: str, time: str, c
     at, own = F.col("__time"), F.col("__key")
     change = changes.select(F.col(key).alias("__key"), F.col(changed).alias("__time"), F.struct(*order).alias("__order"),
                             F.struct(changed, *values).alias("__change")).filter(own.isNotNull() & at.isNotNull())
-    asked = rows.select(F.col(key).alias("__key"), F.col(time).alias("__time"), F.struct(*[F.col(f"`{c}`") for c in rows.columns]).alias("__row"))
+    asked = rows.select(F.col(key).alias("__key"), F.col(time).alias("__time"), F.struct(*[F.col(f"`{c}`") for c in rows.columns]).alias("__row"),
+                        *([F.struct(*own_order).alias("__order")] if own_order else []))
 
     spans = asked.select("__key", "__time").unionAll(change.select("__key", "__time")).groupBy("__key").agg(
         F.count(F.lit(1)).alias("number"), F.min(_hours(at)).alias("first"), F.max(_hours(at)).alias("last"))
@@ -49,8 +51,10 @@ def latest_before(rows: DataFrame, changes: DataFrame, *, key: str, time: str, c
     both = change.select(columns).unionByName(carried).unionByName(
         # Rows without a key are dealt out by time.
         sliced(asked).withColumn("__slice", F.when(own.isNull(), F.pmod(F.hash("__time", "__row"), F.lit(1000))).otherwise(F.col("__slice")))
-        .select("__key", "__slice", "__time", "__row"), allowMissingColumns=True)
-    earlier = Window.partitionBy("__key", "__slice").orderBy(F.asc_nulls_first("__time"), F.col("__row").isNotNull(), "__order") \
+        .select("__key", "__slice", *[c for c in asked.columns if c != "__key"]), allowMissingColumns=True)
+    is_row = F.col("__row").isNotNull()
+    ties = [F.when(F.col("__time").isNotNull(), F.col("__order")), ~is_row] if own_order else [is_row, "__order"]
+    earlier = Window.partitionBy("__key", "__slice").orderBy(F.asc_nulls_first("__time"), *ties) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     found = both.withColumn("__change", F.last("__change", ignorenulls=True).over(earlier)).filter("__row is not null")
     return found.select("__row.*", F.when(own.isNotNull() & at.isNotNull(), F.col("__change")).alias(name))
