@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeprep.workspace import session_settings
+
 _DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -18,7 +20,7 @@ def publish_table(df: DataFrame, name: str, path: str, partition_by: list[str] |
     """Create, append to, or replace partitions of catalog table ``name`` stored at ``path``.
 
     ``mode``: ``create`` (fails if the table exists), ``refresh`` (write to ``path``, which must be
-    new, then point the name at it), ``append``, or ``replace_partitions``
+    new, then point the name at it in one step, so that readers always find a whole table), ``append``, or ``replace_partitions``
     (dynamic overwrite of the partitions present in ``df``). Returns the table read by name.
     """
     spark = df.sparkSession
@@ -27,14 +29,7 @@ def publish_table(df: DataFrame, name: str, path: str, partition_by: list[str] |
         df.write.format("parquet").partitionBy(*partition_by).option("path", path).saveAsTable(name)
     elif mode == "refresh":
         df.write.partitionBy(*partition_by).parquet(path)
-        # The table is external: dropping it leaves the files of its last state.
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        # Types are stated, as a partition's folder name alone would turn the text '007' into a number.
-        fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
-        parts = f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
-        spark.sql(f"CREATE TABLE {name} ({fields}) USING parquet {parts} LOCATION '{path}'")
-        if partition_by:
-            spark.catalog.recoverPartitions(name)
+        _point_at(spark, name, df, path, partition_by)
     elif mode in ("append", "replace_partitions"):
         cols = spark.table(name).columns
         w = df.select(*cols).write
@@ -48,22 +43,35 @@ def publish_table(df: DataFrame, name: str, path: str, partition_by: list[str] |
     return spark.table(name)
 
 
+def _point_at(spark: SparkSession, name: str, df: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Make the files below ``path`` the content of table ``name``. Files of its earlier states stay for those still reading them.
+
+    The table's partitions are found by their folders, not listed in the catalog, so a new location is all that changes. A table of
+    another form is made anew.
+    """
+    fields = [f for f in df.schema.fields if f.name not in partition_by] + [df.schema[c] for c in partition_by]
+    if spark.catalog.tableExists(name):
+        listed = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").filter("col_name = 'Partition Provider'").count()
+        if not listed and spark.table(name).dtypes == [(f.name, f.dataType.simpleString()) for f in fields]:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+            return
+        # The table is external: dropping it leaves its files.
+        spark.sql(f"DROP TABLE {name}")
+    # Types are stated, as a partition's folder name alone would turn the text '007' into a number.
+    stated = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+    parts = f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
+    with session_settings(spark, hive__manageFilesourcePartitions="false"):
+        spark.sql(f"CREATE TABLE {name} ({stated}) USING parquet {parts} LOCATION '{path}'")
+
+
 def _insert_overwrite_dynamic(spark: SparkSession, writer, name: str) -> None:
     """Overwrite only the partitions present in the written rows.
 
     The session setting decides the overwrite mode of ``insertInto``; it is switched to
     dynamic for this one statement and restored afterwards.
     """
-    key = "spark.sql.sources.partitionOverwriteMode"
-    old = spark.conf.get(key, None)
-    spark.conf.set(key, "dynamic")
-    try:
+    with session_settings(spark, sources__partitionOverwriteMode="dynamic"):
         writer.insertInto(name, overwrite=True)
-    finally:
-        if old is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, old)
 
 
 def sync_partitions(spark: SparkSession, name: str) -> DataFrame:

@@ -12,8 +12,7 @@ nothing is appended twice. :func:`read_sink` reads every batch written so far.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.errors import AnalysisException, SparkRuntimeException
@@ -24,6 +23,7 @@ from lakeprep.operators import changes as CH
 from lakeprep.operators import contracts as C
 from lakeprep.plans import logs as LOGS
 from lakeprep.sinks.objects import original_key
+from lakeprep.workspace import session_settings
 
 BatchFn = Callable[[DataFrame, int], None]
 
@@ -101,20 +101,6 @@ def validate_new_drops(spark: SparkSession, root: str, contract: C.Contract, sin
 
 # --------------------------------------------------------------------------- feed quality windows
 
-@contextmanager
-def session_settings(spark: SparkSession, **settings: str) -> Iterator[None]:
-    """Spark SQL settings that hold within the block; ``__`` stands for a dot in their names."""
-    named = {f"spark.sql.{k.replace('__', '.')}": v for k, v in settings.items()}
-    before = {k: spark.conf.get(k, None) for k in named}
-    try:
-        for k, v in named.items():
-            spark.conf.set(k, v)
-        yield
-    finally:
-        for k, v in before.items():
-            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
-
-
 def feed_quality_windows(spark: SparkSession, root: str, schema: str, contract: C.Contract, sink: str,
                          checkpoint: str, lateness: str = "1 day", window: str = "1 hour",
                          files_per_batch: int | None = None) -> None:

@@ -11,8 +11,8 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from lakeprep.functions.common import epoch_seconds, url_host
 from lakeprep.operators.temporal import latest_before
 from lakeprep.shipping import ship_by_value
-from lakeprep.streaming.jobs import EPOCH, ROCKSDB, parquet_stream, read_sink, run_available, session_settings, write_batch
-from lakeprep.workspace import materialize
+from lakeprep.streaming.jobs import EPOCH, ROCKSDB, parquet_stream, read_sink, run_available, write_batch
+from lakeprep.workspace import materialize, session_settings
 
 # --------------------------------------------------------------------------- silent feeds
 

@@ -2,7 +2,9 @@
 
 import datetime as dt
 import random
+import threading
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from lakeprep.operators import changes as CH
@@ -79,6 +81,30 @@ def test_refreshed_table_keeps_text_partitions(spark):
     spark.sql(f"DROP TABLE {name}")
 
 
+def test_readers_always_find_a_whole_table(spark):
+    name, seen, stop = table_name("refreshed"), [], threading.Event()
+    publish_table(spark.range(1).selectExpr("id", "'a' AS part"), name, run_dir(spark, "refreshed"), ["part"], "refresh")
+
+    def read():
+        while not stop.is_set():
+            try:
+                seen.append(tuple(spark.table(name).agg(F.count("*"), F.count_distinct("part")).first()))
+            except AnalysisException as gone:
+                seen.append(gone)
+
+    reader = threading.Thread(target=read)
+    reader.start()
+    try:
+        for n in range(2, 12):
+            rows = spark.range(100 * n).select("id", (F.col("id") % n).cast("string").alias("part"))
+            assert publish_table(rows, name, run_dir(spark, "refreshed"), ["part"], "refresh").count() == 100 * n
+    finally:
+        stop.set()
+        reader.join()
+    assert len(seen) > 5 and set(seen) <= {(1, 1), *((100 * n, n) for n in range(2, 12))}
+    spark.sql(f"DROP TABLE {name}")
+
+
 def test_folders_written_to_storage_become_partitions(spark):
     name, path = table_name("synced"), run_dir(spark, "synced")
     rows = spark.createDataFrame([(1, "a"), (2, "b+c d"), (3, None)], "n int, part string")
