@@ -28,7 +28,8 @@ def test_long_chain_is_one_component(spark):
 
 
 def test_objects_come_back_byte_for_byte(spark):
-    keys = ["f/a b é.txt", "f/" + "é" * 300 + "/x~1~0.bin", "f/empty", "g/deep/er/empty", "g/~"]
+    keys = ["f/a b é.txt", "f/" + "é" * 300 + "/x~1~0.bin", "f/empty", "g/deep/er/empty", "g/~",
+            "g/" + "n" * 250 + "/" + "é" * 120 + "~1", "g/" + "a" * 60 + "~1/" + "b" * 60 + "~1", "g/" + "c" * 60 + "/~1"]
     layout = spark.createDataFrame([("web", "dev", "raw")], "kind string, env string, bucket string")
     rows = spark.createDataFrame([("raw", k, b"" if "empty" in k else k.encode()) for k in keys], "bucket string, object_key string, content binary")
     for scheme in ("", "file:"):
@@ -37,6 +38,17 @@ def test_objects_come_back_byte_for_byte(spark):
         found = LD.read_objects(spark, root, layout).select(F.concat_ws("/", "faculty", "object_name"), "sha256").collect()
         assert sorted(map(tuple, found)) == sorted(map(tuple, rows.select("object_key", F.sha2("content", 256)).collect()))
     assert rows.filter(original_key(stored_key(F.col("object_key"))) != F.col("object_key")).count() == 0
+    changed = [r[0] for r in rows.filter(stored_key(F.col("object_key")) != F.col("object_key")).select("object_key").collect()]
+    assert changed == [k for k in keys if "é" * 300 in k or "a" * 60 in k]
+
+
+def test_only_the_objects_asked_for_are_read(spark):
+    root = run_dir(spark, "chosen")
+    layout = spark.createDataFrame([("web", "dev", "raw-web"), ("json", "dev", "raw json")], "kind string, env string, bucket string")
+    rows = [(b, f"{f}/{n}", n.encode()) for b in ("raw-web", "raw json") for f in ("fa", "fé +x", "fb") for n in ("a b.txt", "c")]
+    LD.land(spark.createDataFrame(rows, "bucket string, object_key string, content binary"), root).collect()
+    found = LD.read_objects(spark, root, layout, kinds=["json"], faculties=["fé +x", "fa"])
+    assert sorted((r["bucket"], r["faculty"], r["object_name"]) for r in found.collect()) == [("raw json", f, n) for f in ("fa", "fé +x") for n in ("a b.txt", "c")]
 
 
 def test_failed_write_is_reported(spark):
