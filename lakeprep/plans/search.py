@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from lakeprep.functions.common import norm_faculty
 from lakeprep.functions.text import joined_text, tokens
 from lakeprep.operators import search as S
+from lakeprep.operators.phrases import phrase_places, position_postings
 from lakeprep.operators.similarity import near_duplicate_groups
 from lakeprep.operators.spelling import nearest_terms
 from lakeprep.sources.tables import read_table
@@ -219,3 +220,13 @@ SELECT min(doc_id) AS keep_id, list_sort(list(doc_id)) AS doc_ids, count(*)::BIG
        list_sort(list(DISTINCT faculty)) AS faculties
 FROM announcements GROUP BY title, body HAVING count(*) >= 2
 """
+
+
+def search_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All announcements that hold a request's words as a phrase, in the title or in the body, within the request's faculty scope."""
+    docs = _announcements(spark, data_dir)
+    requests = _requests(spark, data_dir).select("request_id", norm_faculty("faculty_scope").alias("scope"), tokens("query_text").alias("phrase"))
+    places = phrase_places(position_postings(docs, "doc_id", ["title", "body"]), requests)
+    counts = places.groupBy("phrase", "doc_id").agg(*[F.sum(F.when(F.col("field") == f, F.col("n")).otherwise(0)).alias(f"n_{f}") for f in ("title", "body")])
+    scoped = counts.join(docs.select("doc_id", norm_faculty("faculty").alias("scope_faculty")), "doc_id")
+    return requests.join(scoped, "phrase").filter(_allowed()).select("request_id", "doc_id", "n_title", "n_body")
