@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from lakeprep.functions.common import monday_of, norm_faculty
 from lakeprep.operators import contracts as C
+from lakeprep.operators.distinct import distinct_in_every_grouping
+from lakeprep.operators.tables import publish_table
 from lakeprep.sources.tables import read_table, spread
-from lakeprep.workspace import materialize, run_dir
+from lakeprep.workspace import materialize, run_dir, table_name
 
 FEED_COLUMNS = ["drop_file", "line_no", "faculty", "source", "received_at", "payload"]
 
@@ -213,3 +215,16 @@ def delivery_gaps(feed: DataFrame) -> DataFrame:
 def find_delivery_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days without a drop of a student feed, so that what is missing can be asked for again."""
     return delivery_gaps(read_table(spark, data_dir, "api_payloads").select("source", "drop_file"))
+
+
+def count_students_any_grouping(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
+    """How many different students the valid feed records mention, for every choice of faculty, source and day of receipt.
+
+    The counts are published as the catalog table ``name``, so that a dashboard can look up any combination.
+    """
+    records = valid_records(spark, data_dir).select(norm_faculty("faculty").alias("faculty"), "source", F.to_date("received_at").alias("day"),
+                                                    F.col("c_id_etudiant").alias("student"))
+    records = materialize(records, run_dir(spark, "valid_students"))
+    counts = distinct_in_every_grouping(records, "student", ["faculty", "source", "day"])
+    counts = counts.withColumnsRenamed({"n_distinct": "n_students", "n_rows": "n_records"})
+    return publish_table(counts, name or table_name("students_any_grouping"), run_dir(spark, "students_any_grouping"), [], "refresh")
