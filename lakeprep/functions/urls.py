@@ -55,18 +55,24 @@ def _host(url: str) -> str | None:
     return re.sub(r":\d*$", "", authority.rpartition("@")[2]).lower() or None
 
 
-def same_host_target(page: Column | str, link: Column | str) -> Column:
-    """The URL that a link leads to, null unless it is an http or https URL on the page's own host."""
+def link_target(page: Column | str, link: Column | str, same_host: bool = False) -> Column:
+    """The URL that a link leads to, null unless it is an http or https URL; with ``same_host``, one on the page's own host."""
 
     @F.arrow_udf("string")
     def target(pages: pa.Array, links: pa.Array) -> pa.Array:
         found = []
         for base, ref in zip(pages.to_pylist(), links.to_pylist(), strict=True):
             url = None if base is None or ref is None else resolve(base, ref.strip())
-            found.append(url if url is not None and _host(url) is not None and _host(url) == _host(base) else None)
+            host = None if url is None else _host(url)
+            found.append(url if host is not None and (not same_host or host == _host(base)) else None)
         return pa.array(found, pa.string())
 
     return target(page, link)
 
 
+def same_host_target(page: Column | str, link: Column | str) -> Column:
+    """The URL that a link leads to, null unless it is an http or https URL on the page's own host."""
+    return link_target(page, link, same_host=True)
+
+
 ship_by_value(__name__)

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from lakeprep.functions.common import byte_length, monday_of, norm_faculty, url_host
 from lakeprep.functions.json import is_json_object
 from lakeprep.functions.text import joined_text
-from lakeprep.functions.urls import same_host_target
+from lakeprep.functions.urls import link_target, same_host_target
 from lakeprep.operators import contracts as C
 from lakeprep.operators import extract as X
 from lakeprep.operators import search as S
+from lakeprep.operators.ranking import link_scores
 from lakeprep.operators.tables import publish_table
 from lakeprep.plans.feed import students_contract
 from lakeprep.sources.tables import read_table, spread
@@ -112,6 +113,21 @@ def list_uncrawled_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return uncrawled_links(_objects(spark, data_dir))
 
 
+def ranked_links(objects: DataFrame) -> DataFrame:
+    """Every fetched page and every URL that pages link to, by the links that lead there; of a page fetched again only the last state counts."""
+    last = web_pages(objects).groupBy("source_url").agg(F.max(F.struct("fetched_at", "fetch_id"))["fetch_id"].alias("fetch_id"))
+    latest = web_pages(objects).select("fetch_id", "content").join(last, "fetch_id")
+    read = X.extract_html(spread(latest)).select(F.col("source_url").alias("page"), "links")
+    read = materialize(read, run_dir(objects.sparkSession, "page_links"))
+    found = read.select("page", F.explode(F.array_distinct("links")).alias("link")).select("page", link_target("page", "link").alias("url"))
+    return link_scores(found.filter("url <> page").distinct(), read.select("page"))
+
+
+def rank_linked_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Web addresses by importance, so that those that many or important pages link to are fetched and shown first."""
+    return ranked_links(_objects(spark, data_dir))
+
+
 def unpack_items(objects: DataFrame, contract: C.Contract) -> DataFrame:
     """One row for each element of the ``items`` of fetched API pages, read by ``contract``.
 
