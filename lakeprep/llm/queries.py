@@ -18,7 +18,7 @@ from lakeprep.llm.pieces import encoded
 from lakeprep.llm.prefixes import conversation_trie, digest_of_lists
 from lakeprep.llm.secrets import secrets_in
 from lakeprep.llm.simhash import near_duplicate_documents
-from lakeprep.llm.urls import judge_urls
+from lakeprep.llm.urls import judge_urls, mostly_links
 from lakeprep.llm.whitening import fit_whitening, identity_error, usable, whitened
 from lakeprep.sources.tables import read_table
 from lakeprep.workspace import materialize, run_dir
@@ -89,8 +89,8 @@ URL_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page is allowed or blocked, by a rule or else by what is known of URLs like it."""
-    return judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+    """Whether each page is allowed or blocked: by a rule, or else by how many pages with URLs like it are mostly links and adverts."""
+    return judge_urls(read_table(spark, data_dir, "pages"), URL_RULES, bad=mostly_links(F.col("html")))
 
 
 def article_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,10 @@ of bad URLs, drawn towards that of its host and of all URLs, reaches a limit is
 
 Everything is done with DataFrame functions. URLs are counted by host and path before the tree is built,
 so a host with a third of all pages is as light as its paths are few.
+
+Whether a URL is bad is a label that the caller gives, for all pages or for some. ``mostly_links`` labels a page that has been
+read: one whose text is for the most part links and adverts. Without labels, words in the URL stand for them. A URL that is null
+or has no host is judged by the share of bad URLs without one. Repeated rows count, and are judged, each for itself.
 """
 
 from __future__ import annotations
@@ -61,6 +65,37 @@ def is_bad(host: Column, path: Column, words: Sequence[str] = BAD_WORDS) -> Colu
     return F.concat(host, path).rlike(rf"(?i)(?<![a-z])(?:{'|'.join(words)})(?![a-z])")
 
 
+def _characters(html: Column) -> Column:
+    """Characters of text, white space and tags aside."""
+    return F.length(F.regexp_replace(html, r"<[^<>]*>?|\s+", ""))
+
+
+def _behind(html: Column, start: str) -> Column:
+    """What follows each place where the pattern ``start`` matches, up to the next one."""
+    parts = F.split(html, f"(?i){start}")
+    return F.slice(parts, 2, F.greatest(F.size(parts), F.lit(1)))
+
+
+def _without(html: Column, tag: str, end: str) -> Column:
+    """The page without the elements ``tag``; one that doesn't end reaches to the next."""
+    kept = F.transform(_behind(html, tag), lambda p: F.when(F.instr(F.lower(p), end) > 0, F.substring(p, F.instr(F.lower(p), end), F.length(p))).otherwise(""))
+    return F.concat(F.split(html, f"(?i){tag}")[0], F.array_join(kept, ""))
+
+
+def mostly_links(html: Column, share: float = 0.5) -> Column:
+    """Whether links and parts named as adverts make up ``share`` of a page's text; null for a page that is null or has no text."""
+    page = html
+    for tag, end in (("<script\\b", "</script"), ("<style\\b", "</style"), ("<title\\b", "</title"), ("<!--", "-->")):
+        page = _without(page, tag, end)
+
+    def inside(start: str, end: str) -> Column:
+        sizes = F.transform(_behind(page, start), lambda p: _characters(F.concat(F.lit("<"), F.substring_index(F.lower(p), end, 1))))
+        return F.aggregate(sizes, F.lit(0), lambda total, n: total + n)
+
+    advert = r"""<\w+[^<>]*\bclass\s*=\s*["']?[\w\s-]*\b(?:ads?|advert\w*|sponsored|promo)(?![\w-])"""
+    return F.try_divide(inside(r"<a\b", "</a") + inside(advert, "</"), _characters(page)) >= share
+
+
 def _segments(path: Column) -> Column:
     """Up to ``LEVELS`` segments, with a wildcard for numbers and long hexadecimal names."""
     parts = F.filter(F.split(path, "/"), lambda s: s != "")
@@ -93,13 +128,16 @@ def path_templates(counted: DataFrame) -> DataFrame:
     return materialize(tree, run_dir(spark, "url_templates"))
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], *, key: str = "page_id", url: str = "url") -> DataFrame:
-    """(``key``, host, path, rule, verdict, template) for every row; ``verdict`` is ``allow`` or ``block``."""
+def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], *, key: str = "page_id", url: str = "url", bad: Column | None = None) -> DataFrame:
+    """(``key``, host, path, rule, verdict, template) for every row; ``verdict`` is ``allow`` or ``block``.
+
+    ``bad`` says of each page whether it is bad, or is null where that is not known; by default, ``is_bad`` tells by the URL.
+    """
     host, path = host_and_path(F.col(url))
-    split = pages.select(F.col(key), host.alias("host"), path.alias("path"))
-    split = split.select(F.col(key), "host", "path", _segments(F.col("path")).alias("segments"))
-    counted = split.groupBy("host", "segments").agg(
-        F.count(F.lit(1)).alias("urls"), F.count_if(is_bad(F.col("host"), F.col("path"))).alias("bad"))
+    split = pages.select(F.col(key), host.alias("host"), path.alias("path"), (is_bad(host, path) if bad is None else bad).alias("bad"))
+    split = split.select(F.col(key), "host", "path", _segments(F.col("path")).alias("segments"), "bad")
+    split = materialize(split, run_dir(pages.sparkSession, "labelled_urls"))
+    counted = split.groupBy("host", "segments").agg(F.count("bad").alias("urls"), F.count_if("bad").alias("bad"))
     tree = path_templates(counted)
     totals = [tree.groupBy(*by).agg(F.sum("urls").alias(f"{name}_urls"), F.sum("bad").alias(f"{name}_bad"))
               for name, by in (("all", []), ("host", ["host"]), ("own", ["host", "template"]))]
