@@ -5,16 +5,22 @@ MinHash values of a window's shingles, taken in bands, are looked up among those
 are as many bands as it takes for a window that holds a notice to meet it with the probability asked for.
 What is found is verified: the share of the notice's shingles that the window really has.
 
+Long licences are known by their whole text as well. It is cut into passages that overlap by half, each sought like a notice,
+and passages of one licence that touch are reported as one.
+
 Words are runs of digits, A-Z regardless of case, and all characters beyond ASCII. Texts that are null
-or shorter than a shingle have no notices, and notices shorter than a shingle can't be found.
+or shorter than a shingle have no notices, and notices shorter than a shingle can't be found. Repeated rows have
+the same notices each.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 import re
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
+from importlib import resources
 
 import numpy as np
 import pyarrow as pa
@@ -81,12 +87,22 @@ _ROWS = 2
 _CHUNK = 1 << 17
 
 
-def bands_needed(containment: float, probability: float) -> int:
+#: Words of a passage of a long licence.
+_PASSAGE = 80
+
+
+def license_texts() -> dict[str, str]:
+    """Whole texts of common licences that are too long to be quoted in full as notices, by SPDX identifier."""
+    folder = resources.files("lakeprep.llm") / "license_texts"
+    return {file.name.removesuffix(".txt"): file.read_text("utf-8") for file in folder.iterdir()}
+
+
+def bands_needed(containment: float, probability: float, longer: float = 1.25) -> int:
     """Bands of two values after which a window with a notice has met it with ``probability``.
 
-    A window is at most a quarter longer than the notice, of whose shingles it has ``containment``.
+    The window has ``longer`` times as many shingles as the notice, and the share ``containment`` of the notice's.
     """
-    alike = containment / (1.25 + 1 - containment)
+    alike = containment / (longer + 1 - containment)
     return math.ceil(math.log(1 - probability) / math.log(1 - alike**_ROWS))
 
 
@@ -103,7 +119,7 @@ def _hashes(words: list[bytes]) -> np.ndarray:
 
 
 class _Finder:
-    def __init__(self, notices: Mapping[str, list[str]], size: int, containment: float, probability: float) -> None:
+    def __init__(self, notices: Mapping[str, list[str]], size: int, containment: float, probability: float, wholes: Mapping[str, str] | None = None) -> None:
         self.size, self.containment = size, containment
         self.names: list[str] = []
         self.sets: list[np.ndarray] = []
@@ -112,15 +128,33 @@ class _Finder:
                 if len(found := np.unique(_shingles(_hashes(text.encode().translate(_FOLD).split()), size))):
                     self.names.append(name)
                     self.sets.append(found)
-        bands = bands_needed(containment, probability)
-        random = np.random.default_rng(7)
-        self.factors = random.integers(1 << 62, size=(bands, _ROWS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+        self.quoted = len(self.sets)
+        for name, text in sorted((wholes or {}).items()):
+            words = _hashes(text.encode().translate(_FOLD).split())
+            for start in range(0, max(len(words) - _PASSAGE // 2, 1), _PASSAGE // 2):
+                if len(found := np.unique(_shingles(words[start : start + _PASSAGE], size))):
+                    self.names.append(name)
+                    self.sets.append(found)
         # Notices of like length share windows: (shingles to a block, blocks to a window).
         self.shapes: dict[tuple[int, int], list[int]] = defaultdict(list)
         for i, own in enumerate(self.sets):
             block = 1 << max(0, (len(own) // 4).bit_length() - 1)
             self.shapes[block, -(-(len(own) + block - 1) // block)].append(i)
-        self.keys = [[self._key([self._mixed(own, f).min(keepdims=True) for f in band])[0] for own in self.sets] for band in self.factors]
+        self.bands = {(block, width): bands_needed(containment, probability, block * width / min(len(self.sets[i]) for i in own))
+                      for (block, width), own in self.shapes.items()}
+        random = np.random.default_rng(7)
+        self.factors = random.integers(1 << 62, size=(max(self.bands.values(), default=0), _ROWS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+        # For each band and shape the notices by key, and which keys' last 16 bits occur at all.
+        self.keys: list[dict[tuple[int, int], tuple[np.ndarray, dict[int, list[int]]]]] = []
+        for band in self.factors:
+            self.keys.append({})
+            for shape, own in self.shapes.items():
+                known: dict[int, list[int]] = defaultdict(list)
+                for i in own:
+                    known[int(self._key([self._mixed(self.sets[i], f).min(keepdims=True) for f in band])[0])].append(i)
+                occurs = np.zeros(1 << 16, bool)
+                occurs[[key & 0xFFFF for key in known]] = True
+                self.keys[-1][shape] = occurs, dict(known)
 
     @staticmethod
     def _mixed(shingles: np.ndarray, factor: np.uint64) -> np.ndarray:
@@ -136,11 +170,13 @@ class _Finder:
         found: set[tuple[int, int, int]] = set()
         largest = max(block for block, _ in self.shapes)
         padded = np.concatenate([shingles, np.full(-len(shingles) % largest, shingles[-1])])
-        for band, keys in zip(self.factors, self.keys, strict=True):
+        for number, (band, keys) in enumerate(zip(self.factors, self.keys, strict=True)):
             blocks = {1: [self._mixed(padded, f) for f in band]}
             for level in (1 << i for i in range(1, largest.bit_length())):
                 blocks[level] = [np.minimum(x[::2], x[1::2]) for x in blocks[level // 2]]
-            for (block, width), notices in self.shapes.items():
+            for (block, width), (occurs, known) in keys.items():
+                if number >= self.bands[block, width]:
+                    continue
                 least = []
                 for values in blocks[block]:
                     length, reach = max(len(values) - width + 1, 1), 1
@@ -150,8 +186,8 @@ class _Finder:
                         reach += step
                     least.append(values[:length])
                 at = self._key(least)
-                for i in notices:
-                    found.update((i, w * block, (w + width) * block) for w in np.flatnonzero(at == keys[i]).tolist())
+                near = np.flatnonzero(occurs[at & np.uint64(0xFFFF)])
+                found.update((i, w * block, (w + width) * block) for w, key in zip(near.tolist(), at[near].tolist(), strict=True) for i in known.get(key, ()))
         return found
 
     def find(self, texts: list[bytes]) -> list[list[tuple[str, int, int, float]]]:
@@ -177,7 +213,16 @@ class _Finder:
                         last[1:] = [max(last[1], b), max(last[2], share)]
                     else:
                         spans[t, i].append([a, b, share])
-        places = [(share, len(self.sets[i]), t, int(a), int(b), i) for (t, i), own in spans.items() for a, b, share in own]
+        places = [(share, len(self.sets[i]), t, int(a), int(b), i) for (t, i), own in spans.items() if i < self.quoted for a, b, share in own]
+        passages = sorted((t, self.names[i], a, b, share, i) for (t, i), own in spans.items() if i >= self.quoted for a, b, share in own)
+        for (t, _), group in itertools.groupby(passages, key=lambda x: x[:2]):
+            joined: list[list] = []
+            for *_, first, end, share, i in group:
+                if joined and first <= joined[-1][1]:
+                    joined[-1][1:3] = max(joined[-1][1], end), max(joined[-1][2], share)
+                else:
+                    joined.append([first, end, share, i])
+            places += [(share, end - first, t, int(first), int(end), i) for first, end, share, i in joined]
         for share, _, t, a, b, i in sorted(places, key=lambda x: (-round(x[0] * x[1]), -x[0], x[2:])):
             # Notices that differ in a version or a clause are found together; the one with most of the text has the place.
             if all(b <= first or end <= a for _, first, end, _ in found[t]):
@@ -188,13 +233,16 @@ class _Finder:
 _NOTICE = pa.struct([("license", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("containment", pa.float64())])
 
 
-def licenses_in(text: Column, notices: Mapping[str, list[str]] = NOTICES, *, shingle_words: int = 5,
+def licenses_in(text: Column, notices: Mapping[str, list[str]] = NOTICES, wholes: Mapping[str, str] | None = None, *, shingle_words: int = 5,
                 containment: float = 0.8, probability: float = 0.999) -> Column:
-    """Array of (license, start, end, containment) for the notices in each text, by place; positions count code points."""
+    """Array of (license, start, end, containment) for the notices in each text, by place; positions count code points.
+
+    ``wholes`` are whole texts of licences, of which longer passages are found; ``license_texts`` has some.
+    """
 
     @F.arrow_udf("array<struct<license: string, start: int, end: int, containment: double>>")
     def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        finder = _Finder(notices, shingle_words, containment, probability)
+        finder = _Finder(notices, shingle_words, containment, probability, wholes)
 
         def rows(texts: list[bytes]) -> Iterator[list[dict]]:
             for text, found in zip(texts, finder.find(texts), strict=True):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lakeprep.llm.decontamination import benchmark_scanner, words_hit
 from lakeprep.llm.extraction import article_of
 from lakeprep.llm.language import fit_language_model, language_of
-from lakeprep.llm.licenses import licenses_in
+from lakeprep.llm.licenses import license_texts, licenses_in
 from lakeprep.llm.neighbours import nearest_neighbours
 from lakeprep.llm.ngrams import score_documents
 from lakeprep.llm.packing import pack_documents
@@ -74,8 +74,8 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 
 
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each licence notice in the documents: its place, and how much of the notice is there."""
-    found = read_table(spark, data_dir, "documents").select("doc_id", F.explode(licenses_in(F.col("text"))).alias("notice"))
+    """Each licence notice and each longer passage of a licence in the documents: its place, and how much of it is there."""
+    found = read_table(spark, data_dir, "documents").select("doc_id", F.explode(licenses_in(F.col("text"), wholes=license_texts())).alias("notice"))
     return found.select("doc_id", "notice.*")
 
 
