@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from lakeprep.functions import logs as LG
 from lakeprep.functions.common import epoch_seconds
+from lakeprep.operators.templates import message_groups, shared_template
 from lakeprep.operators.temporal import near_in_time
 from lakeprep.sources.logs import read_log_entries
 from lakeprep.sources.tables import read_table, spread
+from lakeprep.workspace import materialize, run_dir
 
 START_MODULE = "jobs.common.logger"
 RETENTION_NOW = dt.datetime(2025, 1, 31)
@@ -241,3 +243,22 @@ def errors_near_failures(fetches: DataFrame, errors: DataFrame, seconds: int = 6
 def explain_failed_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every failed fetch with the errors that any host logged within ten minutes of it, to trace it to its cause."""
     return errors_near_failures(read_table(spark, data_dir, "fetched_objects"), classify_errors(_parsed(spark, data_dir, ["host"])))
+
+
+def error_templates(errors: DataFrame) -> DataFrame:
+    """Classified errors grouped by the fixed part of their message: what the messages share, and which classes they have."""
+    errors = errors.select(F.coalesce("text", F.lit("")).alias("text"), "error_class", "ts")
+    counted = materialize(errors.groupBy("text").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("error_class").isNull()).alias("unclassified"), F.collect_set("error_class").alias("classes"),
+        F.min("ts").alias("first"), F.max("ts").alias("last")), run_dir(errors.sparkSession, "error_texts"))
+    grouped = materialize(message_groups(counted), run_dir(errors.sparkSession, "error_groups"))
+    reported = counted.join(grouped.select("text", "group"), "text").groupBy("group").agg(
+        F.min("text").alias("example"), F.count(F.lit(1)).alias("n_texts"), F.sum("n").alias("n_errors"), F.sum("unclassified").alias("n_unclassified"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("classes")))).alias("error_classes"), F.min("first").alias("first_seen"), F.max("last").alias("last_seen"))
+    return reported.join(shared_template(grouped), "group", "left").select(
+        "example", F.coalesce("template", F.lit("")).alias("template"), "n_texts", "n_errors", "n_unclassified", "error_classes", "first_seen", "last_seen")
+
+
+def group_error_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of all log files by the fixed part of their message, so that those without a class can be placed."""
+    return error_templates(classify_errors(_parsed(spark, data_dir)))
