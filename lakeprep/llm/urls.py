@@ -16,7 +16,7 @@ or has no host is judged by the share of bad URLs without one. Repeated rows cou
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -65,35 +65,52 @@ def is_bad(host: Column, path: Column, words: Sequence[str] = BAD_WORDS) -> Colu
     return F.concat(host, path).rlike(rf"(?i)(?<![a-z])(?:{'|'.join(words)})(?![a-z])")
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often it stands in the result."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _characters(html: Column) -> Column:
     """Characters of text, white space and tags aside."""
     return F.length(F.regexp_replace(html, r"<[^<>]*>?|\s+", ""))
 
 
-def _behind(html: Column, start: str) -> Column:
-    """What follows each place where the pattern ``start`` matches, up to the next one."""
-    parts = F.split(html, f"(?i){start}")
+def _behind(parts: Column) -> Column:
     return F.slice(parts, 2, F.greatest(F.size(parts), F.lit(1)))
 
 
-def _without(html: Column, tag: str, end: str) -> Column:
-    """The page without the elements ``tag``; one that doesn't end reaches to the next."""
-    kept = F.transform(_behind(html, tag), lambda p: F.when(F.instr(F.lower(p), end) > 0, F.substring(p, F.instr(F.lower(p), end), F.length(p))).otherwise(""))
-    return F.concat(F.split(html, f"(?i){tag}")[0], F.array_join(kept, ""))
+def _visible(html: Column) -> Column:
+    """The page without scripts, styles, title and comments; one without an end reaches to the next."""
+
+    def rest(part: Column) -> Column:
+        end = F.when(part.startswith("!"), "-->").otherwise(F.concat(F.lit("</"), F.lower(F.substring(part, 1, 5))))
+        return _with(F.position(end, F.lower(part)), lambda at: F.when(at > 0, F.substring(part, at, F.length(part))).otherwise(""))
+
+    starts = F.split(html, r"(?i)<(?=(?:script|style|title)\b|!--)")
+    return _with(starts, lambda parts: F.concat(parts[0], F.array_join(F.transform(_behind(parts), rest), "")))
+
+
+def _characters_inside(html: Column, start: str, end: str) -> Column:
+    """Characters of text from each ``start``, which may lie in a tag, to the ``end`` after it."""
+
+    def inside(part: Column) -> Column:
+        return _characters(F.concat(F.lit("<"), F.substring_index(F.lower(part), end, 1)))
+
+    sizes = _with(F.split(html, f"(?i){start}"), lambda parts: F.transform(_behind(parts), inside))
+    return F.aggregate(sizes, F.lit(0), lambda total, n: total + n)
+
+
+_ADVERT = r"""\bclass\s*=\s*["']?[^"'<>=]{0,200}?(?<![\w-])(?:ads?|advert\w*|sponsored|promo)(?![\w-])"""
 
 
 def mostly_links(html: Column, share: float = 0.5) -> Column:
     """Whether links and parts named as adverts make up ``share`` of a page's text; null for a page that is null or has no text."""
-    page = html
-    for tag, end in (("<script\\b", "</script"), ("<style\\b", "</style"), ("<title\\b", "</title"), ("<!--", "-->")):
-        page = _without(page, tag, end)
 
-    def inside(start: str, end: str) -> Column:
-        sizes = F.transform(_behind(page, start), lambda p: _characters(F.concat(F.lit("<"), F.substring_index(F.lower(p), end, 1))))
-        return F.aggregate(sizes, F.lit(0), lambda total, n: total + n)
+    def judged(text: Column) -> Column:
+        found = _characters_inside(text, r"<a\b", "</a") + _characters_inside(text, _ADVERT, "</")
+        return F.try_divide(found, _characters(text)) >= share
 
-    advert = r"""<\w+[^<>]*\bclass\s*=\s*["']?[\w\s-]*\b(?:ads?|advert\w*|sponsored|promo)(?![\w-])"""
-    return F.try_divide(inside(r"<a\b", "</a") + inside(advert, "</"), _characters(page)) >= share
+    return _with(_visible(html), judged)
 
 
 def _segments(path: Column) -> Column:

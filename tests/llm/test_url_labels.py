@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lakeprep.llm.urls import host_and_path, judge_urls, mostly_links, rule_for
 
 PAGES = [("<p>Plain text without any link", False), ("<a href='x'>only links</a> <A HREF=y>here</A>", True), (None, None), ("", None), ("<script>x</script><br>", None),
-         ("<title>a long title counts for nothing</title><a>link</a><p>abcde", False), ("<div class='box ad'>buy this now</div>short", True),
+         ("<title>a long title counts for nothing</title><a>link</a><p>abcde", False), ("<div class='ad box'>buy this now</div>short", True),
          ("<div class='shadow ad-free'>nothing to buy</div>", False), ("<!-- <p>much text in a comment --><a>link</a>x", True), ("<a>never ends", True)]
 
 
