@@ -23,8 +23,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Most queries and candidates of a cell.
-_QUERIES, _CANDIDATES = 8192, 131_072
+#: Bytes of the queries' and of the candidates' vectors in a cell, at most.
+_QUERIES, _CANDIDATES = 4 << 20, 64 << 20
 _TILE = 4096
 
 
@@ -108,8 +108,9 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, *, key
     if most is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     usable = usable.filter(F.size("vector") == most["dims"])
-    down = max(1, -(-most["queries"] // _QUERIES))
-    across = max(-(-most["rows"] // _CANDIDATES), -(-2 * spark.sparkContext.defaultParallelism // down))
+    size = 8 * most["dims"]
+    down = max(1, -(-most["queries"] * size // _QUERIES))
+    across = max(-(-most["rows"] * size // _CANDIDATES), -(-2 * spark.sparkContext.defaultParallelism // down))
     spot = F.xxhash64("id", "vector")
     asked = usable.filter("asks").select("id", "vector").distinct()
     queries = asked.select("id", "vector", F.xxhash64("vector").alias("form"), F.pmod(spot, F.lit(down)).alias("y"), F.explode(F.sequence(F.lit(0), F.lit(across - 1))).alias("x"))
