@@ -55,6 +55,15 @@ def read_sink(spark: SparkSession, sink: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema + ", batch_id int")
 
 
+def read_merged(spark: SparkSession, sink: str, schema: str, until: int | None = None) -> DataFrame:
+    """The last merge of a sink's batches, which lies beside it, and the batches after that one; up to the batch ``until``."""
+    rows, merged = (read_sink(spark, place, schema) for place in (sink, f"{sink}_merged"))
+    if until is not None:
+        rows, merged = (df.filter(F.col("batch_id") <= until) for df in (rows, merged))
+    newest = merged.agg(F.max("batch_id")).first()[0]
+    return rows if newest is None else merged.filter(F.col("batch_id") == newest).unionByName(rows.filter(F.col("batch_id") > newest))
+
+
 def relative_path(path_col: str, root: str):
     """Path of a streamed file below ``root`` (URI scheme and root stripped)."""
     base = root.split("://", 1)[-1].strip("/")
@@ -121,11 +130,13 @@ def feed_quality_windows(spark: SparkSession, root: str, schema: str, contract:
     # With several stateful operators allowed, rows are judged late by the batch before theirs. The store
     # writes what a batch changed, not all its state, which many small batches would do again and again.
     with session_settings(spark, streaming__statefulOperator__allowMultiple="false", streaming__stateStore__providerClass=ROCKSDB,
-                          streaming__stateStore__rocksdb__changelogCheckpointing__enabled="true"):
+                          streaming__stateStore__rocksdb__changelogCheckpointing__enabled="true", shuffle__partitions=STATE_PARTITIONS):
         run_available(counts.select(*_window_columns()), lambda df, i: write_batch(df, sink, i), checkpoint)
 
 
 EPOCH = datetime(1970, 1, 1)
+#: Counts by hour, day, source or faculty are few at any size of the input, and each partition of them costs time in every batch.
+STATE_PARTITIONS = "4"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 WINDOWS_SCHEMA = "window_start timestamp_ntz, source string, n_records bigint, n_valid bigint"
 
@@ -173,7 +184,8 @@ def fetch_outcomes(spark: SparkSession, root: str, schema: str, sink: str, check
         F.count_if(F.col("http_status").isNotNull() & ~ok).alias("n_http_error"),
         F.count_if(F.col("http_status").isNull()).alias("n_no_response"),
         F.coalesce(F.sum(F.when(ok, F.octet_length("content"))), F.lit(0)).cast("bigint").alias("n_bytes"))
-    run_available(counts, lambda df, i: write_batch(df, sink, i), checkpoint, output_mode="update")
+    with session_settings(spark, shuffle__partitions=STATE_PARTITIONS):
+        run_available(counts, lambda df, i: write_batch(df, sink, i), checkpoint, output_mode="update")
 
 
 # --------------------------------------------------------------------------- log errors
@@ -233,16 +245,22 @@ BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, co
 # --------------------------------------------------------------------------- students table
 
 def upsert_commits(spark: SparkSession, root: str, schema: str, target: str, checkpoint: str,
-                   files_per_batch: int | None = None) -> None:
+                   files_per_batch: int | None = None, merge_every: int = 50) -> None:
     """Take up change files as they arrive: each batch adds its winning change per student, deletes included.
 
     The table is the latest change of each student over all batches (:func:`latest_students`), so a
-    commit that arrives late never replaces a newer one, and a replayed batch changes nothing.
+    commit that arrives late never replaces a newer one, and a replayed batch changes nothing. Every ``merge_every``
+    batches, what they hold is merged, so that readers never meet more parts than that.
     """
     rows = parquet_stream(spark, root, schema, files_per_batch)
 
+    def winners(changes: DataFrame) -> DataFrame:
+        return CH.latest_per_key(changes, [CH.KEY], CH.ORDER, ["op", *CH.VALUES])
+
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(CH.latest_per_key(CH.valid_changes(batch), [CH.KEY], CH.ORDER, ["op", *CH.VALUES]), target, batch_id)
+        write_batch(winners(CH.valid_changes(batch)), target, batch_id)
+        if (batch_id + 1) % merge_every == 0:
+            write_batch(winners(read_merged(batch.sparkSession, target, WINNERS_SCHEMA, batch_id)), f"{target}_merged", batch_id)
 
     run_available(rows, on_batch, checkpoint)
 
@@ -253,4 +271,4 @@ WINNERS_SCHEMA = ("student_id bigint, commit_id bigint, changed_at timestamp_ntz
 
 def latest_students(spark: SparkSession, target: str) -> DataFrame:
     """The students table that :func:`upsert_commits` has built so far."""
-    return CH.snapshot_as_of(read_sink(spark, target, WINNERS_SCHEMA)).select(*CH.STATE_COLUMNS)
+    return CH.snapshot_as_of(read_merged(spark, target, WINNERS_SCHEMA)).select(*CH.STATE_COLUMNS)

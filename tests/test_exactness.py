@@ -1,5 +1,6 @@
 """Landing, JSON checks, clustering, named tables and commit streams on small made-up rows."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from lakeprep.functions.json import is_json_object, is_json_value
@@ -81,7 +82,8 @@ def test_gate_names_every_failing_group(spark):
         raise AssertionError("the gate let failing groups pass")
 
 
-def test_late_commit_changes_nothing(spark):
+@pytest.mark.parametrize("merge_every", [1, 2, 50])
+def test_late_commit_changes_nothing(spark, merge_every):
     out = run_dir(spark, "commits")
     schema = ("change_id long, commit_id long, op string, student_id long, faculty string, program string, status string, "
               "grade double, enrolled_on date, changed_at timestamp_ntz")
@@ -90,8 +92,10 @@ def test_late_commit_changes_nothing(spark):
         made = [(c, m, op, s, "f", p, None, None, None) for c, m, op, s, p in rows]
         df = spark.createDataFrame(made, schema.rsplit(",", 1)[0]).withColumn("changed_at", F.expr("timestamp_ntz'2024-10-01 00:00:00'"))
         df.coalesce(1).write.mode("append").parquet(f"{out}/in")
-        J.upsert_commits(spark, f"{out}/in", schema, f"{out}/table", f"{out}/state")
+        J.upsert_commits(spark, f"{out}/in", schema, f"{out}/table", f"{out}/state", merge_every=merge_every)
         return {r["student_id"]: r["program"] for r in J.latest_students(spark, f"{out}/table").collect()}
 
     assert arrive((1, 5, "upsert", 1, "new"), (2, 5, "delete", 2, None)) == {1: "new"}
     assert arrive((3, 4, "upsert", 1, "old"), (4, 4, "upsert", 2, "old"), (5, 4, "upsert", 3, "own")) == {1: "new", 3: "own"}
+    assert arrive((6, 6, "delete", 3, None), (7, 3, "upsert", 2, "older")) == {1: "new"}
+    assert arrive((8, 7, "upsert", 3, "back")) == {1: "new", 3: "back"}
