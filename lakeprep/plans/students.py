@@ -8,11 +8,13 @@ session catalog. Every job takes ``(spark, data_dir)`` and returns a DataFrame.
 from __future__ import annotations
 
 import uuid
+from secrets import token_bytes
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeprep.functions.common import norm_faculty
+from lakeprep.functions.pseudonyms import invented_name, pseudonym
 from lakeprep.operators import changes as CH
 from lakeprep.operators.tables import publish_table, sync_partitions
 from lakeprep.operators.temporal import latest_before
@@ -250,3 +252,24 @@ def attach_student_state(spark: SparkSession, data_dir: str) -> DataFrame:
     present = [F.when(state == "present", F.col(f"latest.{c}")).alias(c) for c in ("faculty", "program", "status")]
     return found.select("drop_file", "line_no", "received_at", F.col("student_id").alias("id_etudiant"), state.alias("state"),
                         F.col("latest.changed_at").alias("changed_at"), *present)
+
+
+def build_dev_copy(spark: SparkSession, data_dir: str, key: bytes | None = None, names: tuple[str, str] | None = None) -> DataFrame:
+    """The valid feed records and the students table with stand-ins for ids and names, so that developers can join and test.
+
+    Both are published as catalog tables (``names``). ``key`` is up to 64 secret bytes: the same key gives the same stand-ins again.
+    Without one, the copy gets a key of its own that nobody keeps.
+    """
+    key = key or token_bytes(32)
+    empty = {"program": "string", "status": "string"}
+    feed = FEED.valid_records(spark, data_dir).select(
+        F.col("c_id_etudiant").alias("id"), F.col("c_name").isNotNull().alias("named"), "faculty", *[F.lit(None).cast(kind).alias(c) for c, kind in empty.items()],
+        F.col("c_grade").alias("grade"), F.col("c_enrolled_on").alias("enrolled_on"))
+    table = CH.snapshot_as_of(_changes(spark, data_dir)).select(
+        F.col("student_id").alias("id"), F.lit(False).alias("named"), "faculty", "program", "status", "grade", "enrolled_on")
+    copies = []
+    for dataset, rows, name in zip(("feed", "students"), (feed, table), names or (table_name("dev_feed"), table_name("dev_students")), strict=True):
+        copy = rows.select(F.lit(dataset).alias("dataset"), pseudonym("id", key).alias("student_ref"), F.when(F.col("named"), invented_name("id", key)).alias("name"),
+                           norm_faculty("faculty").alias("faculty"), "program", "status", "grade", "enrolled_on")
+        copies.append(publish_table(copy, name, f"{run_dir(spark, 'dev_copy')}/{dataset}", [], "refresh"))
+    return copies[0].unionByName(copies[1])
