@@ -32,7 +32,7 @@ class _Silence(StatefulProcessor):
     def _alert(self, key: tuple, second: int, file: str) -> Row:
         return Row(source=key[0], path_faculty=key[1], second=second, last_file=file)
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:  # noqa: N802, N803
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
         before = self.last.get()
         second, file, alerted = before or (None, None, False)
         for at, name in sorted({(row.second, row.drop_file) for row in rows}):
@@ -51,7 +51,7 @@ class _Silence(StatefulProcessor):
     def _due(self, second: int) -> int:
         return (second + self.patience) * 1000
 
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:  # noqa: N802, N803
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
         second, file, alerted = self.last.get()
         if not alerted and self._due(second) == expiredTimerInfo.getExpiryTimeInMs():
             self.last.update((second, file, True))
