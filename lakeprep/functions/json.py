@@ -46,6 +46,22 @@ def is_json_object(payload: Column | str) -> Column:
     return F.coalesce(is_json_value(payload) & _c(payload).rlike(r"^[ \t\r\n]*\{"), F.lit(False))
 
 
+def parsed_once(payload: Column | str) -> Column:
+    """An array whose first element is the text's JSON value, if :func:`holds_one_value` says so.
+
+    The text is parsed once, in an array with its own hash behind it: a text that is more or less than one value, or that ends
+    the array too early, has something else there.
+    """
+    p = _c(payload)
+    return F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), p, F.lit(","), F.xxhash64(p).cast("string"), F.lit("]"))), "$", "array<variant>")
+
+
+def holds_one_value(parsed: Column, payload: Column | str) -> Column:
+    """Whether the text of :func:`parsed_once` is exactly one JSON value; false for a null."""
+    behind = F.try_variant_get(F.get(parsed, F.lit(1)), "$", "bigint")
+    return F.coalesce((F.size(parsed) == 2) & (behind == F.xxhash64(_c(payload))), F.lit(False))
+
+
 def text_map(payload: Column | str) -> Column:
     """Top-level key -> value text (string content, or JSON text of other values)."""
     return F.from_json(_c(payload), "map<string,string>")

@@ -84,9 +84,10 @@ _WF, _V, _M = "__wf", "__v", "__m"
 def with_parsed(raw: DataFrame, payload_col: str = "payload") -> DataFrame:
     """Add hidden parse columns: well-formed flag, variant and key->text map."""
     p = F.col(payload_col)
-    wf = J.is_json_object(p)
-    return (raw.withColumn(_WF, wf)
-            .withColumn(_V, F.when(F.col(_WF), J.parse_variant(p)))
+    whole = J.holds_one_value(F.col("__parsed"), p) & F.coalesce(p.rlike(r"^[ \t\r\n]*\{"), F.lit(False))
+    return (raw.withColumn("__parsed", J.parsed_once(p))
+            .withColumn(_WF, whole)
+            .withColumn(_V, F.when(F.col(_WF), F.col("__parsed")[0])).drop("__parsed")
             .withColumn(_M, F.when(F.col(_WF), J.text_map(p))))
 
 

@@ -1,9 +1,11 @@
 """Landing, JSON checks, clustering, named tables and commit streams on small made-up rows."""
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
-from lakeprep.functions.json import is_json_object, is_json_value
+from lakeprep.functions.json import holds_one_value, is_json_object, is_json_value, parsed_once
 from lakeprep.operators import landing as LD
 from lakeprep.operators.components import connected_components
 from lakeprep.operators.contracts import QualityGateError, enforce
@@ -22,6 +24,16 @@ def test_one_json_value(spark):
     assert [r["t"][:20] for r in found if (r["v"], r["o"]) != (r["k"] != "", r["k"] == "object")] == []
 
 
+def test_one_parse_tells_what_two_did(spark):
+    texts = ['{"a":1}', ' {"a":1}\n', '{"a":1}}', '{"a":1}]', '{"a":1}]}', '{"a":1},0]', '{"a":1},"b":2', "1,2", "1", '"x"', "", " ", None, '{"a":1,"a":2}', '{"a":{"b":1,"b":2}}',
+             '{"a":1} x', '{"a":1}{"b":2}', '{"a":1', '{"a":1,}', "{}", "[1]", "null", '[{"a":1}', '{"a":1} ,', '{"a":1}//c']
+    found = spark.createDataFrame([(t,) for t in texts], "t string").select("t", is_json_value("t").alias("twice"), parsed_once("t").alias("p"))
+    for r in found.select("t", "twice", holds_one_value(F.col("p"), "t").alias("once"), F.to_json(F.get("p", F.lit(0))).alias("v")).collect():
+        assert r["once"] == bool(r["twice"]), r
+        if r["once"]:
+            assert json.loads(r["v"]) == json.loads(r["t"].removesuffix("//c"))
+
+
 def test_long_chain_is_one_component(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(300)] + [(1000, 1001), (None, 5), (7, 7)], "a long, b long")
     found = {r["v"]: r["component"] for r in connected_components(edges).collect()}
