@@ -11,17 +11,20 @@ and ties are broken by ascending document id.
 Scale notes. Postings are built row-locally (tokenise, explode) and counted with a partially
 aggregated ``groupBy(doc_id, term)``. Document frequencies are a second partial aggregate by term,
 so a term present in every document is counted map-side first. Joins on ``term`` are left to
-adaptive execution, which splits the skewed partitions of very common terms. Per-request top-k
-runs in two ranking steps over a salt of the document id, so a request matching millions of
-documents never sorts them in one task.
+adaptive execution, which splits the skewed partitions of very common terms. Requests meet the
+postings in cells, some documents by some requests, and only the best documents leave a cell.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeprep.functions.text import tokens
+from lakeprep.shipping import ship_by_value
 from lakeprep.workspace import materialize, run_dir
 
 K1 = 1.2
@@ -84,8 +87,8 @@ def top_k(scored: DataFrame, group: list[str], order: list[Column], k: int, salt
         .filter(F.col(rank_col) <= k)
 
 
-#: Scores are rounded to six places, so this much below the last rank could still tie with it.
-TIE = 2e-6
+#: Postings and questions in a cell, at most.
+_POSTINGS, _QUESTIONS = 1_000_000, 200_000
 
 
 def _questions(terms: DataFrame, scope: list[str]) -> DataFrame:
@@ -94,14 +97,56 @@ def _questions(terms: DataFrame, scope: list[str]) -> DataFrame:
     return asked.withColumn("question", F.md5(F.to_json(F.struct(*scope, "terms"))))
 
 
-def _sure_scores(parts: DataFrame, k: int, scoped: bool) -> DataFrame:
-    """(term, in_scope, sure): what the ``k`` best documents of a term score by it alone; a null scope is all documents."""
-    everywhere = parts.select("term", F.lit(None).cast("string").alias("in_scope"), "doc_id", "part")
-    if scoped:
-        everywhere = everywhere.unionByName(parts.filter("doc_scope is not null").select("term", F.col("doc_scope").alias("in_scope"), "doc_id", "part"))
-    everywhere = everywhere.groupBy("term", "in_scope", "doc_id").agg(F.sum("part").alias("part"))
-    best = top_k(everywhere, ["term", "in_scope"], [F.col("part").desc()], k, salt=F.xxhash64("doc_id"))
-    return best.filter(F.col("rank") == k).select("term", "in_scope", F.col("part").alias("sure"))
+def _numbered(values: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
+    """The different values in ascending order, null first, and which of them each row holds."""
+    known = pc.unique(values)
+    known = known.take(pc.sort_indices(known, null_placement="at_start"))
+    return known, pc.index_in(values, value_set=known).to_numpy()
+
+
+def _places(values: pa.Array | pa.ChunkedArray, known: pa.Array) -> np.ndarray:
+    return pc.fill_null(pc.index_in(values, value_set=known), -1).to_numpy()
+
+
+def _cell(k: int):
+    def best(questions: pa.Table, postings: pa.Table) -> pa.Table:
+        """(question, doc_id, score): the ``k`` best of these documents for each question."""
+        ids, doc = _numbered(postings["doc_id"])
+        words, term = _numbered(postings["term"])
+        scopes, scope = _numbered(postings["doc_scope"])
+        order = np.argsort(term, kind="stable")
+        doc, scope, part = doc[order], scope[order], postings["part"].to_numpy()[order]
+        ends = np.searchsorted(term[order], np.arange(len(words) + 1)).tolist()
+        asked = questions["terms"].combine_chunks()
+        wanted, limits = _places(asked.flatten(), words).tolist(), np.concatenate([[0], np.cumsum(pc.list_value_length(asked).to_numpy())]).tolist()
+        everywhere, within = questions["in_scope"].is_null().to_numpy(), _places(questions["in_scope"], scopes)
+        found: list[tuple[int, np.ndarray, np.ndarray]] = []
+        for i in range(len(questions)):
+            held = [slice(ends[t], ends[t + 1]) for t in wanted[limits[i] : limits[i + 1]] if t >= 0]
+            if not held:
+                continue
+            docs, parts = np.concatenate([doc[h] for h in held]), np.concatenate([part[h] for h in held])
+            if not everywhere[i]:
+                allowed = np.concatenate([scope[h] for h in held]) == within[i]
+                docs, parts = docs[allowed], parts[allowed]
+            if len(docs) * 16 < len(ids):
+                docs, row = np.unique(docs, return_inverse=True)
+                total = np.bincount(row, parts, len(docs))
+            else:
+                total = np.bincount(docs, parts, len(ids))
+                docs = np.flatnonzero(total)
+                total = total[docs]
+            score = np.floor(total * 1e6 + 0.5) / 1e6
+            if len(docs) > k:
+                near = np.flatnonzero(score >= np.partition(score, -k)[-k])
+                docs, score = docs[near], score[near]
+            first = np.lexsort((docs, -score))[:k]
+            found.append((i, docs[first], score[first]))
+        rows = np.repeat([i for i, _, _ in found], [len(d) for _, d, _ in found]).astype(np.int64)
+        docs, scores = (np.concatenate([f[n] for f in found]) if found else np.empty(0) for n in (1, 2))
+        return pa.table({"question": questions["question"].take(pa.array(rows)), "doc_id": ids.take(pa.array(docs.astype(np.int64))), "score": scores})
+
+    return best
 
 
 def search(postings: DataFrame, stats: DataFrame, terms: DataFrame, k: int,
@@ -112,41 +157,31 @@ def search(postings: DataFrame, stats: DataFrame, terms: DataFrame, k: int,
     ``scope`` of ``terms`` is not null, only documents whose ``doc_scope`` in ``postings`` equals it may
     be returned. ``stats`` is the one row of corpus statistics, read through scalar subqueries.
 
-    Not every document with one of a request's terms is scored. The k best documents by one term alone set a
-    score that the last rank reaches at least. Common terms that together stay below it bring no documents of
-    their own; they only add to those that the other terms bring. The ranking is the same as without this.
+    A task takes the postings of some documents and some of the questions, and keeps each question's k best
+    of these documents. So what a question matches is added up in memory and never stored, however common
+    its terms are.
     """
     spark = postings.sparkSession
     out = run_dir(spark, "search")
     asked = materialize(_questions(terms, [scope] if scope else []), f"{out}/questions")
-    questions = asked.groupBy("question").agg(F.first("terms").alias("terms"), F.first(scope or F.lit(None).cast("string")).alias("in_scope"))
-    wanted = questions.select("question", "in_scope", F.explode("terms").alias("term"))
+    none = F.lit(None).cast("string")
+    questions = asked.groupBy("question").agg(F.first("terms").alias("terms"), F.first(scope or none).alias("in_scope"))
     n_docs = stats.select(F.col("n_docs").cast("double")).scalar()
     avg_len = stats.select(F.col("avg_len").cast("double")).scalar()
     part = bm25(F.col("tf").cast("double"), F.col("df").cast("double"), F.col("doc_len").cast("double"),
                 n_docs, avg_len)
-    parts = postings.join(wanted.select("term").distinct(), "term", "left_semi").select(
-        "term", "doc_id", F.col(doc_scope).alias("doc_scope") if doc_scope else F.lit(None).cast("string").alias("doc_scope"), part.alias("part"))
-    # A document whose id is repeated scores by all its rows.
-    parts = materialize(parts.withColumn("whole", F.sum("part").over(Window.partitionBy("term", "doc_id"))), f"{out}/parts")
-
-    most = parts.groupBy("term").agg(F.max("whole").alias("most"))
-    sure = _sure_scores(parts, k, scope is not None).withColumnsRenamed({"term": "t", "in_scope": "s"})
-    known = wanted.join(most, "term").join(sure, (F.col("term") == F.col("t")) & F.col("in_scope").eqNullSafe(F.col("s")), "left").drop("t", "s")
-    question = Window.partitionBy("question")
-    known = known.withColumn("least", F.coalesce(F.max("sure").over(question), F.lit(0.0)) - TIE) \
-        .withColumn("others", F.sum("most").over(question) - F.col("most")) \
-        .withColumn("brings", F.sum("most").over(question.orderBy("most", "term")) >= F.col("least"))
-    known = materialize(known.select("question", "in_scope", "term", "least", "others", "brings"), f"{out}/terms")
-
-    allowed = F.col("in_scope").isNull() | (F.col("in_scope") == F.col("doc_scope"))
-    brought = known.filter("brings").join(parts, "term").filter(allowed & (F.col("whole") + F.col("others") >= F.col("least"))) \
-        .groupBy("question", "doc_id").agg(F.sum("part").alias("part"))
-    brought = materialize(brought, f"{out}/brought")
-    added = brought.select("question", "doc_id").join(known.filter("not brings").select("question", "in_scope", "term"), "question") \
-        .join(parts, ["term", "doc_id"]).filter(allowed)
-    scored = brought.unionByName(added.select("question", "doc_id", "part")) \
-        .groupBy("question", "doc_id").agg(F.round(F.sum("part"), 6).alias("score"))
-    ranked = top_k(scored, ["question"], [F.col("score").desc(), F.col("doc_id").asc()], k,
-                   salt=F.xxhash64("doc_id"))
-    return asked.select("request_id", "question").join(ranked, "question").select("request_id", F.col("rank").cast("int"), "doc_id", "score")
+    parts = postings.join(asked.select(F.explode("terms").alias("term")).distinct(), "term", "left_semi").select(
+        "term", "doc_id", (F.col(doc_scope) if doc_scope else none).alias("doc_scope"), part.alias("part"))
+    parts = materialize(parts, f"{out}/parts")
+
+    across, down = max(1, -(-parts.count() // _POSTINGS)), max(1, -(-asked.count() // _QUESTIONS))
+    cells = questions.select("question", "terms", "in_scope", F.pmod(F.xxhash64("question"), F.lit(down)).alias("y"), F.explode(F.sequence(F.lit(0), F.lit(across - 1))).alias("x")), \
+        parts.select("term", "doc_id", "doc_scope", "part", F.explode(F.sequence(F.lit(0), F.lit(down - 1))).alias("y"), F.pmod(F.xxhash64("doc_id"), F.lit(across)).alias("x"))
+    held = [side.withColumn("cell", F.col("y") * across + F.col("x")).drop("x", "y").groupBy("cell") for side in cells]
+    found = held[0].cogroup(held[1]).applyInArrow(_cell(k), f"question string, doc_id {postings.schema['doc_id'].dataType.simpleString()}, score double")
+    order = Window.partitionBy("question").orderBy(F.desc("score"), "doc_id")
+    ranked = found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+    return asked.select("request_id", "question").join(ranked, "question").select("request_id", "rank", "doc_id", "score")
+
+
+ship_by_value(__name__)

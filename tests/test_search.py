@@ -2,14 +2,17 @@ import glob
 import os
 import random
 from fractions import Fraction
+from itertools import combinations
 
 import duckdb
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from lakeprep.operators import search as S
 from lakeprep.operators.similarity import near_duplicate_groups, similar_pairs
 from lakeprep.plans import search
+from lakeprep.workspace import materialize
 
 
 def _duck(sf_dir):
@@ -127,3 +130,25 @@ def test_similar_pairs_equal_comparing_each_with_each(spark):
     for t in (Fraction(9, 10), Fraction(4, 5), Fraction(1, 2)):
         expected = {(i, j) for j, b in enumerate(sets) for i, a in enumerate(sets[:j]) if Fraction(len(a & b), len(a | b)) >= t}
         assert {tuple(r) for r in similar_pairs(rows, t).collect()} == expected
+
+
+@pytest.fixture
+def stored(monkeypatch):
+    """How many rows each table has that a search stores on its way."""
+    rows = []
+
+    def noted(df, path):
+        kept = materialize(df, path)
+        rows.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(S, "materialize", noted)
+    return rows
+
+
+def test_common_words_are_not_stored_for_each_request(spark, stored):
+    docs = spark.createDataFrame([(i, "a b c d e f g h " + "a " * (i % 7)) for i in range(200)], "id long, t string")
+    asked = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(combinations("abcdefgh", 4))], "r long, q string")
+    postings, stats = S.build_index(docs, "id", F.col("t"))
+    assert S.search(postings, stats, S.request_terms(asked, "r", "q"), 5).count() == 5 * 70
+    assert max(stored) <= 8 * 200
