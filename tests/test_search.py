@@ -1,3 +1,4 @@
+import datetime as dt
 import glob
 import os
 import random
@@ -152,3 +153,26 @@ def test_common_words_are_not_stored_for_each_request(spark, stored):
     postings, stats = S.build_index(docs, "id", F.col("t"))
     assert S.search(postings, stats, S.request_terms(asked, "r", "q"), 5).count() == 5 * 70
     assert max(stored) <= 8 * 200
+
+
+def _lake(tmp_path, requests=70):
+    """Made-up announcements, pages and requests that all share a few words."""
+    at = dt.datetime(2025, 1, 1)
+    texts = ["a b c d e f g h " + "a " * (i % 7) for i in range(200)]
+    asked = list(combinations("abcdefgh", 4))[:requests]
+    tables = {
+        "announcements": {"doc_id": range(200), "faculty": ["fst", " FST ", "fsac", None] * 50, "title": texts, "body": texts},
+        "fetched_objects": {"fetch_id": range(200), "source_url": ["https://a.example/x"] * 200, "fetched_at": [at] * 200, "http_status": [200] * 200,
+                            "kind": ["web"] * 200, "content": [f"<html><body><article><p>{t}</p></article></body></html>".encode() for t in texts]},
+        "search_requests": {"request_id": range(requests), "query_text": [" ".join(a) for a in asked], "faculty_scope": ["fst" if i % 2 else None for i in range(requests)]},
+    }
+    for name, columns in tables.items():
+        pd.DataFrame(columns).to_parquet(f"{tmp_path}/{name}.parquet", coerce_timestamps="us")
+    return str(tmp_path)
+
+
+def test_scoped_requests_are_scored_in_memory(spark, stored, tmp_path):
+    found = search.scoped_search(spark, _lake(tmp_path))
+    in_scope = found.filter("request_id % 2 = 1").select("doc_id").distinct().collect()
+    assert found.count() == 10 * 70 and all(r["doc_id"] % 4 < 2 for r in in_scope)
+    assert max(stored) <= 8 * 200
