@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeprep.functions.text import tokens
+from lakeprep.operators.search import crossed, numbered, places
+from lakeprep.shipping import ship_by_value
 from lakeprep.workspace import materialize, run_dir
 
 
@@ -16,31 +21,52 @@ def position_postings(docs: DataFrame, key: str, fields: list[str]) -> DataFrame
     return placed.groupBy("term", "doc_id", "field").agg(F.sort_array(F.collect_list("position")).alias("positions"))
 
 
-def _starts(offset: Column) -> Column:
-    """Where phrases would begin that have their word number ``offset`` at one of ``positions``."""
-    return F.filter(F.transform("positions", lambda p: p - offset), lambda p: p >= 0)
+def _found(phrases: pa.Table, postings: pa.Table) -> pa.Table:
+    """(question, doc_id, field, n): the places of each phrase in these documents."""
+    ids, doc = numbered(postings["doc_id"])
+    fields, field = numbered(postings["field"])
+    words, term = numbered(postings["term"])
+    asked, positions = phrases["question"].combine_chunks(), postings["positions"].combine_chunks()
+    counts, lengths = pc.list_value_length(positions).to_numpy(), pc.list_value_length(asked).to_numpy()
+    at = positions.flatten().to_numpy().astype(np.int64)
+    # A place is a number. Texts lie so far apart that no phrase reaches from one into the next.
+    stride = int(at.max(initial=0)) + int(lengths.max(initial=0)) + 1
+    at += np.repeat((doc.astype(np.int64) * len(fields) + field) * stride, counts)
+    term = np.repeat(term, counts)
+    order = np.lexsort((at, term))
+    at, ends = at[order], np.searchsorted(term[order], np.arange(len(words) + 1)).tolist()
+    wanted, limits = places(asked.flatten(), words).tolist(), np.concatenate([[0], np.cumsum(lengths)]).tolist()
+    found: list[tuple[np.ndarray, ...]] = []
+    for i in range(len(phrases)):
+        terms = wanted[limits[i] : limits[i + 1]]
+        if min(terms) < 0:
+            continue
+        held = sorted(((at[ends[t] : ends[t + 1]], offset) for offset, t in enumerate(terms)), key=lambda h: len(h[0]))
+        starts = held[0][0] - held[0][1]
+        for own, offset in held[1:]:
+            next_to = np.minimum(np.searchsorted(own, starts + offset), len(own) - 1)
+            starts = starts[own[next_to] == starts + offset]
+        if len(starts):
+            text, n = np.unique(np.unique(starts) // stride, return_counts=True)
+            found.append((np.full(len(text), i), text, n))
+    row, text, n = (np.concatenate([f[c] for f in found]) if found else np.empty(0, np.int64) for c in range(3))
+    return pa.table({"question": asked.take(pa.array(row)), "doc_id": ids.take(pa.array(text // max(1, len(fields)))), "field": fields.take(pa.array(text % max(1, len(fields)))), "n": n})
 
 
 def phrase_places(postings: DataFrame, phrases: DataFrame, phrase: str = "phrase") -> DataFrame:
     """(phrase, doc_id, field, n): how often each phrase, an array of two or more tokens, begins in each field; overlaps count.
 
-    The rarest word of a phrase brings the places where it could stand. Of the other words only the postings of the same
-    fields are looked up, so a phrase with one uncommon word is cheap however common the others are.
+    A task takes the postings of some documents and some of the phrases. The rarest word of a phrase brings the places where it
+    could stand, and the other words are looked up beside them. Only places of whole phrases leave the task.
     """
-    spark = postings.sparkSession
-    out = run_dir(spark, "phrases")
-    postings = materialize(postings, f"{out}/postings")
-    wanted = phrases.select(phrase).filter(F.size(phrase) > 1).distinct().select(F.col(phrase).alias("phrase"))
-    words = wanted.select("phrase", F.posexplode("phrase").alias("offset", "term"))
-    known = postings.join(words.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count(F.lit(1)).alias("fields"))
-    rarest = words.join(known, "term", "left").groupBy("phrase").agg(
-        F.min(F.struct(F.coalesce("fields", F.lit(0)).alias("fields"), "offset", "term")).alias("word")).filter("word.fields > 0")
-    places = rarest.select("phrase", F.col("word.offset").alias("anchor"), F.col("word.term").alias("term")).join(postings, "term") \
-        .select("phrase", "anchor", "doc_id", "field", _starts(F.col("anchor")).alias("starts")).filter(F.size("starts") > 0)
-    places = materialize(places, f"{out}/places")
-    others = places.select("phrase", "anchor", "doc_id", "field", "starts", F.posexplode("phrase").alias("offset", "term")).filter("offset <> anchor")
-    met = others.join(postings, ["term", "doc_id", "field"]).select("phrase", "doc_id", "field", F.array_intersect("starts", _starts(F.col("offset"))).alias("starts"))
-    whole = met.filter(F.size("starts") > 0).groupBy("phrase", "doc_id", "field").agg(F.collect_list("starts").alias("all"))
-    shared = F.aggregate(F.slice("all", 2, F.size("phrase")), F.col("all")[0], lambda kept, more: F.array_intersect(kept, more))
-    found = whole.filter(F.size("all") == F.size("phrase") - 1).select("phrase", "doc_id", "field", F.size(shared).cast("long").alias("n"))
-    return found.filter("n > 0")
+    out = run_dir(postings.sparkSession, "phrases")
+    wanted = materialize(phrases.select(F.col(phrase).alias("question")).filter(F.size("question") > 1).distinct(), f"{out}/phrases")
+    asked = postings.join(wanted.select(F.explode("question").alias("term")).distinct(), "term", "left_semi")
+    asked = materialize(asked.select("term", "doc_id", "field", "positions"), f"{out}/postings")
+    size = asked.agg(F.coalesce(F.sum(F.size("positions")), F.lit(0))).first()[0]
+    kind = postings.schema["doc_id"].dataType.simpleString()
+    found = crossed(wanted, asked, size).applyInArrow(_found, f"question array<string>, doc_id {kind}, field string, n long")
+    return found.withColumnRenamed("question", "phrase")
+
+
+ship_by_value(__name__)

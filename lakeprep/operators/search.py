@@ -22,6 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from lakeprep.functions.text import tokens
 from lakeprep.shipping import ship_by_value
@@ -97,29 +98,38 @@ def _questions(terms: DataFrame, scope: list[str]) -> DataFrame:
     return asked.withColumn("question", F.md5(F.to_json(F.struct(*scope, "terms"))))
 
 
-def _numbered(values: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
+def crossed(questions: DataFrame, postings: DataFrame, size: int) -> PandasCogroupedOps:
+    """Every question (``question`` and more) with all postings, in cells: some documents' postings and some questions fit a task's memory."""
+    across, down = max(1, -(-size // _POSTINGS)), max(1, -(-questions.count() // _QUESTIONS))
+    asked = questions.withColumn("y", F.pmod(F.xxhash64("question"), F.lit(down))).withColumn("x", F.explode(F.sequence(F.lit(0), F.lit(across - 1))))
+    held = postings.withColumn("x", F.pmod(F.xxhash64("doc_id"), F.lit(across))).withColumn("y", F.explode(F.sequence(F.lit(0), F.lit(down - 1))))
+    by_cell = [side.withColumn("cell", F.col("y") * across + F.col("x")).drop("x", "y").groupBy("cell") for side in (asked, held)]
+    return by_cell[0].cogroup(by_cell[1])
+
+
+def numbered(values: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
     """The different values in ascending order, null first, and which of them each row holds."""
     known = pc.unique(values)
     known = known.take(pc.sort_indices(known, null_placement="at_start"))
     return known, pc.index_in(values, value_set=known).to_numpy()
 
 
-def _places(values: pa.Array | pa.ChunkedArray, known: pa.Array) -> np.ndarray:
+def places(values: pa.Array | pa.ChunkedArray, known: pa.Array) -> np.ndarray:
     return pc.fill_null(pc.index_in(values, value_set=known), -1).to_numpy()
 
 
 def _cell(k: int):
     def best(questions: pa.Table, postings: pa.Table) -> pa.Table:
         """(question, doc_id, score): the ``k`` best of these documents for each question."""
-        ids, doc = _numbered(postings["doc_id"])
-        words, term = _numbered(postings["term"])
-        scopes, scope = _numbered(postings["doc_scope"])
+        ids, doc = numbered(postings["doc_id"])
+        words, term = numbered(postings["term"])
+        scopes, scope = numbered(postings["doc_scope"])
         order = np.argsort(term, kind="stable")
         doc, scope, part = doc[order], scope[order], postings["part"].to_numpy()[order]
         ends = np.searchsorted(term[order], np.arange(len(words) + 1)).tolist()
         asked = questions["terms"].combine_chunks()
-        wanted, limits = _places(asked.flatten(), words).tolist(), np.concatenate([[0], np.cumsum(pc.list_value_length(asked).to_numpy())]).tolist()
-        everywhere, within = questions["in_scope"].is_null().to_numpy(), _places(questions["in_scope"], scopes)
+        wanted, limits = places(asked.flatten(), words).tolist(), np.concatenate([[0], np.cumsum(pc.list_value_length(asked).to_numpy())]).tolist()
+        everywhere, within = questions["in_scope"].is_null().to_numpy(), places(questions["in_scope"], scopes)
         found: list[tuple[int, np.ndarray, np.ndarray]] = []
         for i in range(len(questions)):
             held = [slice(ends[t], ends[t + 1]) for t in wanted[limits[i] : limits[i + 1]] if t >= 0]
@@ -174,11 +184,8 @@ def search(postings: DataFrame, stats: DataFrame, terms: DataFrame, k: int,
         "term", "doc_id", (F.col(doc_scope) if doc_scope else none).alias("doc_scope"), part.alias("part"))
     parts = materialize(parts, f"{out}/parts")
 
-    across, down = max(1, -(-parts.count() // _POSTINGS)), max(1, -(-asked.count() // _QUESTIONS))
-    cells = questions.select("question", "terms", "in_scope", F.pmod(F.xxhash64("question"), F.lit(down)).alias("y"), F.explode(F.sequence(F.lit(0), F.lit(across - 1))).alias("x")), \
-        parts.select("term", "doc_id", "doc_scope", "part", F.explode(F.sequence(F.lit(0), F.lit(down - 1))).alias("y"), F.pmod(F.xxhash64("doc_id"), F.lit(across)).alias("x"))
-    held = [side.withColumn("cell", F.col("y") * across + F.col("x")).drop("x", "y").groupBy("cell") for side in cells]
-    found = held[0].cogroup(held[1]).applyInArrow(_cell(k), f"question string, doc_id {postings.schema['doc_id'].dataType.simpleString()}, score double")
+    cells = crossed(questions, parts, parts.count())
+    found = cells.applyInArrow(_cell(k), f"question string, doc_id {postings.schema['doc_id'].dataType.simpleString()}, score double")
     order = Window.partitionBy("question").orderBy(F.desc("score"), "doc_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
     return asked.select("request_id", "question").join(ranked, "question").select("request_id", "rank", "doc_id", "score")

@@ -2,9 +2,12 @@
 
 import random
 import re
+from itertools import permutations
 
+from lakeprep.operators import phrases
 from lakeprep.operators.phrases import phrase_places, position_postings
 from lakeprep.plans.search import search_phrases
+from lakeprep.workspace import materialize
 
 
 def words(text):
@@ -37,3 +40,18 @@ def test_phrases_of_search_requests(spark, data_root):
             if any(found) and scope in ("", (d["faculty"] or "").strip().lower()):
                 expected.append((r["request_id"], d["doc_id"], *found))
     assert expected and sorted(map(tuple, search_phrases(spark, small).collect())) == sorted(expected)
+
+
+def test_places_of_single_words_are_not_stored_for_each_phrase(spark, monkeypatch):
+    stored = []
+
+    def noted(df, path):
+        kept = materialize(df, path)
+        stored.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(phrases, "materialize", noted)
+    docs = spark.createDataFrame([(i, "a b c d e f g h") for i in range(100)], "id long, text string")
+    asked = spark.createDataFrame([(list(p),) for p in permutations("abcdefgh", 2)], "phrase array<string>")
+    assert phrase_places(position_postings(docs, "id", ["text"]), asked).count() == 7 * 100
+    assert max(stored) <= 8 * 100
