@@ -15,8 +15,8 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.errors import AnalysisException, SparkRuntimeException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeprep.operators import changes as CH
@@ -115,23 +115,34 @@ def feed_quality_windows(spark: SparkSession, root: str, schema: str, contract:
                          files_per_batch: int | None = None) -> None:
     """Valid and invalid records per hour of receipt and source, with a watermark on receipt time.
 
-    Input: Parquet files of feed rows below ``root`` (one delivery per file, read in
-    arrival order). Rows whose hour window ends at or before the watermark of
-    their batch are dropped as too late. A window is written once, when the watermark closes it;
-    :func:`all_windows` adds those still open.
+    Input: Parquet files of feed rows below ``root``, one delivery per file. The watermark moves with each
+    delivery, in order of arrival, however many of them a batch takes: a row is dropped as too late when its window ends
+    at or before the newest receipt of all earlier deliveries less ``lateness``. A window is written once, when the
+    watermark has closed it. Open windows are kept in the checkpoint after each batch; :func:`all_windows` adds them.
     """
-    rows = parquet_stream(spark, root, schema, files_per_batch)
-    # Watermarks need an instant, so wall-clock times are read as UTC, whatever the session's time zone.
-    seconds = (F.col("received_at") - F.lit(EPOCH).cast("timestamp_ntz")).cast("interval second").cast("decimal(20,6)")
-    checked = C.validate(rows, contract).select(F.timestamp_seconds(seconds).alias("received_at"), "source", "is_valid")
-    counts = (checked.withWatermark("received_at", lateness)
-              .groupBy(F.window("received_at", window).alias("window"), "source")
-              .agg(F.count(F.lit(1)).alias("n_records"), F.count_if("is_valid").alias("n_valid")))
-    # With several stateful operators allowed, rows are judged late by the batch before theirs. The store
-    # writes what a batch changed, not all its state, which many small batches would do again and again.
-    with session_settings(spark, streaming__statefulOperator__allowMultiple="false", streaming__stateStore__providerClass=ROCKSDB,
-                          streaming__stateStore__rocksdb__changelogCheckpointing__enabled="true", shuffle__partitions=STATE_PARTITIONS):
-        run_available(counts.select(*_window_columns()), lambda df, i: write_batch(df, sink, i), checkpoint)
+    late = F.expr(f"interval {lateness}")
+    rows = parquet_stream(spark, root, schema, files_per_batch).select(
+        "source", "received_at", "payload", F.struct("_metadata.file_modification_time", "_metadata.file_path").alias("delivery"))
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        counts = C.validate(batch, contract).groupBy("delivery", F.window("received_at", window).alias("window"), "source").agg(
+            F.count(F.lit(1)).alias("n_records"), F.count_if("is_valid").alias("n_valid"), F.max("received_at").alias("newest")).persist()
+        held = read_sink(batch.sparkSession, f"{checkpoint}/windows", OPEN_WINDOWS_SCHEMA).filter(F.col("batch_id") == batch_id - 1)
+        before, now = (F.lit(t and str(t)).cast("timestamp_ntz") for t in (df.agg(F.max("newest")).first()[0] for df in (held, held.select("newest").union(counts.select("newest")))))
+        earlier = Window.orderBy("delivery").rowsBetween(Window.unboundedPreceding, -1)
+        deliveries = counts.groupBy("delivery").agg(F.max("newest").alias("newest")) \
+            .select("delivery", F.greatest(F.max("newest").over(earlier), before).alias("earlier"))
+        in_time = counts.join(deliveries, "delivery").filter(F.col("earlier").isNull() | (F.col("window.end") > F.col("earlier") - late))
+        totals = in_time.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "source", "n_records", "n_valid") \
+            .unionByName(held.drop("newest", "batch_id")).groupBy("window_start", "window_end", "source") \
+            .agg(F.sum("n_records").alias("n_records"), F.sum("n_valid").alias("n_valid"))
+        closed = F.col("window_end") <= now - late
+        write_batch(totals.filter(closed).drop("window_end"), sink, batch_id)
+        write_batch(totals.filter(~closed).withColumn("newest", now), f"{checkpoint}/windows", batch_id)
+        counts.unpersist()
+
+    with session_settings(spark, shuffle__partitions=STATE_PARTITIONS):
+        run_available(rows, on_batch, checkpoint)
 
 
 EPOCH = datetime(1970, 1, 1)
@@ -139,25 +150,15 @@ EPOCH = datetime(1970, 1, 1)
 STATE_PARTITIONS = "4"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 WINDOWS_SCHEMA = "window_start timestamp_ntz, source string, n_records bigint, n_valid bigint"
-
-
-def _window_columns() -> list[Column]:
-    start = F.lit(EPOCH).cast("timestamp_ntz") + F.make_dt_interval(secs=F.unix_seconds("window.start"))
-    return [start.alias("window_start"), F.col("source"), F.col("n_records"), F.col("n_valid")]
+OPEN_WINDOWS_SCHEMA = "window_start timestamp_ntz, window_end timestamp_ntz, source string, n_records bigint, n_valid bigint, newest timestamp_ntz"
 
 
 def all_windows(spark: SparkSession, sink: str, checkpoint: str) -> DataFrame:
-    """Windows that :func:`feed_quality_windows` has closed, and those that its state still holds open."""
-    closed = read_sink(spark, sink, WINDOWS_SCHEMA).drop("batch_id")
-    try:
-        state = spark.read.format("statestore").load(checkpoint)
-    except SparkRuntimeException as error:
-        if error.getCondition() != "STDS_COMMITTED_BATCH_UNAVAILABLE":
-            raise
-        return closed  # nothing has arrived yet
-    held = state.select("key.*", F.col("value").cast("struct<n_records: bigint, n_valid: bigint>").alias("counts"))
-    still_open = held.toDF("window", "source", "counts").select("window", "source", "counts.*").select(*_window_columns())
-    return closed.unionByName(still_open)
+    """Windows that :func:`feed_quality_windows` has closed, and those that its checkpoint still holds open."""
+    closed, held = read_sink(spark, sink, WINDOWS_SCHEMA), read_sink(spark, f"{checkpoint}/windows", OPEN_WINDOWS_SCHEMA)
+    last = held.agg(F.max("batch_id")).first()[0]
+    still_open = held.filter(F.col("batch_id") == F.lit(last)).select("window_start", "source", "n_records", "n_valid")
+    return closed.drop("batch_id").unionByName(still_open)
 
 
 def latest_windows(updates: DataFrame, keys: list[str], values: list[str]) -> DataFrame:

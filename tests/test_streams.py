@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import time
 from collections import Counter
 
 import pytest
@@ -34,3 +35,17 @@ def test_each_window_is_counted_once(spark, zone):
     assert len(found) == len({(r["window_start"], r["source"]) for r in found})
     counted = {(r["window_start"], r["source"], k): r[c] for r in found for k, c in (("all", "n_records"), ("valid", "n_valid"))}
     assert {k: v for k, v in counted.items() if v} == {k: v for k, v in expected.items() if v}
+
+
+def test_lateness_goes_by_delivery_within_a_batch(spark):
+    out, schema = run_dir(spark, "quality_windows"), "source string, received_at timestamp_ntz, payload string"
+    contract = C.load_contract(spark.createDataFrame(
+        [("s", "id", 1, "bigint", True, [])], "contract string, field string, position int, data_type string, required boolean, aliases array<string>"), "s")
+    for i, day in enumerate((1, 5, 1, 4)):  # the third delivery is too late by the second
+        spark.createDataFrame([("a", dt.datetime(2024, 10, day, 12, i), '{"id": 1}')], schema).coalesce(1).write.mode("append").parquet(f"{out}/in")
+        time.sleep(0.01)
+    J.feed_quality_windows(spark, f"{out}/in", schema, contract, f"{out}/sink", f"{out}/state")
+    closed = J.read_sink(spark, f"{out}/sink", J.WINDOWS_SCHEMA)
+    assert [tuple(r) for r in closed.select("window_start", "n_records", "batch_id").collect()] == [(dt.datetime(2024, 10, 1, 12), 1, 0)]
+    found = J.all_windows(spark, f"{out}/sink", f"{out}/state").orderBy("window_start").collect()
+    assert [(r["window_start"].day, r["n_records"]) for r in found] == [(1, 1), (4, 1), (5, 1)]
