@@ -1,12 +1,12 @@
 """Near-duplicate clustering: exact Jaccard similarity join plus connected components.
 
-Pairs are found with prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006; Xiao et al.,
-"PPJoin", WWW 2008): order every token set by global token frequency, rarest first; two sets
-with Jaccard similarity at least ``t`` must share a token among the first
-``|x| - ceil(t * |x|) + 1`` tokens of each. Only sets of like size sharing such a prefix token are
-compared, which also splits a frequent token's sets over several tasks. Filters on length and on the
-token's position prune them further, and each surviving pair is verified exactly. No pair is
-dropped by an approximation, so the links are exactly those at or above the threshold.
+Pairs are found by parts that both sets have in full (Arasu, Ganti and Kaushik, "PartEnum", VLDB 2006):
+a pair with Jaccard similarity at least ``t`` differs in at most ``(1 - t) / (1 + t)`` of both sizes together.
+Tokens are dealt by their hash over one part more than that, so at least one part is the same in both.
+At high thresholds a part holds several tokens, which sets that are not near copies hardly ever share,
+however common each token is. Every pair found is verified exactly. No pair is dropped by an
+approximation, so the links are exactly those at or above the threshold. At low thresholds parts hold
+few tokens or none, and many pairs are compared.
 
 Identical token sets are collapsed to one representative before the join, so a text copied
 many times costs one vertex and a star of edges, not all pairs of its copies.
@@ -26,36 +26,35 @@ from lakeprep.functions.text import tokens
 from lakeprep.operators.components import connected_components
 
 
-def _ceil_frac(n: Column, t: Fraction) -> Column:
-    return F.floor((n * F.lit(t.numerator) + F.lit(t.denominator - 1)) / F.lit(t.denominator)).cast("bigint")
+def likely_pairs(sets: DataFrame, t: Fraction) -> DataFrame:
+    """(a, b) with a < b for pairs of ``sets`` (id, toks) that have a part in common: all with Jaccard similarity >= t, and few others."""
+    n = F.size("toks")
+    # Sets of a pair differ in size by a factor of at most 1/t, so their bands are the same or next to each other.
+    width = 1.001 * log(t.denominator / t.numerator) or 1.0
+    banded = sets.select("id", "toks", n.alias("n"), F.floor(F.ln(n) / F.lit(width)).alias("own"))
+    banded = banded.select("*", F.explode(F.array("own", F.col("own") + 1)).alias("band"))
+    # The larger set of a pair is in its own band; no set there has more tokens than this.
+    most = F.ceil(F.exp((F.col("band") + 1) * F.lit(width))) + 1
+    parts = F.floor(most * F.lit(2 * (t.denominator - t.numerator)) / F.lit(t.denominator + t.numerator)).cast("int") + 1
+    dealt = banded.withColumn("parts", parts).select("id", "n", "own", "band", F.explode(F.concat(
+        F.transform("toks", lambda x: F.struct(F.pmod(F.xxhash64(x), F.col("parts")).cast("int").alias("part"), F.xxhash64(x, F.lit(1)).alias("held"))),
+        F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda i: F.struct(i.alias("part"), F.lit(0).cast("long").alias("held"))))).alias("p"))
+    held = dealt.groupBy("id", "n", "own", "band", "p.part").agg(F.bit_xor("p.held").alias("held"))
+    a, b = held.alias("a"), held.filter("own = band").alias("b")
+    # Length filter: |small| >= t * |large| is necessary for Jaccard >= t. Within a band each pair is met from both sides.
+    return a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.part") == F.col("b.part")) & (F.col("a.held") == F.col("b.held"))
+                  & (F.col("a.id") != F.col("b.id")) & ((F.col("a.own") < F.col("b.own")) | (F.col("a.id") < F.col("b.id")))
+                  & (F.least("a.n", "b.n") * F.lit(t.denominator) >= F.greatest("a.n", "b.n") * F.lit(t.numerator)))\
+        .select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct()
 
 
 def similar_pairs(sets: DataFrame, t: Fraction) -> DataFrame:
     """(a, b) with a < b for every pair of ``sets`` (id, toks) whose Jaccard similarity >= t."""
-    ex = sets.select("id", F.explode("toks").alias("tok"))
-    freq = ex.groupBy("tok").agg(F.count(F.lit(1)).alias("f"))
-    ranked = ex.join(freq, "tok").groupBy("id").agg(
-        F.array_sort(F.collect_list(F.struct("f", "tok"))).alias("ordered"))
-    n = F.size("ordered")
-    prefix_len = n - _ceil_frac(n.cast("bigint"), t) + F.lit(1)
-    # Sets of a pair differ in size by a factor of at most 1/t, so their bands are the same or next to each other.
-    band = F.floor(F.ln(n) / F.lit(1.001 * log(t.denominator / t.numerator) or 1.0))
-    prefixes = ranked.select("id", n.cast("bigint").alias("n"), band.alias("band"),
-                             F.posexplode(F.slice("ordered", 1, prefix_len.cast("int"))).alias("place", "p"))\
-        .select("id", "n", "band", (F.col("n") - F.col("place")).alias("left"), F.col("p.tok").alias("tok"))
-    near_bands = F.explode(F.sequence(F.col("band") - 1, F.col("band") + 1)).alias("band")
-    a, b = prefixes.select("id", "n", "left", "tok", near_bands).alias("a"), prefixes.alias("b")
-    # Length filter: |small| >= t * |large| is necessary for Jaccard >= t. Position filter: from the first token
-    # that both have, what is left of either must hold the overlap that t asks for.
-    cand = a.join(b, (F.col("a.tok") == F.col("b.tok")) & (F.col("a.band") == F.col("b.band")) & (F.col("a.id") < F.col("b.id"))
-                  & (F.least("a.n", "b.n") * F.lit(t.denominator) >= F.greatest("a.n", "b.n") * F.lit(t.numerator))
-                  & (F.least("a.left", "b.left") * F.lit(t.numerator + t.denominator) >= (F.col("a.n") + F.col("b.n")) * F.lit(t.numerator)))\
-        .select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
     sa = sets.select(F.col("id").alias("a"), F.col("toks").alias("ta"))
     sb = sets.select(F.col("id").alias("b"), F.col("toks").alias("tb"))
     inter = F.size(F.array_intersect("ta", "tb")).cast("bigint")
     union = F.size("ta").cast("bigint") + F.size("tb").cast("bigint") - inter
-    return cand.join(sa, "a").join(sb, "b")\
+    return likely_pairs(sets, t).join(sa, "a").join(sb, "b")\
         .filter(inter * F.lit(t.denominator) >= union * F.lit(t.numerator)).select("a", "b")
 
 

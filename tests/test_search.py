@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeprep.operators import search as S
-from lakeprep.operators.similarity import near_duplicate_groups, similar_pairs
+from lakeprep.operators.similarity import likely_pairs, near_duplicate_groups, similar_pairs
 from lakeprep.plans import search
 from lakeprep.workspace import materialize
 
@@ -176,3 +176,11 @@ def test_scoped_requests_are_scored_in_memory(spark, stored, tmp_path):
     in_scope = found.filter("request_id % 2 = 1").select("doc_id").distinct().collect()
     assert found.count() == 10 * 70 and all(r["doc_id"] % 4 < 2 for r in in_scope)
     assert max(stored) <= 8 * 200
+
+
+def test_sets_that_share_common_tokens_are_not_compared(spark):
+    rng = random.Random(8)
+    rows = [(i, [f"t{x}" for x in rng.sample(range(300), 100)]) for i in range(300)]
+    rows.append((300, [*rows[0][1][:99], "other"]))
+    compared = [tuple(r) for r in likely_pairs(spark.createDataFrame(rows, "id long, toks array<string>"), Fraction(9, 10)).collect()]
+    assert (0, 300) in compared and len(compared) < 30
