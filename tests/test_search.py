@@ -184,3 +184,8 @@ def test_sets_that_share_common_tokens_are_not_compared(spark):
     rows.append((300, [*rows[0][1][:99], "other"]))
     compared = [tuple(r) for r in likely_pairs(spark.createDataFrame(rows, "id long, toks array<string>"), Fraction(9, 10)).collect()]
     assert (0, 300) in compared and len(compared) < 30
+
+
+def test_requests_to_a_stored_index_are_scored_in_memory(spark, stored, tmp_path):
+    assert search.search_refresh(spark, _lake(tmp_path)).count() == 10 * 70
+    assert max(stored) <= 8 * 200
