@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lakeprep.operators import search as S
 from lakeprep.operators.similarity import likely_pairs, near_duplicate_groups, similar_pairs
-from lakeprep.plans import search
+from lakeprep.plans import pages, search
 from lakeprep.workspace import materialize
 
 
@@ -189,3 +189,8 @@ def test_sets_that_share_common_tokens_are_not_compared(spark):
 def test_requests_to_a_stored_index_are_scored_in_memory(spark, stored, tmp_path):
     assert search.search_refresh(spark, _lake(tmp_path)).count() == 10 * 70
     assert max(stored) <= 8 * 200
+
+
+def test_page_requests_are_scored_in_memory(spark, stored, tmp_path):
+    assert pages.page_text_search(spark, _lake(tmp_path)).count() == 10 * 70
+    assert max(stored) <= 8 * 200
