@@ -8,10 +8,10 @@ Scoring is Okapi BM25 with a non-negative IDF, summed over the distinct terms of
 ``N`` and ``avg_len`` count every document, empty ones included. Scores are rounded to 6 places
 and ties are broken by ascending document id.
 
-Scale notes. Postings are built row-locally (tokenise, explode) and counted with a partially
-aggregated ``groupBy(doc_id, term)``. Document frequencies are a second partial aggregate by term,
-so a term present in every document is counted map-side first. Joins on ``term`` are left to
-adaptive execution, which splits the skewed partitions of very common terms. Requests meet the
+Scale notes. An index counts the terms of a document where it is read, and is stored at once, as its
+columns take far less room in files than in a shuffle. Document frequencies are a partial aggregate
+by term, so a term present in every document is counted map-side first. Joins on ``term`` meet small
+stored tables of terms, which Spark broadcasts while they are small. Requests meet the
 postings in cells, some documents by some requests, and only the best documents leave a cell.
 """
 
@@ -53,11 +53,31 @@ def document_frequencies(postings: DataFrame) -> DataFrame:
     return postings.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
 
 
+def _row_postings(docs: DataFrame, id_col: str, text: Column, extra: list[str]) -> DataFrame:
+    """What :func:`build_postings` returns where every document is one row: terms are counted in the row, without a shuffle."""
+    toks = docs.select(F.col(id_col).alias("doc_id"), *extra, F.sort_array(tokens(text)).alias("t"))
+    first = F.transform("t", lambda term, i: F.when((i == 0) | (term != F.get("t", i - 1)), i))
+    runs = toks.withColumn("starts", F.filter(first, lambda i: i.isNotNull()))
+    counted = F.transform("starts", lambda at, i: F.struct(
+        F.get("t", at).alias("term"), (F.coalesce(F.get("starts", i + 1), F.size("t")) - at).cast("bigint").alias("tf")))
+    return runs.select("doc_id", *extra, F.size("t").cast("bigint").alias("doc_len"), F.inline_outer(counted)) \
+        .filter("term is not null").select("term", "doc_id", "tf", "doc_len", *extra)
+
+
 def build_index(docs: DataFrame, id_col: str, text: Column, extra: list[str] | None = None
                 ) -> tuple[DataFrame, DataFrame]:
-    """(postings with df, stats). Postings: term, doc_id, tf, doc_len, df, *extra."""
-    postings = build_postings(docs, id_col, text, extra)
-    dfs = document_frequencies(postings)
+    """(postings with df, stats). Postings: term, doc_id, tf, doc_len, df, *extra.
+
+    The postings are stored on the way. Only documents whose id is repeated are brought together by id.
+    """
+    out = run_dir(docs.sparkSession, "index")
+    repeated = docs.groupBy(F.col(id_col).alias("repeated")).agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("repeated")
+    repeated = materialize(repeated, f"{out}/repeated")
+    same = F.col(id_col).eqNullSafe(F.col("repeated"))
+    postings = _row_postings(docs.join(repeated, same, "left_anti"), id_col, text, extra or []) \
+        .unionByName(build_postings(docs.join(repeated, same, "left_semi"), id_col, text, extra))
+    postings = materialize(postings, f"{out}/postings")
+    dfs = materialize(document_frequencies(postings), f"{out}/terms")
     return postings.join(dfs, "term"), corpus_stats(docs, text)
 
 
@@ -68,10 +88,16 @@ def request_terms(requests: DataFrame, id_col: str, text_col: str, extra: list[s
                            F.explode(F.array_distinct(tokens(F.col(text_col)))).alias("term"))
 
 
+def _idf(df: Column, n_docs: Column) -> Column:
+    return F.ln(F.lit(1.0) + (n_docs - df + F.lit(0.5)) / (df + F.lit(0.5)))
+
+
+def _damped(tf: Column, doc_len: Column, avg_len: Column) -> Column:
+    return tf + F.lit(K1) * (F.lit(1 - B) + F.lit(B) * doc_len / avg_len)
+
+
 def bm25(tf: Column, df: Column, doc_len: Column, n_docs: Column, avg_len: Column) -> Column:
-    idf = F.ln(F.lit(1.0) + (n_docs - df + F.lit(0.5)) / (df + F.lit(0.5)))
-    norm = F.lit(1 - B) + F.lit(B) * doc_len / avg_len
-    return idf * tf * F.lit(K1 + 1) / (tf + F.lit(K1) * norm)
+    return _idf(df, n_docs) * tf * F.lit(K1 + 1) / _damped(tf, doc_len, avg_len)
 
 
 def top_k(scored: DataFrame, group: list[str], order: list[Column], k: int, salt: Column,
@@ -88,19 +114,21 @@ def top_k(scored: DataFrame, group: list[str], order: list[Column], k: int, salt
         .filter(F.col(rank_col) <= k)
 
 
-#: Postings and questions in a cell, at most.
+#: Postings and questions in a cell, at most. Ranking takes more postings at once, as each cell returns its best documents for every question.
 _POSTINGS, _QUESTIONS = 1_000_000, 200_000
+_RANKED_POSTINGS = 3_000_000
 
 
-def _questions(terms: DataFrame, scope: list[str]) -> DataFrame:
-    """(request_id, question, scope, terms): requests for the same terms in the same scope are one question."""
-    asked = terms.groupBy("request_id", *scope).agg(F.array_sort(F.collect_set("term")).alias("terms"))
-    return asked.withColumn("question", F.md5(F.to_json(F.struct(*scope, "terms"))))
+def _questions(terms: DataFrame, words: DataFrame, scope: list[str]) -> DataFrame:
+    """(request_id, question, scope, words, weights): requests for the same terms in the same scope are one question."""
+    asked = terms.join(words, "term").groupBy("request_id", *scope).agg(F.array_sort(F.collect_set(F.struct("term", "word", "weight"))).alias("asked"))
+    return asked.select("request_id", *scope, F.md5(F.to_json(F.struct(*scope, "asked.term"))).alias("question"),
+                        F.col("asked.word").alias("words"), F.col("asked.weight").alias("weights"))
 
 
-def crossed(questions: DataFrame, postings: DataFrame, size: int) -> PandasCogroupedOps:
+def crossed(questions: DataFrame, postings: DataFrame, size: int, most: int = _POSTINGS) -> PandasCogroupedOps:
     """Every question (``question`` and more) with all postings, in cells: some documents' postings and some questions fit a task's memory."""
-    across, down = max(1, -(-size // _POSTINGS)), max(1, -(-questions.count() // _QUESTIONS))
+    across, down = max(1, -(-size // most)), max(1, -(-questions.count() // _QUESTIONS))
     asked = questions.withColumn("y", F.pmod(F.xxhash64("question"), F.lit(down))).withColumn("x", F.explode(F.sequence(F.lit(0), F.lit(across - 1))))
     held = postings.withColumn("x", F.pmod(F.xxhash64("doc_id"), F.lit(across))).withColumn("y", F.explode(F.sequence(F.lit(0), F.lit(down - 1))))
     by_cell = [side.withColumn("cell", F.col("y") * across + F.col("x")).drop("x", "y").groupBy("cell") for side in (asked, held)]
@@ -122,13 +150,17 @@ def _cell(k: int):
     def best(questions: pa.Table, postings: pa.Table) -> pa.Table:
         """(question, doc_id, score): the ``k`` best of these documents for each question."""
         ids, doc = numbered(postings["doc_id"])
-        words, term = numbered(postings["term"])
+        words, term = numbered(postings["word"])
         scopes, scope = numbered(postings["doc_scope"])
         order = np.argsort(term, kind="stable")
-        doc, scope, part = doc[order], scope[order], postings["part"].to_numpy()[order]
-        ends = np.searchsorted(term[order], np.arange(len(words) + 1)).tolist()
-        asked = questions["terms"].combine_chunks()
-        wanted, limits = places(asked.flatten(), words).tolist(), np.concatenate([[0], np.cumsum(pc.list_value_length(asked).to_numpy())]).tolist()
+        doc, scope, term = doc[order], scope[order], term[order]
+        ends = np.searchsorted(term, np.arange(len(words) + 1)).tolist()
+        asked = questions["words"].combine_chunks()
+        wanted, limits = places(asked.flatten(), words), np.concatenate([[0], np.cumsum(pc.list_value_length(asked).to_numpy())]).tolist()
+        weight = np.zeros(len(words))
+        weight[wanted[wanted >= 0]] = questions["weights"].combine_chunks().flatten().to_numpy()[wanted >= 0]
+        part = weight[term] * postings["tf"].to_numpy()[order] * (K1 + 1) / postings["damped"].to_numpy()[order]
+        wanted = wanted.tolist()
         everywhere, within = questions["in_scope"].is_null().to_numpy(), places(questions["in_scope"], scopes)
         found: list[tuple[int, np.ndarray, np.ndarray]] = []
         for i in range(len(questions)):
@@ -171,20 +203,24 @@ def search(postings: DataFrame, stats: DataFrame, terms: DataFrame, k: int,
     of these documents. So what a question matches is added up in memory and never stored, however common
     its terms are.
     """
-    spark = postings.sparkSession
-    out = run_dir(spark, "search")
-    asked = materialize(_questions(terms, [scope] if scope else []), f"{out}/questions")
-    none = F.lit(None).cast("string")
-    questions = asked.groupBy("question").agg(F.first("terms").alias("terms"), F.first(scope or none).alias("in_scope"))
+    out = run_dir(postings.sparkSession, "search")
     n_docs = stats.select(F.col("n_docs").cast("double")).scalar()
     avg_len = stats.select(F.col("avg_len").cast("double")).scalar()
-    part = bm25(F.col("tf").cast("double"), F.col("df").cast("double"), F.col("doc_len").cast("double"),
-                n_docs, avg_len)
-    parts = postings.join(asked.select(F.explode("terms").alias("term")).distinct(), "term", "left_semi").select(
-        "term", "doc_id", (F.col(doc_scope) if doc_scope else none).alias("doc_scope"), part.alias("part"))
-    parts = materialize(parts, f"{out}/parts")
-
-    cells = crossed(questions, parts, parts.count())
+    held = postings.groupBy("term").agg(F.first("df").cast("double").alias("df"), F.count(F.lit(1)).alias("n"))
+    words = held.join(terms.select("term").distinct(), "term", "left_semi") \
+        .select("term", F.monotonically_increasing_id().alias("word"), _idf(F.col("df"), n_docs).alias("weight"), "n")
+    words = materialize(words, f"{out}/words")
+    asked = materialize(_questions(terms, words, [scope] if scope else []), f"{out}/questions")
+    none = F.lit(None).cast("string")
+    questions = asked.groupBy("question").agg(F.first("words").alias("words"), F.first("weights").alias("weights"), F.first(scope or none).alias("in_scope"))
+    # A document's postings differ in little but the word, so they take little room on their way to the cells.
+    tf = F.col("tf").cast("double")
+    wanted = postings.join(words.select("term", "word"), "term").select(
+        "word", "doc_id", (F.col(doc_scope) if doc_scope else none).alias("doc_scope"), tf.alias("tf"),
+        _damped(tf, F.col("doc_len").cast("double"), avg_len).alias("damped"))
+
+    size = words.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    cells = crossed(questions, wanted, size, _RANKED_POSTINGS)
     found = cells.applyInArrow(_cell(k), f"question string, doc_id {postings.schema['doc_id'].dataType.simpleString()}, score double")
     order = Window.partitionBy("question").orderBy(F.desc("score"), "doc_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)

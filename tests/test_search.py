@@ -194,3 +194,33 @@ def test_requests_to_a_stored_index_are_scored_in_memory(spark, stored, tmp_path
 def test_page_requests_are_scored_in_memory(spark, stored, tmp_path):
     assert pages.page_text_search(spark, _lake(tmp_path)).count() == 10 * 70
     assert max(stored) <= 8 * 200
+
+
+@pytest.fixture
+def indexed(monkeypatch, capsys):
+    """The plans of the postings that a search indexes."""
+    plans, build = [], S.build_index
+
+    def noted(*args, **kwargs):
+        postings, stats = build(*args, **kwargs)
+        capsys.readouterr()
+        postings.explain()
+        plans.append(capsys.readouterr().out)
+        return postings, stats
+
+    monkeypatch.setattr(S, "build_index", noted)
+    return plans
+
+
+def test_scoped_search_does_not_shuffle_postings_by_term(spark, indexed, tmp_path):
+    assert search.scoped_search(spark, _lake(tmp_path)).count() == 10 * 70
+    assert len(indexed) == 1 and "hashpartitioning(term" not in indexed[0]
+
+
+def test_index_of_repeated_documents(spark):
+    """Rows with the same id, length and faculty are one document."""
+    docs = spark.createDataFrame([(1, "x", "b a b"), (1, "x", "b c c"), (1, "y", "a"), (2, "x", "a A é"), (None, "x", "a"), (None, "x", "b"), (3, "x", "")], "id long, f string, t string")
+    postings, _ = S.build_index(docs, "id", F.col("t"), extra=["f"])
+    expected = S.build_postings(docs, "id", F.col("t"), extra=["f"])
+    expected = expected.join(S.document_frequencies(expected), "term").select(postings.columns)
+    assert sorted(map(str, postings.collect())) == sorted(map(str, expected.collect()))
