@@ -191,6 +191,10 @@ def fetch_outcomes(spark: SparkSession, root: str, schema: str, sink: str, check
 
 # --------------------------------------------------------------------------- log errors
 
+#: Log files lie in many folders. Spark lists each in a task of its own unless told to list several in one.
+LISTING = {"sources__parallelPartitionDiscovery__parallelism": "32"}
+
+
 def log_error_counts(spark: SparkSession, root: str, schema: str, sink: str, checkpoint: str,
                      files_per_batch: int | None = None) -> None:
     """Per-batch error counts per (host, family) over Parquet files of log files as they arrive.
@@ -198,7 +202,6 @@ def log_error_counts(spark: SparkSession, root: str, schema: str, sink: str, che
     Every log file arrives in exactly one batch, so per-batch counts of entries and of distinct
     files add up across batches (see :func:`total_log_errors`).
     """
-    files = parquet_stream(spark, root, schema, files_per_batch)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         from lakeprep.sources.logs import read_log_entries
@@ -209,7 +212,8 @@ def log_error_counts(spark: SparkSession, root: str, schema: str, sink: str, che
             F.max("ts").alias("last_error_at"))
         write_batch(counts, sink, batch_id)
 
-    run_available(files, on_batch, checkpoint)
+    with session_settings(spark, **LISTING):
+        run_available(parquet_stream(spark, root, schema, files_per_batch), on_batch, checkpoint)
 
 
 def total_log_errors(batches: DataFrame) -> DataFrame:
@@ -226,9 +230,6 @@ def parse_new_log_files(spark: SparkSession, root: str, file_ids: DataFrame, sin
     ``file_ids`` maps a file's path below ``root`` (``stored_path``) to its ``file_id`` and
     logical ``path``.
     """
-    files = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-             .option("recursiveFileLookup", "true").load(root)
-             .select(relative_path("path", root).alias("stored_path"), "content"))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         from lakeprep.sources.logs import read_log_entries
@@ -237,7 +238,11 @@ def parse_new_log_files(spark: SparkSession, root: str, file_ids: DataFrame, sin
         write_batch(parsed.select("file_id", "path", "pos", "style", "ts", "level", "module", "message", "parsed"),
                     sink, batch_id)
 
-    run_available(files, on_batch, checkpoint)
+    with session_settings(spark, **LISTING):
+        files = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+                 .option("recursiveFileLookup", "true").load(root)
+                 .select(relative_path("path", root).alias("stored_path"), "content"))
+        run_available(files, on_batch, checkpoint)
 
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"

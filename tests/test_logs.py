@@ -1,4 +1,5 @@
 import io
+import re
 import zipfile
 
 from pyspark.sql import functions as F
@@ -52,3 +53,19 @@ def test_parse_classify_and_audit(spark):
 def test_log_review_covers_every_run(spark, small):
     runs = LOGS.split_log_runs(spark, small).select("file_id", "run").distinct().count()
     assert LOGS.log_review(spark, small).count() == runs
+
+
+def test_a_files_text_does_not_go_along_with_its_entries(spark, capsys):
+    """Log lines made up for the test."""
+    line = b"2025-01-01 10:00:00.000 | INFO     | a:b:1 | started\n"
+    archive = io.BytesIO()
+    with zipfile.ZipFile(archive, "w") as z:
+        z.writestr("a.log", line * 3)
+    files = spark.createDataFrame([(1, "h", "a.log", line * 2), (2, "h", "a.log.zip", archive.getvalue())], "file_id long, host string, path string, content binary")
+    entries = read_log_entries(files, keep=["host"])
+    assert sorted((r["file_id"], r["host"], r["pos"]) for r in entries.collect()) == [(1, "h", 1), (1, "h", 2), (2, "h", 1), (2, "h", 2), (2, "h", 3)]
+    entries.explain()
+    plan = capsys.readouterr().out
+    carried = re.findall(r"\), \[([^\]]*)\], (?:true|false), \[__i", plan)
+    assert carried and not any("text" in c for c in carried)
+    assert "Exchange" not in plan
