@@ -224,3 +224,8 @@ def test_index_of_repeated_documents(spark):
     expected = S.build_postings(docs, "id", F.col("t"), extra=["f"])
     expected = expected.join(S.document_frequencies(expected), "term").select(postings.columns)
     assert sorted(map(str, postings.collect())) == sorted(map(str, expected.collect()))
+
+
+def test_page_search_does_not_shuffle_postings_by_term(spark, indexed, tmp_path):
+    assert pages.page_text_search(spark, _lake(tmp_path)).count() == 10 * 70
+    assert len(indexed) == 1 and "hashpartitioning(term" not in indexed[0]
