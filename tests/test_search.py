@@ -229,3 +229,8 @@ def test_index_of_repeated_documents(spark):
 def test_page_search_does_not_shuffle_postings_by_term(spark, indexed, tmp_path):
     assert pages.page_text_search(spark, _lake(tmp_path)).count() == 10 * 70
     assert len(indexed) == 1 and "hashpartitioning(term" not in indexed[0]
+
+
+def test_refreshed_index_is_not_shuffled_by_term(spark, indexed, tmp_path):
+    assert search.search_refresh(spark, _lake(tmp_path)).count() == 10 * 70
+    assert len(indexed) == 1 and "hashpartitioning(term" not in indexed[0]
