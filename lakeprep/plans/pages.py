@@ -87,7 +87,6 @@ def scrape_watch(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_text_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best pages per search request by BM25 over title and article text."""
     docs = pages(spark, data_dir).select("fetch_id", "title", "article")
-    docs = materialize(docs, f"{run_dir(spark, 'page_text_search')}/pages")
     postings, stats = S.build_index(docs, "fetch_id", joined_text("title", "article"))
     terms = S.request_terms(read_table(spark, data_dir, "search_requests"), "request_id", "query_text")
     return S.search(postings, stats, terms, TOP_K).select(

@@ -7,6 +7,7 @@ from itertools import combinations
 
 import duckdb
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -234,3 +235,24 @@ def test_page_search_does_not_shuffle_postings_by_term(spark, indexed, tmp_path)
 def test_refreshed_index_is_not_shuffled_by_term(spark, indexed, tmp_path):
     assert search.search_refresh(spark, _lake(tmp_path)).count() == 10 * 70
     assert len(indexed) == 1 and "hashpartitioning(term" not in indexed[0]
+
+
+@pytest.fixture
+def tables(monkeypatch, tmp_path):
+    """The tables that a search has stored, by folder, with their columns."""
+    for module in (S, search, pages):
+        monkeypatch.setattr(module, "run_dir", lambda _, job: f"{tmp_path}/run/{job}")
+    top = tmp_path / "run"
+    return lambda: {str(p.parent.relative_to(top)): pq.read_schema(p).names for p in top.rglob("part-*.parquet")}
+
+
+def test_page_search_stores_counts_and_no_texts(spark, tables, tmp_path):
+    assert pages.page_text_search(spark, _lake(tmp_path)).count() == 10 * 70
+    assert "counts" in tables()["index/counts"] and not any("article" in columns for columns in tables().values())
+
+
+def test_documents_travel_as_one_row(spark, monkeypatch, tmp_path):
+    sent, crossed = [], S.crossed
+    monkeypatch.setattr(S, "crossed", lambda questions, documents, *rest: (sent.append(documents.count()), crossed(questions, documents, *rest))[1])
+    assert pages.page_text_search(spark, _lake(tmp_path)).count() == 10 * 70
+    assert sent == [200]
