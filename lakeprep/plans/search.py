@@ -42,10 +42,10 @@ def _doc_text():
     return joined_text("title", "body")
 
 
-def _index(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _index(spark: SparkSession, data_dir: str, out: str | None = None) -> tuple[DataFrame, DataFrame]:
     docs = _announcements(spark, data_dir).select("doc_id", norm_faculty("faculty").alias("scope_faculty"),
                                                   "title", "body")
-    return S.build_index(docs, "doc_id", _doc_text(), extra=["scope_faculty"])
+    return S.build_index(docs, "doc_id", _doc_text(), extra=["scope_faculty"], out=out)
 
 
 def _scoped_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,22 +57,13 @@ def _allowed():
     return F.col("scope").isNull() | (F.col("scope") == F.col("scope_faculty"))
 
 
-def write_index(postings: DataFrame, stats: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
-    """Store postings (term, doc_id, tf, doc_len, ...) and corpus statistics as Parquet tables."""
-    spark = postings.sparkSession
-    postings.write.mode("overwrite").parquet(f"{out}/postings")
-    stats.write.mode("overwrite").parquet(f"{out}/stats")
-    return spark.read.parquet(f"{out}/postings"), spark.read.parquet(f"{out}/stats")
-
-
 def build_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Term postings with document lengths, document frequencies and corpus statistics.
 
     The postings and statistics tables are written to this run's folder and the result is read
     from them, as a search service would load them.
     """
-    postings, stats = _index(spark, data_dir)
-    postings, stats = write_index(postings, stats, run_dir(spark, "build_search_index"))
+    postings, stats = _index(spark, data_dir, run_dir(spark, "build_search_index"))
     return postings.select("term", "doc_id", "tf", "doc_len", "df",
                            stats.select("n_docs").scalar().alias("n_docs"),
                            stats.select("avg_len").scalar().alias("avg_len"))
@@ -93,8 +84,7 @@ def scoped_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the index as stored tables, then answer every request (ten best, scope applied)."""
-    postings, stats = _index(spark, data_dir)
-    postings, stats = write_index(postings, stats, run_dir(spark, "search_refresh"))
+    postings, stats = _index(spark, data_dir, run_dir(spark, "search_refresh"))
     return S.search(postings, stats, _scoped_terms(spark, data_dir), TOP_K, scope="scope", doc_scope="scope_faculty")
 
 

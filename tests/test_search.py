@@ -256,3 +256,16 @@ def test_documents_travel_as_one_row(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(S, "crossed", lambda questions, documents, *rest: (sent.append(documents.count()), crossed(questions, documents, *rest))[1])
     assert pages.page_text_search(spark, _lake(tmp_path)).count() == 10 * 70
     assert sent == [200]
+
+
+def test_refreshed_index_is_stored_once(spark, tables, tmp_path):
+    assert search.search_refresh(spark, _lake(tmp_path)).count() == 10 * 70
+    assert [folder for folder, columns in tables().items() if "tf" in columns] == ["search_refresh/postings"]
+    assert {"search_refresh/terms", "search_refresh/stats"} <= set(tables())
+
+
+def test_kept_index_equals_one_for_a_single_run(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "b a b"), (1, "b c c"), (1, "a"), (2, "a A é"), (None, "x"), (3, ""), (4, None)], "id long, t string")
+    kept, passing = (S.build_index(docs, "id", F.col("t"), out=out) for out in (f"{tmp_path}/index", None))
+    for a, b in zip(kept, passing, strict=True):
+        assert sorted(map(str, a.collect())) == sorted(map(str, b.collect()))
