@@ -69,3 +69,19 @@ def test_a_files_text_does_not_go_along_with_its_entries(spark, capsys):
     carried = re.findall(r"\), \[([^\]]*)\], (?:true|false), \[__i", plan)
     assert carried and not any("text" in c for c in carried)
     assert "Exchange" not in plan
+
+
+def test_a_line_is_matched_once_for_all_its_fields(spark, capsys):
+    """Log lines made up for the test."""
+    lines = ["2025-01-01 10:00:00.250 | INFO     | a:b:1 | 5 $1 | x\r", "\x1b[32m2025-01-01 10:00:00\x1b[0m | \x1b[1mWARN\x1b[0m | a:b:-2 - \x1b[1mslow\x1b[0m\n  \x1b[1mmore\x1b[0m\n",
+             "25/01/01 10:00:00 WARN a.B - ", "2025-01-01 10:00:00 no layout", "", None]
+    parsed = LOGS.parse_entries(spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "pos int, text string"))
+    found = parsed.orderBy("pos").select(F.col("ts").cast("string"), "style", "level", "module", "func", "line", "message", "detail", "parsed").collect()
+    none = (None,) * 8 + (False,)
+    assert [tuple(r) for r in found] == [
+        ("2025-01-01 10:00:00.25", "file", "INFO", "a", "b", 1, "5 $1 | x", None, True),
+        ("2025-01-01 10:00:00", "console", "WARNING", "a", "b", -2, "slow", "  more\n", True),
+        ("2025-01-01 10:00:00", "spark", "WARNING", "a.B", None, None, "", None, True), none, none, none]
+    parsed.select("style", "ts", "level", "module", "func", "line", "message", "detail", "parsed").explain()
+    plan = capsys.readouterr().out
+    assert "RLIKE" not in plan and plan.count("regexp_extract(") == 1  # that of the detail
