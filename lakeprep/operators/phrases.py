Phrase search: look phrases up by pairs of neighbouring words

Symptom: search_phrases wrote and read 97 MB of shuffle for 12 MB of announcements and requests.
Evidence: every place of every word that some phrase has was shuffled twice, once to collect its positions and once to meet the phrases: 1.8 million postings each time, for 0.2 million phrases found.
Fix: postings also name the next word and are made where a text is read. They are joined to the pairs of words that phrases hold, so only 0.5 million places are stored and sent, once. Spark broadcasts the pairs only while they are small; with broadcasts off, shuffle is 153 MB, against 157 MB before.
Effect: at 1 GB of input CPU 624 -> 297 s, shuffle 1.54 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.19 GB, longest task 18 -> 6 s, peak JVM execution memory of a task 377 -> 271 MB; at 6 GB of input CPU 6040 -> 2224 s, shuffle 23.83 -> 13.94 GB, spill 3.26 -> 0.06 GB, read 2.54 -> 1.58 GB, longest task 60 -> 30 s, peak JVM execution memory of a task 1074 -> 1174 MB; with hot keys, at 1 GB of input CPU 563 -> 292 s, shuffle 1.54 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.19 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 377 -> 271 MB.

@@ -1,11 +1,11 @@
-"""Phrase search: texts that hold a request's words in a row, found from postings with positions."""
+"""Phrase search: texts that hold a request's words in a row, found from postings with positions and the word after each."""
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeprep.functions.text import tokens
@@ -14,34 +14,52 @@ from lakeprep.shipping import ship_by_value
 from lakeprep.workspace import materialize, run_dir
 
 
+def _neighbours(words: Column) -> Column:
+    """Each word with the one after it, null for the last."""
+    return F.arrays_zip(words.alias("term"), F.slice(words, 2, F.size(words)).alias("next"))
+
+
 def position_postings(docs: DataFrame, key: str, fields: list[str]) -> DataFrame:
-    """(term, doc_id, field, positions): where each term stands in each field of a document, counted from 0."""
+    """(term, next, doc_id, field, position): where each term stands in each field of a document, counted from 0, and the term after it.
+
+    A row of ``docs`` gives its own postings, without a shuffle. Rows with the same id are one document: where one of them has
+    a term, each term that another has at the next position follows it too.
+    """
     parts = F.explode(F.array(*[F.struct(F.lit(f).alias("field"), tokens(f).alias("tokens")) for f in fields]))
-    placed = docs.select(F.col(key).alias("doc_id"), parts.alias("part")).select("doc_id", "part.field", F.posexplode("part.tokens").alias("position", "term"))
-    return placed.groupBy("term", "doc_id", "field").agg(F.sort_array(F.collect_list("position")).alias("positions"))
+
+    def placed(rows: DataFrame) -> DataFrame:
+        texts = rows.select(F.col(key).alias("doc_id"), parts.alias("part")).select("doc_id", "part.field", F.col("part.tokens").alias("tokens"))
+        return texts.select("doc_id", "field", F.posexplode(_neighbours(F.col("tokens"))).alias("position", "at")).select("at.term", "at.next", "doc_id", "field", "position")
+
+    repeated = docs.groupBy(F.col(key).alias("repeated")).agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("repeated")
+    repeated = materialize(repeated, run_dir(docs.sparkSession, "repeated_ids"))
+    if repeated.isEmpty():
+        return placed(docs)
+    words = placed(docs.join(repeated, F.col(key).eqNullSafe(F.col("repeated")), "left_semi")).drop("next").distinct()
+    after = words.select(F.col("term").alias("next"), F.col("doc_id").alias("after_id"), F.col("field").alias("after_field"), (F.col("position") - 1).alias("after"))
+    side_by_side = F.col("doc_id").eqNullSafe(F.col("after_id")) & (F.col("field") == F.col("after_field")) & (F.col("position") == F.col("after"))
+    return placed(docs).unionByName(words.join(after, side_by_side).select("term", "next", "doc_id", "field", "position"))
 
 
 def _found(phrases: pa.Table, postings: pa.Table) -> pa.Table:
     """(question, doc_id, field, n): the places of each phrase in these documents."""
     ids, doc = numbered(postings["doc_id"])
     fields, field = numbered(postings["field"])
-    words, term = numbered(postings["term"])
-    asked, positions = phrases["question"].combine_chunks(), postings["positions"].combine_chunks()
-    counts, lengths = pc.list_value_length(positions).to_numpy(), pc.list_value_length(asked).to_numpy()
-    at = positions.flatten().to_numpy().astype(np.int64)
+    pairs, pair = numbered(postings["pair"])
+    asked = phrases["pairs"].combine_chunks()
+    lengths, at = pc.list_value_length(asked).to_numpy(), postings["position"].to_numpy().astype(np.int64)
     # A place is a number. Texts lie so far apart that no phrase reaches from one into the next.
     stride = int(at.max(initial=0)) + int(lengths.max(initial=0)) + 1
-    at += np.repeat((doc.astype(np.int64) * len(fields) + field) * stride, counts)
-    term = np.repeat(term, counts)
-    order = np.lexsort((at, term))
-    at, ends = at[order], np.searchsorted(term[order], np.arange(len(words) + 1)).tolist()
-    wanted, limits = places(asked.flatten(), words).tolist(), np.concatenate([[0], np.cumsum(lengths)]).tolist()
+    at += (doc.astype(np.int64) * len(fields) + field) * stride
+    order = np.lexsort((at, pair))
+    at, ends = at[order], np.searchsorted(pair[order], np.arange(len(pairs) + 1)).tolist()
+    wanted, limits = places(asked.flatten(), pairs).tolist(), np.concatenate([[0], np.cumsum(lengths)]).tolist()
     found: list[tuple[np.ndarray, ...]] = []
     for i in range(len(phrases)):
-        terms = wanted[limits[i] : limits[i + 1]]
-        if min(terms) < 0:
+        steps = wanted[limits[i] : limits[i + 1]]
+        if min(steps) < 0:
             continue
-        held = sorted(((at[ends[t] : ends[t + 1]], offset) for offset, t in enumerate(terms)), key=lambda h: len(h[0]))
+        held = sorted(((at[ends[t] : ends[t + 1]], offset) for offset, t in enumerate(steps)), key=lambda h: len(h[0]))
         starts = held[0][0] - held[0][1]
         for own, offset in held[1:]:
             next_to = np.minimum(np.searchsorted(own, starts + offset), len(own) - 1)
@@ -50,23 +68,26 @@ def _found(phrases: pa.Table, postings: pa.Table) -> pa.Table:
             text, n = np.unique(np.unique(starts) // stride, return_counts=True)
             found.append((np.full(len(text), i), text, n))
     row, text, n = (np.concatenate([f[c] for f in found]) if found else np.empty(0, np.int64) for c in range(3))
-    return pa.table({"question": asked.take(pa.array(row)), "doc_id": ids.take(pa.array(text // max(1, len(fields)))), "field": fields.take(pa.array(text % max(1, len(fields)))), "n": n})
+    return pa.table({"question": phrases["question"].take(pa.array(row)), "doc_id": ids.take(pa.array(text // max(1, len(fields)))), "field": fields.take(pa.array(text % max(1, len(fields)))), "n": n})
 
 
 def phrase_places(postings: DataFrame, phrases: DataFrame, phrase: str = "phrase") -> DataFrame:
     """(phrase, doc_id, field, n): how often each phrase, an array of two or more tokens, begins in each field; overlaps count.
 
-    A task takes the postings of some documents and some of the phrases. The rarest word of a phrase brings the places where it
-    could stand, and the other words are looked up beside them. Only places of whole phrases leave the task.
+    A phrase is looked up by its pairs of neighbouring words, which are far rarer than its words. A task takes the places of the
+    pairs that are asked for in some documents, and some of the phrases. The rarest pair of a phrase brings the places where it could
+    stand, and the other pairs are looked up beside them. Only places of whole phrases leave the task.
     """
     out = run_dir(postings.sparkSession, "phrases")
     wanted = materialize(phrases.select(F.col(phrase).alias("question")).filter(F.size("question") > 1).distinct(), f"{out}/phrases")
-    asked = postings.join(wanted.select(F.explode("question").alias("term")).distinct(), "term", "left_semi")
-    asked = materialize(asked.select("term", "doc_id", "field", "positions"), f"{out}/postings")
-    size = asked.agg(F.coalesce(F.sum(F.size("positions")), F.lit(0))).first()[0]
+    steps = wanted.select("question", F.posexplode(_neighbours(F.col("question"))).alias("step", "at")).filter(F.col("step") < F.size("question") - 1)
+    steps = steps.select("question", "step", "at.term", "at.next")
+    pairs = materialize(steps.select("term", "next").distinct().withColumn("pair", F.monotonically_increasing_id()), f"{out}/pairs")
+    asked = steps.join(pairs, ["term", "next"], "left").groupBy("question").agg(F.array_sort(F.collect_list(F.struct("step", "pair"))).alias("steps"))
+    held = materialize(postings.join(pairs, ["term", "next"]).select("pair", "doc_id", "field", "position"), f"{out}/places")
     kind = postings.schema["doc_id"].dataType.simpleString()
-    found = crossed(wanted, asked, size).applyInArrow(_found, f"question array<string>, doc_id {kind}, field string, n long")
-    return found.withColumnRenamed("question", "phrase")
+    cells = crossed(asked.select("question", F.col("steps.pair").alias("pairs")), held, held.count())
+    return cells.applyInArrow(_found, f"question array<string>, doc_id {kind}, field string, n long").withColumnRenamed("question", "phrase")
 
 
 ship_by_value(__name__)

@@ -55,3 +55,28 @@ def test_places_of_single_words_are_not_stored_for_each_phrase(spark, monkeypatc
     asked = spark.createDataFrame([(list(p),) for p in permutations("abcdefgh", 2)], "phrase array<string>")
     assert phrase_places(position_postings(docs, "id", ["text"]), asked).count() == 7 * 100
     assert max(stored) <= 8 * 100
+
+
+def test_rows_with_the_same_id_are_one_document(spark):
+    rows = [(1, "a x", "c"), (1, "y b", None), (1, "y b", None), (2, "a x b", "a b"), (2, "a x b", "a b"), (3, None, ""), (None, "a x", None), (None, "q b", "a b a b")]
+    docs = spark.createDataFrame(rows, "id long, head string, rest string")
+    phrases = spark.createDataFrame([(p,) for p in (["a", "b"], ["a", "b"], ["y", "x"], ["x", "b"], ["a", None], ["a"], None)], "phrase array<string>")
+    found = phrase_places(position_postings(docs, "id", ["head", "rest"]), phrases)
+    expected = [("a b", 1, "head", 1), ("a b", 2, "rest", 1), ("a b", None, "head", 1), ("a b", None, "rest", 2), ("x b", 2, "head", 1), ("y x", 1, "head", 1)]
+    assert sorted(((" ".join(r["phrase"]), *r[1:]) for r in found.collect()), key=str) == sorted(expected, key=str)
+
+
+def test_common_words_that_no_phrase_has_side_by_side_are_not_stored(spark, monkeypatch):
+    stored = {}
+
+    def noted(df, path):
+        kept = materialize(df, path)
+        stored[path.rpartition("/")[2]] = kept.count()
+        return kept
+
+    monkeypatch.setattr(phrases, "materialize", noted)
+    docs = spark.createDataFrame([(i, "a b c d" if i else "a c") for i in range(100)], "id long, text string")
+    postings = position_postings(docs, "id", ["text"])
+    assert "Exchange" not in postings._jdf.queryExecution().executedPlan().toString()
+    assert phrase_places(postings, spark.createDataFrame([(["a", "c"],), (["d", "b"],)], "phrase array<string>")).count() == 1
+    assert max(stored.values()) == 2
