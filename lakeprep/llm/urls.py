@@ -72,42 +72,51 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def _characters(html: Column) -> Column:
     """Characters of text, white space and tags aside."""
-    return F.length(F.regexp_replace(html, r"<[^<>]*>?|\s+", ""))
+    return F.length(F.regexp_replace(F.replace(html, F.lit(" ")), r"<[^<>]*>?|\s+", ""))
 
 
 def _behind(parts: Column) -> Column:
     return F.slice(parts, 2, F.greatest(F.size(parts), F.lit(1)))
 
 
+def _lower_length(text: Column) -> Column:
+    """Characters in lower case, where the Turkish capital İ has two."""
+    return F.length(F.lower(text))
+
+
 def _visible(html: Column) -> Column:
     """The page without scripts, styles, title and comments; one without an end reaches to the next."""
 
     def rest(part: Column) -> Column:
-        end = F.when(part.startswith("!"), "-->").otherwise(F.concat(F.lit("</"), F.lower(F.substring(part, 1, 5))))
-        return _with(F.position(end, F.lower(part)), lambda at: F.when(at > 0, F.substring(part, at, F.length(part))).otherwise(""))
+        element = F.regexp_extract(part, r"(?is)^(scrip|style|title).*?(?=</\1|\z)", 0)
+        hidden = F.when(part.startswith("!"), F.substring_index(part, "-->", 1)).otherwise(element)
+        return F.substring(part, _lower_length(hidden) + 1, F.length(part))
 
     starts = F.split(html, r"(?i)<(?=(?:script|style|title)\b|!--)")
     return _with(starts, lambda parts: F.concat(parts[0], F.array_join(F.transform(_behind(parts), rest), "")))
 
 
-def _characters_inside(html: Column, start: str, end: str) -> Column:
-    """Characters of text from each ``start``, which may lie in a tag, to the ``end`` after it."""
+def _characters_inside(html: Column, start: str, *ends: str) -> Column:
+    """Characters of text in lower case from each ``start``, which may lie in a tag, to the first of ``ends`` after it."""
 
     def inside(part: Column) -> Column:
-        return _characters(F.concat(F.lit("<"), F.substring_index(F.lower(part), end, 1)))
+        for end in ends:
+            part = F.substring_index(part, end, 1)
+        return _characters(F.concat(F.lit("<"), F.lower(part)))
 
     sizes = _with(F.split(html, f"(?i){start}"), lambda parts: F.transform(_behind(parts), inside))
     return F.aggregate(sizes, F.lit(0), lambda total, n: total + n)
 
 
-_ADVERT = r"""\bclass\s*=\s*["']?[^"'<>=]{0,200}?(?<![\w-])(?:ads?|advert\w*|sponsored|promo)(?![\w-])"""
+#: What stands before the word is looked at where the word is found, not at each character of a page.
+_ADVERT = r"""class(?<=\bclass)\s*=\s*["']?[^"'<>=]{0,200}?(?<![\w-])(?:ads?|advert\w*|sponsored|promo)(?![\w-])"""
 
 
 def mostly_links(html: Column, share: float = 0.5) -> Column:
     """Whether links and parts named as adverts make up ``share`` of a page's text; null for a page that is null or has no text."""
 
     def judged(text: Column) -> Column:
-        found = _characters_inside(text, r"<a\b", "</a") + _characters_inside(text, _ADVERT, "</")
+        found = _characters_inside(text, r"<a\b", "</a", "</A") + _characters_inside(text, _ADVERT, "</")
         return F.try_divide(found, _characters(text)) >= share
 
     return _with(_visible(html), judged)

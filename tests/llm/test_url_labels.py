@@ -1,6 +1,7 @@
 """Labels of pages by their content, and URLs of pages that were left out when judging. All pages are made up for the tests."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,6 +19,37 @@ def test_pages_of_links_and_adverts(spark):
     assert [found[i] for i in range(len(PAGES))] == [bad for _, bad in PAGES]
 
 
+def plainly_mostly_links(page):
+    def characters(text):
+        return len(re.sub(r"<[^<>]*>?|\s+", "", text))
+
+    def inside(text, start, end):
+        return sum(characters("<" + part.lower().partition(end)[0]) for part in re.split(start, text, flags=re.I)[1:])
+
+    text, *hidden = re.split(r"<(?=(?:script|style|title)\b|!--)", page, flags=re.I)
+    for part in hidden:
+        at = part.lower().find("-->" if part[0] == "!" else f"</{part[:5].lower()}")
+        text += part[at:] if at >= 0 else ""
+    advert = r"""\bclass(?a:\s*=\s*["']?[^"'<>=]{0,200}?(?<![\w-])(?:ads?|advert\w*|sponsored|promo)(?![\w-]))"""
+    found = inside(text, r"<a\b", "</a") + inside(text, advert, "</")
+    return found / characters(text) >= 0.5 if characters(text) else None
+
+
+def test_labels_of_odd_pages_equal_plain_ones(spark):
+    rng = random.Random(5)
+    parts = ["<a", "<A href=x", "</a", "</A>", "</article>", ">", "<", "<!--", "-->", "--", "<script", "</ScRipt>", "<STYLE>", "</style", "<title>", "</Title>", "<titles>", "<p>",
+             " ", "\n", "\t ", "x", "long text ", "İ", "é", "𝒳", " class = 'box ad'", "<b Class=promo", "subclass=ads", "class", "=", "'"]
+    pages = ["".join(rng.choices(parts, k=rng.randint(0, 25))) for _ in range(4000)]
+    table = spark.createDataFrame(list(enumerate(pages)), "id int, html string")
+    found = dict(table.select("id", mostly_links(F.col("html"))).collect())
+    assert [(p, found[i]) for i, p in enumerate(pages) if found[i] != plainly_mostly_links(p)] == []
+
+
+def test_only_links_and_adverts_are_put_in_lower_case(spark):
+    plan = spark.createDataFrame([("<p>", )], "html string").select(mostly_links(F.col("html")))._jdf.queryExecution().analyzed().toString()
+    assert "lower(substring_index(" in plan and "substring_index(lower(" not in plan
+
+
 @pytest.mark.parametrize("part", ["<a ", "<a>x", "<script>", "<div class=ad>", "<!-- "])
 def test_long_pages_are_read_in_linear_time(spark, part):
     page = part * (300_000 // len(part))
